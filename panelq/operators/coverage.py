@@ -20,7 +20,7 @@ def missing_buckets(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
     """
     dtype = time_type(df, spec.time)
     step = bucket_micros(th.bucket_minutes)
-    times = new_period(df, spec, th).groupBy(spec.entity, spec.time).agg()
+    times = new_period(df, spec, th).select(spec.entity, spec.time).distinct()
     micros = epoch_micros(F.col(spec.time), dtype)
     on_grid = F.pmod(micros, F.lit(step)) == 0
     per_zone = times.groupBy(spec.entity).agg(

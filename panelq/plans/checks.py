@@ -253,9 +253,13 @@ def quality_report(results: DataFrame, source_path: str) -> DataFrame:
         )
     ).scalar()
     doc = s.select(
-        F.struct(F.lit(source_path).alias("parquet"), F.struct("total", "passed", "errors", "warnings").alias("summary"), checks.alias("checks"))
+        F.struct(
+            F.lit(source_path).alias("parquet"),
+            F.struct("total", "passed", "errors", "warnings").alias("summary"),
+            checks.alias("checks"),
+        ).alias("doc")
     )
-    return doc.select(json_text(doc.columns[0]).alias("value"))
+    return doc.select(json_text(F.col("doc")).alias("value"))
 
 
 def write_quality_report(results: DataFrame, source_path: str, path: str, dry_run: bool = False) -> str | None:

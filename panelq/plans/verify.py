@@ -107,3 +107,21 @@ def verify_contamination(
     )
     passed = F.coalesce(F.col("all_ok"), F.lit(False)) & (F.col("controls") == 1) & F.lit(bool(targets))
     return agg.select(F.lit("contamination").alias("assertion"), passed.alias("passed"), F.col("lowest").cast("double").alias("metric"))
+
+
+def verify_all(
+    faulty: DataFrame,
+    dup_zones: Sequence[int],
+    window: tuple,
+    targets: Sequence[int],
+    source: int,
+    band: tuple[int, int] = (800, 900),
+    spec: PanelSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """The four assertions (duplicates, out_of_range, stuck_flag, contamination), one row each."""
+    return (
+        verify_duplicates(faulty, dup_zones, spec)
+        .unionByName(verify_out_of_range(faulty, band, spec))
+        .unionByName(verify_stuck_flag(faulty, window[0], window[1], spec))
+        .unionByName(verify_contamination(faulty, targets, source, spec))
+    )

@@ -9,6 +9,7 @@ cluster the checkpoint folder must be shared storage; it is read from
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A local-mode session runs on one machine, so its own scratch folder is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="panelq-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
