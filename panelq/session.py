@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Keyed streaming state (latest row per key, repeated keys) grows with the
     # number of keys; RocksDB keeps it on local disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
