@@ -34,7 +34,12 @@ def duplicate_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: str = "c
 
 def duplicates_per_entity(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per entity with a repeated key: rows involved, repeated keys, and their time bounds."""
-    return repeated_keys(df, spec).groupBy(spec.entity).agg(
+    return duplicates_per_entity_from_counts(key_counts(df, spec), spec)
+
+
+def duplicates_per_entity_from_counts(counts: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """`duplicates_per_entity` from a key-count table (key columns and `rows`)."""
+    return counts.filter(F.col("rows") > 1).groupBy(spec.entity).agg(
         F.sum("rows").alias("dup_rows"),
         F.count(F.lit(1)).alias("dup_keys"),
         F.min(spec.time).alias("first_time"),
@@ -45,7 +50,12 @@ def duplicates_per_entity(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Data
 def duplicate_summary(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """One row: rows involved in repeated keys (a key seen 3 times adds 3), sorted
     entities, and the first and last time among them."""
-    per_entity = duplicates_per_entity(df, spec)
+    return duplicate_summary_from_counts(key_counts(df, spec), spec)
+
+
+def duplicate_summary_from_counts(counts: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """`duplicate_summary` from a key-count table (key columns and `rows`)."""
+    per_entity = duplicates_per_entity_from_counts(counts, spec)
     return per_entity.agg(
         F.coalesce(F.sum("dup_rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.array_sort(F.collect_list(spec.entity)).alias("zones"),

@@ -20,7 +20,11 @@ def range_check_figures(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thres
     Distinct bad values are aggregated first, so only one row per bad value
     reaches the final single-row aggregate.
     """
-    counts = violation_value_counts(df, spec, th)
+    return range_figures_from_counts(violation_value_counts(df, spec, th), spec, th)
+
+
+def range_figures_from_counts(counts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """`range_check_figures` from a table of violating values and their counts (`n`)."""
     return counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.min(spec.value).alias("min_observed"),

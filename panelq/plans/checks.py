@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from panelq.functions.columns import HISTORICAL, NEW
 from panelq.operators.correlation import correlation_shift, entity_correlation
-from panelq.operators.duplicates import duplicate_summary
-from panelq.operators.flags import stuck_flag_figures
-from panelq.operators.ranges import range_check_figures
+from panelq.operators.duplicates import duplicate_summary, duplicate_summary_from_counts
+from panelq.operators.flags import day_flag_totals, stuck_flag_figures_from_totals
+from panelq.operators.ranges import range_check_figures, range_figures_from_counts
 from panelq.sources.sinks import json_text, write_json_document
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
@@ -67,13 +67,19 @@ def check_contract(df: DataFrame, contract: Sequence[tuple[str, str]] = DEFAULT_
 
 def check_unique_key(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """No key repeats; otherwise the rows involved (originals included), zones and time range."""
-    s = duplicate_summary(df, spec)
+    return unique_key_verdict(duplicate_summary(df, spec))
+
+
+def unique_key_verdict(s: DataFrame) -> DataFrame:
     return s.select((F.col("row_count") == 0).alias("passed"), "row_count", "zones", "period_start", "period_end")
 
 
 def check_value_range(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every non-null value in range; otherwise count, extremes and the smallest bad values."""
-    s = range_check_figures(df, spec, th)
+    return value_range_verdict(range_check_figures(df, spec, th))
+
+
+def value_range_verdict(s: DataFrame) -> DataFrame:
     return s.select((F.col("row_count") == 0).alias("passed"), "row_count", "min_observed", "max_observed", "bad_values")
 
 
@@ -85,7 +91,10 @@ def check_stuck_flag(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshol
     run of stuck days exceeds `max_run_days` or the overall rate exceeds
     `max_flag_rate`.
     """
-    s = stuck_flag_figures(df, spec)
+    return stuck_flag_verdict(stuck_flag_figures_from_totals(day_flag_totals(df, spec)), th)
+
+
+def stuck_flag_verdict(s: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     too_long = F.col("longest_run_days") > F.lit(th.max_run_days)
     too_high = F.coalesce(F.col("overall_rate") > F.lit(th.max_flag_rate), F.lit(False))
     passed = (F.col("runs") == 0) | ~(too_long | too_high)
@@ -108,7 +117,13 @@ def check_correlation_drift(
     corr in that period.  With no complete pair in either period the check
     passes as insufficient data.
     """
-    corrs = entity_correlation(df, spec, th)
+    return correlation_drift_verdict(entity_correlation(df, spec, th), spec, th)
+
+
+def correlation_drift_verdict(
+    corrs: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The drift check from per-entity, per-period correlations."""
     shift = correlation_shift(corrs, spec, th)
     broken = shift.filter("broken").agg(F.array_sort(F.collect_list(spec.entity))).scalar()
     has_corr = F.col("corr").isNotNull()
