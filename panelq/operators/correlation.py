@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import HISTORICAL, NEW
+from panelq.functions.quantiles import exact_quantiles
 from panelq.functions.ranking import global_rank
 from panelq.operators.selection import complete_feature_rows, period_column
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
@@ -45,12 +46,10 @@ def entity_correlation(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresh
 
 
 def median_correlation(corrs: DataFrame) -> DataFrame:
-    """Per period with any non-null corr: zone count and exact median (mean of the two middle values)."""
-    return (
-        corrs.filter(F.col("corr").isNotNull())
-        .groupBy("period")
-        .agg(F.count(F.lit(1)).alias("zones"), F.median("corr").alias("median"))
-    )
+    """Per period with any non-null corr: zone count and exact median (mean of the two middle
+    values), computed without gathering a period's zones into one task."""
+    medians = exact_quantiles(corrs.filter(F.col("corr").isNotNull()), ["period"], "corr", [0.5], ["median"])
+    return medians.select("period", F.col("n").alias("zones"), "median")
 
 
 def correlation_pivot(corrs: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import bucket_micros, epoch_micros, floor_seconds, time_type
+from panelq.functions.quantiles import exact_quantiles
 from panelq.functions.ranking import global_rank
 from panelq.operators.selection import new_period
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
@@ -50,19 +51,20 @@ def arrival_lateness(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshol
     """Per calendar day of the bucket: rows, rows landing more than a day after the
     bucket ends, the greatest delay and the exact median delay, in seconds.
 
-    Delays are whole seconds, so the exact median's value map per day is
-    bounded by the range of delays, not by the number of rows.
+    The median is exact and distributed (`exact_quantiles`): a day's delays
+    are never gathered into one task.
     """
     dtype = time_type(df, spec.time)
     bucket_end = F.col(spec.time) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(th.bucket_minutes))
     delay = floor_seconds(F.timestamp_diff("MICROSECOND", bucket_end.cast(dtype), F.col(spec.ingested)))
     rows = df.filter(F.col(spec.time).isNotNull()).select(F.to_date(spec.time).alias("day"), delay.alias("_delay"))
-    return rows.groupBy("day").agg(
+    per_day = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_delay") > F.lit(th.late_after_s), F.lit(1))).alias("late_rows"),
         F.max("_delay").alias("max_delay_s"),
-        F.median("_delay").cast("double").alias("median_delay_s"),
     )
+    medians = exact_quantiles(rows, ["day"], "_delay", [0.5], ["median_delay_s"]).drop("n")
+    return per_day.join(medians, "day", "left")
 
 
 def zone_row_skew(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

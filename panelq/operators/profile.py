@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import HISTORICAL, NEW, is_missing, valid_float, is_float_type
+from panelq.functions.quantiles import exact_quantiles
 from panelq.operators.selection import new_period, period_column
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
@@ -65,11 +66,11 @@ def describe_by_period(
 ) -> DataFrame:
     """Per period and column: n, mean, sample std, min, quartiles and max of non-null values.
 
-    Exact quartiles use `percentile` (linear interpolation at q*(n-1)), which
-    keeps a map of distinct values per group: right for bounded domains such
-    as counts, flags and zone ids.  `approximate=True` switches to
-    `percentile_approx`, whose memory is fixed by `accuracy` (rank error at
-    most n / accuracy) for unbounded domains.
+    Exact quartiles (linear interpolation at q*(n-1)) come from
+    `exact_quantiles`, which never gathers a period's values into one task.
+    `approximate=True` switches to `percentile_approx` inside the single
+    scan, whose memory is fixed by `accuracy` (rank error at most
+    n / accuracy).
     """
     cols = list(columns or [spec.entity, spec.value, spec.flag, spec.feature])
     period = period_column(df, spec, th)
@@ -79,15 +80,15 @@ def describe_by_period(
         for i, c in enumerate(cols):
             v = F.when(period == F.lit(p), _numeric_value(df, c))
             tag = f"_{p}_{i}"
-            quart = F.percentile_approx(v, qs, accuracy) if approximate else F.percentile(v, qs)
             aggs += [
                 F.count(v).alias(f"{tag}_n"),
                 F.avg(v).alias(f"{tag}_mean"),
                 F.stddev_samp(v).alias(f"{tag}_std"),
                 F.min(v).alias(f"{tag}_min"),
-                quart.alias(f"{tag}_q"),
                 F.max(v).alias(f"{tag}_max"),
             ]
+            if approximate:
+                aggs.append(F.percentile_approx(v, qs, accuracy).alias(f"{tag}_q"))
     wide = df.agg(*aggs)
     rows = []
     for p in PERIODS:
@@ -101,13 +102,24 @@ def describe_by_period(
                     F.col(f"{tag}_mean").alias("mean"),
                     F.col(f"{tag}_std").alias("std"),
                     F.col(f"{tag}_min").alias("min"),
-                    F.col(f"{tag}_q")[0].cast("double").alias("p25"),
-                    F.col(f"{tag}_q")[1].cast("double").alias("p50"),
-                    F.col(f"{tag}_q")[2].cast("double").alias("p75"),
+                    *(
+                        [F.col(f"{tag}_q")[i].cast("double").alias(f"p{n}") for i, n in enumerate((25, 50, 75))]
+                        if approximate
+                        else []
+                    ),
                     F.col(f"{tag}_max").alias("max"),
                 )
             )
-    return wide.select(F.inline(F.array(*rows)))
+    described = wide.select(F.inline(F.array(*rows)))
+    if approximate:
+        return described
+    long = df.select(
+        period.alias("period"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _numeric_value(df, c).alias("x")) for c in cols])),
+    ).filter(F.col("period").isNotNull())
+    quartiles = exact_quantiles(long, ["period", "column_name"], "x", qs, ["p25", "p50", "p75"]).drop("n")
+    out = described.join(quartiles, ["period", "column_name"], "left")
+    return out.select("period", "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def null_profile(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelq.functions.columns import HISTORICAL, NEW
-from panelq.operators.correlation import correlation_shift, entity_correlation
+from panelq.operators.correlation import correlation_shift, entity_correlation, median_correlation
 from panelq.operators.duplicates import duplicate_summary, duplicate_summary_from_counts
 from panelq.operators.flags import day_flag_totals, stuck_flag_figures_from_totals
 from panelq.operators.ranges import range_check_figures, range_figures_from_counts
@@ -126,13 +126,15 @@ def correlation_drift_verdict(
     """The drift check from per-entity, per-period correlations."""
     shift = correlation_shift(corrs, spec, th)
     broken = shift.filter("broken").agg(F.array_sort(F.collect_list(spec.entity))).scalar()
-    has_corr = F.col("corr").isNotNull()
+    medians = median_correlation(corrs)
+
+    def median_of(period: str):
+        return medians.filter(F.col("period") == period).agg(F.max("median")).scalar()
+
     summary = corrs.agg(
         F.count(F.when(F.col("period") == HISTORICAL, F.lit(1))).alias("_hist"),
         F.count(F.when(F.col("period") == NEW, F.lit(1))).alias("_new"),
-        F.median(F.when((F.col("period") == HISTORICAL) & has_corr, F.col("corr"))).alias("_mh"),
-        F.median(F.when((F.col("period") == NEW) & has_corr, F.col("corr"))).alias("_mn"),
-    )
+    ).select("*", median_of(HISTORICAL).alias("_mh"), median_of(NEW).alias("_mn"))
     insufficient = (F.col("_hist") == 0) | (F.col("_new") == 0)
     zones = F.when(insufficient, F.array().cast("array<bigint>")).otherwise(F.coalesce(broken, F.array().cast("array<bigint>")))
     return summary.select(
