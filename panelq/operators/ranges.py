@@ -24,13 +24,18 @@ def range_check_figures(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thres
 
 
 def range_figures_from_counts(counts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """`range_check_figures` from a table of violating values and their counts (`n`)."""
+    """`range_check_figures` from a table of violating values and their counts (`n`).
+
+    The listed values are a top-k (`TakeOrderedAndProject`) before they are
+    gathered, so only `listed_bad_values` of them ever reach one task.
+    """
+    smallest = counts.select(spec.value).orderBy(spec.value).limit(th.listed_bad_values)
+    listed = smallest.agg(F.array_sort(F.collect_list(spec.value))).scalar()
     return counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
         F.min(spec.value).alias("min_observed"),
         F.max(spec.value).alias("max_observed"),
-        F.slice(F.array_sort(F.collect_list(spec.value)), 1, th.listed_bad_values).alias("bad_values"),
-    )
+    ).select("*", F.coalesce(listed, F.array().cast(f"array<{counts.schema[spec.value].dataType.simpleString()}>")).alias("bad_values"))
 
 
 def violation_summary(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
