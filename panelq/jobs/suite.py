@@ -10,7 +10,7 @@ from panelq.jobs.correlation import CHECK_CORRELATION_DRIFT_SQL
 from panelq.jobs.flags import CHECK_STUCK_FLAG_SQL
 from panelq.jobs.keys import CHECK_UNIQUE_KEY_SQL
 from panelq.jobs.values import CHECK_VALUE_RANGE_SQL
-from panelq.plans import checks, investigate
+from panelq.plans import checks, investigate, summaries
 from panelq.sources.tables import PANEL, table_path
 
 # Spark and DuckDB both read the Parquet types: BIGINT, INTEGER, DOUBLE, TIMESTAMP (zoneless) ...
@@ -48,7 +48,7 @@ def validate_panel(
     """Run the five checks in order on the delivered panel, write the JSON report
     (source path, summary, checks) and return one row per check."""
     source = table_path(tables_dir, PANEL)
-    results = checks.run_checks(spark.read.parquet(source), checks.default_checks(_contract(spark, tables_dir)))
+    results = summaries.run_checks_in_one_scan(spark.read.parquet(source), _contract(spark, tables_dir))
     out = output_folder(spark, "validate_panel", output_dir)
     checks.write_quality_report(results, source, f"{out}/report")
     return results
@@ -73,7 +73,7 @@ FROM r
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five check results summarised, with the normal and strict verdicts."""
     source = table_path(tables_dir, PANEL)
-    results = checks.run_checks(spark.read.parquet(source), checks.default_checks(_contract(spark, tables_dir)))
+    results = summaries.run_checks_in_one_scan(spark.read.parquet(source), _contract(spark, tables_dir))
     return checks.quality_gate(results)
 
 

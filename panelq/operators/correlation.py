@@ -30,19 +30,29 @@ def entity_correlation(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresh
         F.col(spec.value).cast("double").alias("_y"),
         F.col(spec.feature).cast("double").alias("_x"),
     ).filter(F.col("period").isNotNull())
-    agg = pairs.groupBy(spec.entity, "period").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.regr_sxy("_y", "_x").alias("_sxy"),
-        F.regr_sxx("_y", "_x").alias("_sxx"),
-        F.regr_syy("_y", "_x").alias("_syy"),
-        (F.min("_x") < F.max("_x")).alias("_x_varies"),
-        (F.min("_y") < F.max("_y")).alias("_y_varies"),
-    )
-    corr = F.when(
+    agg = pairs.groupBy(spec.entity, "period").agg(*co_moment_aggs("_y", "_x"))
+    corr = correlation_from_moments()
+    return agg.select(spec.entity, "period", "pairs", corr.alias("corr"))
+
+
+def co_moment_aggs(y: str, x: str) -> list:
+    """Mergeable aggregates of complete (y, x) pairs: count, co-moments and whether each side varies."""
+    return [
+        F.count(F.col(y)).alias("pairs"),
+        F.regr_sxy(y, x).alias("_sxy"),
+        F.regr_sxx(y, x).alias("_sxx"),
+        F.regr_syy(y, x).alias("_syy"),
+        (F.min(x) < F.max(x)).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
+    ]
+
+
+def correlation_from_moments():
+    """Pearson correlation from `co_moment_aggs`; null with fewer than two pairs or a constant side."""
+    return F.when(
         (F.col("pairs") >= 2) & F.col("_x_varies") & F.col("_y_varies"),
         F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))),
     )
-    return agg.select(spec.entity, "period", "pairs", corr.alias("corr"))
 
 
 def median_correlation(corrs: DataFrame) -> DataFrame:

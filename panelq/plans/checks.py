@@ -210,6 +210,32 @@ def default_checks(
     ]
 
 
+def summary_checks(
+    schema_df: DataFrame,
+    contract: Sequence[tuple[str, str]],
+    keys: Callable[[], DataFrame],
+    values: Callable[[], DataFrame],
+    daily: Callable[[], DataFrame],
+    corrs: Callable[[], DataFrame],
+    spec: PanelSpec = DEFAULT_SPEC,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+) -> list[Check]:
+    """The five checks computed from summary tables instead of the rows: key counts
+    (key columns, `rows`), violating values (value, `n`), per-day flag totals and
+    per-entity, per-period correlations.  `schema_df` supplies the schema."""
+    names = th.check_names
+    return [
+        Check(names[0], ERROR, lambda _: check_contract(schema_df, contract), _msg_schema),
+        Check(names[1], ERROR, lambda _: unique_key_verdict(duplicate_summary_from_counts(keys(), spec)), _msg_duplicates),
+        Check(names[2], ERROR, lambda _: value_range_verdict(range_figures_from_counts(values(), spec, th)), _msg_range),
+        Check(
+            names[3], ERROR, lambda _: stuck_flag_verdict(stuck_flag_figures_from_totals(daily()), th), _msg_stuck,
+            figures_when_passed=True,
+        ),
+        Check(names[4], WARNING, lambda _: correlation_drift_verdict(corrs(), spec, th), _msg_drift),
+    ]
+
+
 RESULT_SCHEMA = "position int, name string, severity string, passed boolean, message string, details string"
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelq.plans.checks import Check, run_checks
 from panelq.plans.inject import FaultPlan, InjectionError, apply_plan, plans_present
+from panelq.plans.summaries import run_checks_in_one_scan
 from panelq.session import cut_lineage
 from panelq.spec import DEFAULT_SPEC, PanelSpec
 
@@ -18,21 +18,22 @@ SWEEP_SCHEMA = (
 )
 
 
-def failed_checks(df: DataFrame, checks: Sequence[Check]) -> list[str]:
-    rows = run_checks(df, checks).filter(~F.col("passed")).select("name").collect()
+def failed_checks(df: DataFrame, contract: Sequence[tuple[str, str]]) -> list[str]:
+    """Names of the five checks that fail on `df` (one scan of `df`; five result rows at most)."""
+    rows = run_checks_in_one_scan(df, contract).filter(~F.col("passed")).select("name").collect()
     return sorted(r["name"] for r in rows)
 
 
 def detection_power_sweep(
-    clean: DataFrame, plans: Sequence[FaultPlan], checks: Sequence[Check], spec: PanelSpec = DEFAULT_SPEC
+    clean: DataFrame, plans: Sequence[FaultPlan], contract: Sequence[tuple[str, str]], spec: PanelSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Per plan, applied alone to the clean table: which checks fail before and after.
 
-    The clean table is checkpointed once, since every plan and every check
-    starts from it.
+    The clean table is checkpointed once, since every plan starts from it;
+    each table's five checks come from one scan of it.
     """
     base = cut_lineage(clean)
-    before = failed_checks(base, checks)
+    before = failed_checks(base, contract)
     present = plans_present(base, plans, spec)
     rows = []
     for plan in plans:
@@ -41,6 +42,6 @@ def detection_power_sweep(
         except InjectionError:
             rows.append((plan.plan_id, plan.fault_type, False, before, [], []))
             continue
-        after = failed_checks(faulty, checks)
+        after = failed_checks(faulty, contract)
         rows.append((plan.plan_id, plan.fault_type, True, before, after, sorted(set(after) - set(before))))
     return clean.sparkSession.createDataFrame(rows, SWEEP_SCHEMA)

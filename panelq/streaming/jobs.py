@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelq.operators.correlation import entity_correlation
-from panelq.operators.duplicates import dedup_latest, duplicate_summary_from_counts
-from panelq.operators.flags import day_flag_totals, stuck_flag_figures_from_totals
-from panelq.operators.ranges import range_figures_from_counts, violation_value_counts
+from panelq.operators.duplicates import dedup_latest
+from panelq.operators.flags import day_flag_totals
+from panelq.operators.ranges import violation_value_counts
 from panelq.operators.selection import range_violations
 from panelq.plans import checks
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec
@@ -283,42 +283,22 @@ def summary_checks(
 ) -> list[checks.Check]:
     """The five checks evaluated from the stream's summary tables instead of the rows."""
     th = DEFAULT_THRESHOLDS
-    empty_schema = spark.createDataFrame([], schema)
-
-    def table(name: str, fallback: DataFrame) -> DataFrame:
-        path = f"{tables_dir}/{name}"
-        return spark.read.parquet(path) if path_exists(spark, path) else fallback
-
-    def keys() -> DataFrame:
-        return table("key_counts", empty_schema.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("rows")))
-
-    def values() -> DataFrame:
-        return table("bad_values", violation_value_counts(empty_schema, spec, th))
-
-    def daily() -> DataFrame:
-        return table("daily", day_flag_totals(empty_schema, spec))
-
-    def corrs() -> DataFrame:
-        return table("correlations", entity_correlation(empty_schema, spec, th))
-
-    base = {c.name: c for c in checks.default_checks(contract, spec, th)}
-    names = th.check_names
-    return [
-        checks.Check(names[0], checks.ERROR, lambda _: checks.check_contract(empty_schema, contract), base[names[0]].describe),
-        checks.Check(
-            names[1], checks.ERROR, lambda _: checks.unique_key_verdict(duplicate_summary_from_counts(keys(), spec)),
-            base[names[1]].describe,
-        ),
-        checks.Check(
-            names[2], checks.ERROR, lambda _: checks.value_range_verdict(range_figures_from_counts(values(), spec, th)),
-            base[names[2]].describe,
-        ),
-        checks.Check(
-            names[3], checks.ERROR, lambda _: checks.stuck_flag_verdict(stuck_flag_figures_from_totals(daily()), th),
-            base[names[3]].describe, figures_when_passed=True,
-        ),
-        checks.Check(
-            names[4], checks.WARNING, lambda _: checks.correlation_drift_verdict(corrs(), spec, th),
-            base[names[4]].describe,
-        ),
-    ]
+    empty = spark.createDataFrame([], schema)
+
+    def table(name: str, fallback: DataFrame):
+        def read() -> DataFrame:
+            path = f"{tables_dir}/{name}"
+            return spark.read.parquet(path) if path_exists(spark, path) else fallback
+
+        return read
+
+    return checks.summary_checks(
+        empty,
+        contract,
+        table("key_counts", empty.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("rows"))),
+        table("bad_values", violation_value_counts(empty, spec, th)),
+        table("daily", day_flag_totals(empty, spec)),
+        table("correlations", entity_correlation(empty, spec, th)),
+        spec,
+        th,
+    )

@@ -178,3 +178,28 @@ def test_contamination_keeps_own_lag_where_source_has_none(spark):
 def test_out_of_range_band(spark, violations, passed):
     rows = [row(1, dt.datetime(2026, 1, 16) + dt.timedelta(minutes=15 * i), -1) for i in range(violations)]
     assert one(verify.verify_out_of_range(panel(spark, rows), (800, 900))).passed is passed
+
+
+def _passed(results):
+    return [(r.position, r.name, r.severity, r.passed) for r in results.orderBy("position").collect()]
+
+
+@pytest.mark.parametrize("case", ["empty", "repeats", "stuck", "no_lag", "drift"])
+def test_one_scan_suite_agrees_with_check_by_check(spark, case):
+    from panelq.plans.summaries import run_checks_in_one_scan
+
+    cut = dt.datetime(2026, 1, 16)
+    frames = {
+        "empty": lambda: panel(spark, []),
+        "repeats": lambda: panel(spark, [row(7, T0, 1), row(7, T0, 9999), row(7, None), row(7, None, None)]),
+        "stuck": lambda: _days(spark, {10, 11, 12, 13}),
+        "no_lag": lambda: panel(spark, [row(1, T0), row(1, T0)]).drop("lag_1week"),
+        "drift": lambda: panel(
+            spark,
+            _series(1, T0, 40, lambda i: i, lambda i: float(i))
+            + _series(1, cut, 40, lambda i: i, lambda i: float((i * 7919) % 40)),
+        ),
+    }
+    df = frames[case]()
+    assert _passed(run_one := run_checks_in_one_scan(df)) == _passed(checks.run_checks(df))
+    assert run_one.count() == 5
