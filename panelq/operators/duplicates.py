@@ -75,32 +75,28 @@ def duplicate_key_versions(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
     """Per repeated key: rows, distinct value versions, whether they conflict, the
     value range and how many landing files sent it.
 
-    Grouping treats null as equal to null and NaN as equal to NaN, which is
-    what "same version" means here.  Only rows of repeated keys are grouped.
+    Two aggregates and no join: rows are first counted per (key, version,
+    file), which collapses exact copies map-side, then per key.  Grouping
+    treats null as equal to null and NaN as equal to NaN, which is what
+    "same version" means here.
     """
-    rows = duplicate_rows(df, spec).drop("copies")
-    versions = rows.groupBy(*spec.key, spec.value, spec.flag, spec.feature, spec.source).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    by_version = versions.groupBy(*spec.key, spec.value, spec.flag, spec.feature).agg(F.sum("_n").alias("_n"))
-    per_key = by_version.groupBy(*spec.key).agg(
+    version = [spec.value, spec.flag, spec.feature]
+    per_version_file = df.groupBy(*spec.key, *version, spec.source).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_version_file.groupBy(*spec.key).agg(
         F.sum("_n").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct(F.struct(*version)).alias("versions"),
         F.min(spec.value).alias("min_count"),
         F.max(spec.value).alias("max_count"),
+        F.count_distinct(spec.source).alias("files"),
     )
-    files = versions.select(*spec.key, spec.source).distinct().groupBy(*spec.key).agg(
-        F.count(spec.source).alias("files")
-    )
-    out = join_on_key(per_key, files, spec.key, "left")
-    return out.select(
+    return per_key.filter(F.col("rows") > 1).select(
         *spec.key,
         "rows",
         "versions",
         (F.col("versions") > 1).alias("conflicting"),
         "min_count",
         "max_count",
-        F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
+        F.col("files").cast("bigint").alias("files"),
     )
 
 
