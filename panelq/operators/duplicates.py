@@ -64,6 +64,30 @@ def duplicate_summary_from_counts(counts: DataFrame, spec: PanelSpec = DEFAULT_S
     )
 
 
+def duplicates_per_entity_day(counts: DataFrame, day: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per `day` and entity with a repeated key: rows involved, repeated keys and time bounds,
+    from a key-count table that carries the day of each key."""
+    return counts.filter(F.col("rows") > 1).groupBy(day, spec.entity).agg(
+        F.sum("rows").cast("bigint").alias("dup_rows"),
+        F.count(F.lit(1)).alias("dup_keys"),
+        F.min(spec.time).alias("first_time"),
+        F.max(spec.time).alias("last_time"),
+    )
+
+
+def duplicate_summary_from_entity_days(per_day: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """`duplicate_summary` from `duplicates_per_entity_day` rows (one row per day and entity)."""
+    per_entity = per_day.groupBy(spec.entity).agg(
+        F.sum("dup_rows").alias("dup_rows"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
+    return per_entity.agg(
+        F.coalesce(F.sum("dup_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.array_sort(F.collect_list(spec.entity)).alias("zones"),
+        F.min("first_time").alias("period_start"),
+        F.max("last_time").alias("period_end"),
+    )
+
+
 def assert_unique_key(df: DataFrame, columns: list[str]) -> None:
     """Raise if any combination of `columns` repeats (one small job)."""
     hit = df.groupBy(*columns).count().filter(F.col("count") > 1).limit(1).collect()

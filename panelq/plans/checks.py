@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelq.functions.columns import HISTORICAL, NEW
 from panelq.operators.correlation import correlation_shift, entity_correlation, median_correlation
-from panelq.operators.duplicates import duplicate_summary, duplicate_summary_from_counts
+from panelq.operators.duplicates import duplicate_summary
 from panelq.operators.flags import day_flag_totals, stuck_flag_figures_from_totals
 from panelq.operators.ranges import range_check_figures, range_figures_from_counts
 from panelq.sources.sinks import json_text, write_json_document
@@ -213,20 +213,20 @@ def default_checks(
 def summary_checks(
     schema_df: DataFrame,
     contract: Sequence[tuple[str, str]],
-    keys: Callable[[], DataFrame],
+    duplicates: Callable[[], DataFrame],
     values: Callable[[], DataFrame],
     daily: Callable[[], DataFrame],
     corrs: Callable[[], DataFrame],
     spec: PanelSpec = DEFAULT_SPEC,
     th: Thresholds = DEFAULT_THRESHOLDS,
 ) -> list[Check]:
-    """The five checks computed from summary tables instead of the rows: key counts
-    (key columns, `rows`), violating values (value, `n`), per-day flag totals and
-    per-entity, per-period correlations.  `schema_df` supplies the schema."""
+    """The five checks computed from summaries instead of the rows: the one-row duplicate
+    summary, violating values (value, `n`), per-day flag totals and per-entity,
+    per-period correlations.  `schema_df` supplies the schema."""
     names = th.check_names
     return [
         Check(names[0], ERROR, lambda _: check_contract(schema_df, contract), _msg_schema),
-        Check(names[1], ERROR, lambda _: unique_key_verdict(duplicate_summary_from_counts(keys(), spec)), _msg_duplicates),
+        Check(names[1], ERROR, lambda _: unique_key_verdict(duplicates()), _msg_duplicates),
         Check(names[2], ERROR, lambda _: value_range_verdict(range_figures_from_counts(values(), spec, th)), _msg_range),
         Check(
             names[3], ERROR, lambda _: stuck_flag_verdict(stuck_flag_figures_from_totals(daily()), th), _msg_stuck,

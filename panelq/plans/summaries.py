@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.operators.correlation import co_moment_aggs, correlation_from_moments
+from panelq.operators.duplicates import duplicate_summary_from_counts
 from panelq.operators.selection import period_column, violation_condition
 from panelq.plans import checks
 from panelq.session import cut_lineage
@@ -98,6 +99,13 @@ def run_checks_in_one_scan(
     except Exception:  # a column the summary needs is missing or unusable
         return checks.run_checks(df, checks.default_checks(contract, spec, th))
     suite = checks.summary_checks(
-        df, contract, lambda: s.keys, lambda: s.values, lambda: s.daily, lambda: s.corrs, spec, th
+        df,
+        contract,
+        lambda: duplicate_summary_from_counts(s.keys, spec),
+        lambda: s.values,
+        lambda: s.daily,
+        lambda: s.corrs,
+        spec,
+        th,
     )
     return checks.run_checks(df, suite)

@@ -18,9 +18,10 @@ State and output per job, under `work_dir`:
   table of absolute counts.
 - `stream_daily_flag_rate`: per-day totals, one row per day.
 - `stream_range_alerts`: no state; the file sink appends each alert once.
-- `stream_validate_panel`: the summaries the five checks need (key counts,
-  out-of-range value counts, per-day flag totals, per-zone co-moments),
-  from which the check results table is rewritten after each batch.
+- `stream_validate_panel`: the summaries the five checks need (key counts
+  with repeated-key figures per day and zone, out-of-range value counts,
+  per-day flag totals, per-zone co-moments), from which the check results
+  table is rewritten after each batch; no summary is rescanned whole.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelq.operators.correlation import entity_correlation
-from panelq.operators.duplicates import dedup_latest
+from panelq.operators.duplicates import dedup_latest, duplicate_summary_from_entity_days, duplicates_per_entity_day
 from panelq.operators.flags import day_flag_totals
 from panelq.operators.ranges import violation_value_counts
 from panelq.operators.selection import range_violations
 from panelq.plans import checks
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec
-from panelq.streaming.tables import overwrite_table, path_exists, replace_partitions
+from panelq.streaming.tables import overwrite_table, path_exists, replace_partitions, touched_partitions
 
 PART = "_day"
 
@@ -109,12 +110,19 @@ def _key_counts_stream(stream: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
-def _merge_counts(spec: PanelSpec, target: str, work_dir: str):
-    """foreachBatch function: absolute per-key counts replace older ones (counts only grow)."""
+def _merge_counts(spec: PanelSpec, target: str, work_dir: str, dup_by_day: str | None = None):
+    """foreachBatch function: absolute per-key counts replace older ones (counts only grow).
+
+    With `dup_by_day`, the repeated-key figures per (day, entity) of the days this
+    batch touched are recomputed from those days' key counts and replaced too, so
+    the duplicate check never rescans every key.  A key once repeated stays
+    repeated, so days the batch did not touch stay correct.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        updates = _with_day(batch, spec)
         replace_partitions(
-            _with_day(batch, spec),
+            updates,
             target,
             PART,
             batch_id,
@@ -123,6 +131,23 @@ def _merge_counts(spec: PanelSpec, target: str, work_dir: str):
                 F.max("rows").alias("rows"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
             ),
         )
+        if dup_by_day is None:
+            return
+        spark = batch.sparkSession
+        touched = spark.read.parquet(target).filter(touched_partitions(updates, PART))
+        replace_partitions(
+            duplicates_per_entity_day(touched, PART, spec),
+            dup_by_day,
+            PART,
+            batch_id,
+            f"{work_dir}/dup_staging",
+            lambda rows: rows.groupBy(PART, spec.entity).agg(
+                F.max("dup_rows").alias("dup_rows"),
+                F.max("dup_keys").alias("dup_keys"),
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+            ),
+        )
 
     return merge
 
@@ -226,6 +251,7 @@ def stream_validate_panel(
     tables = f"{work_dir}/tables"
     keys_path, values_path = f"{tables}/key_counts", f"{tables}/bad_values"
     daily_path, corr_path = f"{tables}/daily", f"{tables}/correlations"
+    dup_path = f"{tables}/duplicates_by_day"
     results_path = f"{tables}/results"
 
     def stream() -> DataFrame:
@@ -239,7 +265,7 @@ def stream_validate_panel(
     _start(
         _key_counts_stream(stream(), spec)
         .writeStream.outputMode("update")
-        .foreachBatch(_merge_counts(spec, keys_path, f"{work_dir}/keys"))
+        .foreachBatch(_merge_counts(spec, keys_path, f"{work_dir}/keys", dup_path))
         .option("checkpointLocation", f"{work_dir}/keys/checkpoint"),
         None,
     )
@@ -295,7 +321,10 @@ def summary_checks(
     return checks.summary_checks(
         empty,
         contract,
-        table("key_counts", empty.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("rows"))),
+        lambda: duplicate_summary_from_entity_days(
+            table("duplicates_by_day", duplicates_per_entity_day(_with_day(empty, spec).withColumn("rows", F.lit(1)), PART, spec))(),
+            spec,
+        ),
         table("bad_values", violation_value_counts(empty, spec, th)),
         table("daily", day_flag_totals(empty, spec)),
         table("correlations", entity_correlation(empty, spec, th)),

@@ -34,9 +34,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _touched(df: DataFrame, part_col: str) -> Column:
-    """Filter for the partitions present in `df` (one value per day: a bounded list)."""
-    values = [r[0] for r in df.select(part_col).distinct().collect()]
+def partition_values(df: DataFrame, part_col: str) -> list:
+    """The partition values present in `df` (one per day: a list bounded by the time span)."""
+    return [r[0] for r in df.select(part_col).distinct().collect()]
+
+
+def touched_partitions(df: DataFrame, part_col: str, values: list | None = None) -> Column:
+    """Filter for the partitions present in `df`."""
+    values = partition_values(df, part_col) if values is None else values
     known = [v for v in values if v is not None]
     cond = F.col(part_col).isin(known) if known else F.lit(False)
     if len(known) < len(values):
@@ -60,9 +65,12 @@ def replace_partitions(
     spark = updates.sparkSession
     stage = f"{staging_root.rstrip('/')}/batch={batch_id}"
     if not path_exists(spark, f"{stage}/_SUCCESS"):
+        values = partition_values(updates, part_col)
+        if not values:
+            return
         rows = updates
         if path_exists(spark, target):
-            old = spark.read.parquet(target).filter(_touched(updates, part_col))
+            old = spark.read.parquet(target).filter(touched_partitions(updates, part_col, values))
             rows = old.unionByName(updates.select(*old.columns))
         combine(rows).write.mode("overwrite").partitionBy(part_col).parquet(stage)
     staged = spark.read.parquet(stage)
