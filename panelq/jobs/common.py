@@ -1,4 +1,4 @@
-"""Shared inputs of the jobs and SQL fragments of their reference queries."""
+"""Shared inputs of the jobs and SQL fragments of the statements that state their results."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else run_folder(spark, job)
 
 
-# SQL fragments (DuckDB) of the reference queries.
+# SQL fragments (DuckDB) shared by the statements of expected results.
 CUTOFF = "TIMESTAMP '2026-01-16 00:00:00'"
 WINDOW = "TIMESTAMP '2026-01-07 00:00:00' AND TIMESTAMP '2026-01-21 23:45:00'"
 VIOLATION = "(trip_count IS NOT NULL AND (trip_count < 0 OR trip_count > 5000))"

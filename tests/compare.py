@@ -68,10 +68,10 @@ def run_sql(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[t
     return list(rel.columns), rel.fetchall()
 
 
-def diff(spark_df, reference: tuple[list[str], list[tuple]], digits: int = 9) -> str | None:
+def diff(spark_df, expected: tuple[list[str], list[tuple]], digits: int = 9) -> str | None:
     """None when both hold the same rows (columns matched by name); otherwise a short description."""
     cols = spark_df.columns
-    ref_cols, ref_rows = reference
+    ref_cols, ref_rows = expected
     if sorted(cols) != sorted(ref_cols):
         return f"columns differ: spark {cols} duckdb {ref_cols}"
     pick = [ref_cols.index(c) for c in cols]
