@@ -70,3 +70,26 @@ def exact_quantiles(
         lo_v, hi_v = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         out.append((lo_v + (hi_v - lo_v) * frac).alias(name))
     return found.select(*out)
+
+
+def kth_row(df: DataFrame, order: Sequence[str], k: int):
+    """The k-th row (1-based) of `df` in ascending `order`, which must be a total order,
+    as a Row of the order columns; None when `df` has fewer than k rows.
+
+    Rows are range partitioned by the order, numbered inside each partition,
+    and the partition sizes (one row per partition) turn local numbers into
+    global positions, so no task ever holds more than its own partition.
+    """
+    cols = [F.col(c) for c in order]
+    ranged = df.select(*order).repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    local = cut_lineage(ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols))))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: a bounded table, so the running total needs no partition key.
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_off"
+        ),
+    )
+    hit = local.join(F.broadcast(offsets), "_pid").filter(F.col("_off") + F.col("_pos") == F.lit(k))
+    return hit.select(*order).first()

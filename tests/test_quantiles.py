@@ -32,3 +32,36 @@ def test_matches_sorted_positions(spark):
         assert got[g].n == len(values)
         for name, q in zip("abcde", qs):
             assert got[g][name] == pytest.approx(_brute(values, q), rel=1e-12, abs=1e-9)
+
+
+def test_kth_row_matches_sorted_order(spark):
+    from panelq.functions.quantiles import kth_row
+
+    rng = random.Random(3)
+    rows = [(rng.randint(0, 20), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, b int").repartition(7)
+    ordered = sorted(rows)
+    for k in (1, 2, 250, 499, 500):
+        got = kth_row(df, ["a", "b"], k)
+        assert (got.a, got.b) == ordered[k - 1]
+    assert kth_row(df, ["a", "b"], 501) is None
+
+
+def test_out_of_range_choice_is_the_same_either_way(spark):
+    import datetime as dt
+
+    from panelq.plans import inject
+
+    base = dt.datetime(2026, 1, 16)
+    rows = [(z, base + dt.timedelta(minutes=15 * i), 5, 0, 1.0, base, "f") for z in range(3) for i in range(200)]
+    df = spark.createDataFrame(
+        rows,
+        "PULocationID bigint, time_bucket timestamp_ntz, trip_count bigint, is_holiday int, lag_1week double, "
+        "ingested_at timestamp_ntz, source_file string",
+    )
+    a, _ = inject.inject_out_of_range(df, 57, [-1, 9999], base, 42)
+    b, _ = inject.inject_out_of_range(df, 57, [-1, 9999], base, 42, top_n_limit=10)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.filter("trip_count <> 5").count() == 57
+    with pytest.raises(inject.InjectionError):
+        inject.inject_out_of_range(df, 601, [-1], base, 42, top_n_limit=10)
