@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelq.operators.selection import new_period, range_violations
+from panelq.operators.selection import distinct_sorted, new_period, range_violations
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
@@ -29,7 +29,7 @@ def range_figures_from_counts(counts: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     The listed values are a top-k (`TakeOrderedAndProject`) before they are
     gathered, so only `listed_bad_values` of them ever reach one task.
     """
-    smallest = counts.select(spec.value).orderBy(spec.value).limit(th.listed_bad_values)
+    smallest = distinct_sorted(counts, spec.value, th.listed_bad_values)
     listed = smallest.agg(F.array_sort(F.collect_list(spec.value))).scalar()
     return counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),

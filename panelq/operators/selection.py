@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelq.functions.columns import period_label, time_literal, time_type
+from panelq.functions.columns import is_missing, period_label, time_literal, time_type
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
@@ -69,10 +69,24 @@ def range_violations(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshol
     return df.filter(violation_condition(spec, th))
 
 
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where none of `columns` is null, or NaN in a floating column."""
+    keep = F.lit(True)
+    for c in columns:
+        keep = keep & ~is_missing(df, c)
+    return df.filter(keep)
+
+
 def complete_feature_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows with a value and a usable feature (neither null nor NaN)."""
-    f = F.col(spec.feature)
-    return df.filter(F.col(spec.value).isNotNull() & f.isNotNull() & ~F.isnan(f))
+    return drop_missing(df, [spec.value, spec.feature])
+
+
+def distinct_sorted(df: DataFrame, column: str, limit: int | None = None) -> DataFrame:
+    """Distinct non-null values of `column` in ascending order; with `limit`, only the
+    smallest few (a top-k, so each task keeps at most `limit` values)."""
+    values = df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column)
+    return values.limit(limit) if limit is not None else values
 
 
 def entity_series(df: DataFrame, entity: int, columns: Sequence[str] | None = None, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 from panelq.functions.columns import time_literal, time_type
 from panelq.operators.duplicates import duplicates_per_entity
-from panelq.operators.lags import MAX_BROADCAST_SERIES_ROWS, first_landed
+from panelq.operators.lags import align_series, first_landed
+from panelq.operators.sets import entity_sets_equal
 from panelq.operators.selection import violation_condition
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
 def verify_duplicates(faulty: DataFrame, expected: Sequence[int], spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Passes when the zones with a repeated key are exactly `expected`; metric = zones found."""
-    want = sorted(set(expected))
     zones = duplicates_per_entity(faulty, spec).select(spec.entity)
-    agg = zones.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col(spec.entity).isin(want), F.lit(1))).alias("hits"),
+    # The expected ids are a plan's list of zones.
+    want = faulty.sparkSession.createDataFrame(
+        [(int(z),) for z in sorted(set(expected))], f"{spec.entity} {faulty.schema[spec.entity].dataType.simpleString()}"
     )
-    return agg.select(
+    same = entity_sets_equal(zones, want, spec.entity)
+    return same.select(
         F.lit("duplicates").alias("assertion"),
-        ((F.col("n") == len(want)) & (F.col("hits") == len(want))).alias("passed"),
-        F.col("n").cast("double").alias("metric"),
+        F.col("equal").alias("passed"),
+        F.col("actual").cast("double").alias("metric"),
     )
 
 
@@ -65,12 +66,9 @@ def series_match_rates(faulty: DataFrame, zones: Sequence[int], source: int, spe
     feature and the two are equal (one row per zone and time, earliest landed)."""
     first = first_landed(faulty.filter(F.col(spec.entity).isin([*zones, source])), spec)
     f = F.col(spec.feature)
-    usable = first.filter(f.isNotNull() & ~F.isnan(f))
-    src = usable.filter(F.col(spec.entity) == F.lit(source)).select(spec.time, f.alias("_src"))
-    others = usable.filter(F.col(spec.entity).isin(list(zones)))
-    n_src = src.count()
-    side = F.broadcast(src) if n_src <= MAX_BROADCAST_SERIES_ROWS else src
-    aligned = others.join(side, spec.time, "inner")
+    src = first.filter(F.col(spec.entity) == F.lit(source)).select(spec.time, f.alias("_src"))
+    others = first.filter(F.col(spec.entity).isin(list(zones)))
+    aligned = align_series(others, src, spec.time, spec.feature, "_src")
     return aligned.groupBy(spec.entity).agg(
         F.count(F.lit(1)).alias("aligned"), F.avg((f == F.col("_src")).cast("double")).alias("rate")
     )

@@ -203,3 +203,25 @@ def test_one_scan_suite_agrees_with_check_by_check(spark, case):
     df = frames[case]()
     assert _passed(run_one := run_checks_in_one_scan(df)) == _passed(checks.run_checks(df))
     assert run_one.count() == 5
+
+
+def test_set_and_selection_operators(spark):
+    from panelq.operators.lags import align_series, lookup_by_time
+    from panelq.operators.selection import distinct_sorted, drop_missing
+    from panelq.operators.sets import append_rows, common_entities, entity_sets_equal
+
+    a = spark.createDataFrame([(1,), (2,), (2,), (3,)], "z bigint")
+    b = spark.createDataFrame([(2,), (3,), (4,)], "z bigint")
+    r = one(entity_sets_equal(a, b, "z"))
+    assert (r.actual, r.expected, r.unexpected, r.missing, r.equal) == (3, 3, 1, 1, False)
+    assert one(entity_sets_equal(a, a.distinct(), "z")).equal is True
+    assert sorted(x.z for x in common_entities(a, b, "z").collect()) == [2, 3]
+    assert append_rows(a, b).count() == 7
+    assert [x.z for x in distinct_sorted(append_rows(a, b), "z", 2).collect()] == [1, 2]
+    lags = spark.createDataFrame([(1.0, 2), (float("nan"), 3), (None, 4), (4.0, None)], "x double, y bigint")
+    assert drop_missing(lags, ["x", "y"]).count() == 1
+    s1 = spark.createDataFrame([(T0, 1.0), (T0 + dt.timedelta(minutes=15), float("nan"))], "t timestamp_ntz, u double")
+    s2 = spark.createDataFrame([(T0, 1.0), (T0 + dt.timedelta(minutes=15), 2.0)], "t timestamp_ntz, v double")
+    assert align_series(s1, s2, "t", "u", "v").count() == 1
+    looked = lookup_by_time(s1, s2.filter(F.col("t") == T0), ["v"], "t").collect()
+    assert sorted((r.t, r.v) for r in looked) == [(T0, 1.0), (T0 + dt.timedelta(minutes=15), None)]
