@@ -100,7 +100,11 @@ SELECT (SELECT CAST(min(time_bucket) AS DATE) FROM demand_enriched) AS baseline_
 
 def investigate_panel(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The investigation's findings record as one row; also written as a JSON document."""
-    findings = investigate.investigate(panel(spark, tables_dir))
+    df = panel(spark, tables_dir)
+    try:
+        findings = investigate.investigate_from_summaries(spark, summaries.panel_summaries(df))
+    except Exception:  # a column the summaries need is missing: compute each part from the rows
+        findings = investigate.investigate(df)
     out = output_folder(spark, "investigate_panel", output_dir)
     investigate.write_findings(findings, f"{out}/findings")
     return findings

@@ -1,27 +1,30 @@
 """The findings record of an investigation, as one row and as a JSON document.
 
 Every part (periods, duplicates, bad values, the longest stuck-flag run and
-weakly correlated zones) is an aggregate of the panel turned into a scalar
-subquery, so the record is one plan whose parts Spark computes side by side.
+weakly correlated zones) is an aggregate turned into a scalar subquery.
+`investigate_from_summaries` takes the parts from the one-scan summaries of
+the check suite, so the panel is read once; `investigate` computes each part
+from the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelq.functions.columns import HISTORICAL
 from panelq.operators.correlation import entity_correlation, low_correlation_entities
-from panelq.operators.duplicates import duplicate_summary
-from panelq.operators.flags import flag_runs, longest_run, rows_in_run
+from panelq.operators.duplicates import duplicate_summary, duplicate_summary_from_counts
+from panelq.operators.flags import flag_runs, longest_run, rows_in_run, runs_of_days, stuck_days_from_totals
 from panelq.operators.selection import range_violations
 from panelq.sources.sinks import json_text, write_json_document
+from panelq.plans.summaries import Summaries
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
 def investigate(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row: both periods' dates, duplicates, bad values, the longest stuck run with
     its flagged rows, and zones whose historical lag correlation is weak."""
-    cutoff_day = F.to_date(F.lit(th.cutoff))
     span = df.agg(F.to_date(F.min(spec.time)).alias("a"), F.to_date(F.max(spec.time)).alias("b"))
     dups = duplicate_summary(df, spec)
     bad = range_violations(df, spec, th).groupBy(spec.value).agg(F.count(F.lit(1)).alias("n"))
@@ -35,11 +38,41 @@ def investigate(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds =
         F.transform(F.array_sort(F.collect_list(F.struct("rank", spec.entity))), lambda s: s[spec.entity])
     ).scalar()
 
+    return _record(df.sparkSession, span, dups, bad_row, run, stuck_rows, weak_ids, th)
+
+
+def investigate_from_summaries(
+    spark: SparkSession, s: Summaries, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The same record from the one-scan summaries (`panel_summaries`), without reading the
+    panel again: the span and the stuck run come from the daily totals, and the flagged
+    rows inside the run are the daily flagged counts of its days."""
+    span = s.daily.agg(F.min("day").alias("a"), F.max("day").alias("b"))
+    dups = duplicate_summary_from_counts(s.keys, spec)
+    bad_row = s.values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"), F.array_sort(F.collect_list(spec.value)).alias("v")
+    )
+    run = longest_run(runs_of_days(stuck_days_from_totals(s.daily).select("day")))
+    start, end = run.agg(F.min("start")).scalar(), run.agg(F.min("end")).scalar()
+    in_run = s.daily.filter((F.col("day") >= start) & (F.col("day") <= end))
+    stuck_rows = in_run.agg(F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint")).scalar()
+    weak = s.corrs.filter(
+        (F.col("period") == HISTORICAL) & F.col("corr").isNotNull() & (F.col("corr") < F.lit(th.weak_hist_corr))
+    )
+    weak_ids = weak.agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("corr", spec.entity))), lambda x: x[spec.entity])
+    ).scalar()
+    return _record(spark, span, dups, bad_row, run, stuck_rows, weak_ids, th)
+
+
+def _record(spark: SparkSession, span, dups, bad_row, run, stuck_rows, weak_ids, th: Thresholds) -> DataFrame:
+    cutoff_day = F.to_date(F.lit(th.cutoff))
+
     def one(frame: DataFrame) -> F.Column:
         return frame.select(F.struct(*frame.columns)).scalar()
 
     s, d, b, r = one(span), one(dups), one(bad_row), one(run.select("start", "end"))
-    return df.sparkSession.range(1).select(
+    return spark.range(1).select(
         s["a"].alias("baseline_start"),
         F.date_sub(cutoff_day, 1).alias("baseline_end"),
         cutoff_day.alias("new_start"),

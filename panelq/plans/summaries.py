@@ -1,13 +1,14 @@
-"""The five checks from one scan of the panel.
+"""The five checks from two narrow passes over the panel.
 
 Each check needs a different grouping of the rows: repeated keys group by
 (zone, bucket), bad values by value, the stuck flag by day, the drift check
-by (zone, period).  One `groupingSets` aggregate computes all four in a
-single scan and a single shuffle (partial aggregation first, so a hot zone
-or day collapses map-side).  Only repeated keys are kept from the key
-grouping, so the stored summary is small: repeated keys, bad values, days
-and zone-periods.  It is written to the checkpoint folder once and the
-checks read it.
+by (zone, period).  The three coarse groupings come from one `groupingSets`
+aggregate (one scan, one small shuffle: partial aggregation collapses them
+map-side, a hot zone or day included).  Repeated keys come from a separate
+count per key over the two key columns, so the one shuffle that grows with
+the number of keys carries nothing but a count.  Only repeated keys are
+kept.  Both summaries are written to the checkpoint folder once and the
+checks read them.
 
 If the summary cannot be computed (for example a required column is
 missing), `run_checks_in_one_scan` falls back to running the checks one by
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.operators.correlation import co_moment_aggs, correlation_from_moments
-from panelq.operators.duplicates import duplicate_summary_from_counts
+from panelq.operators.duplicates import duplicate_summary_from_counts, repeated_keys
 from panelq.operators.selection import period_column, violation_condition
 from panelq.plans import checks
 from panelq.session import cut_lineage
@@ -34,7 +35,7 @@ from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 class Summaries:
     """The small tables the five checks are computed from."""
 
-    keys: DataFrame  # repeated keys: key columns and `rows`
+    keys: DataFrame  # repeated keys: key columns and `rows` (> 1)
     values: DataFrame  # violating values and their count `n`
     daily: DataFrame  # day, rows, flag_sum, flag_n, flagged
     corrs: DataFrame  # entity, period, pairs, corr
@@ -46,7 +47,6 @@ def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
     complete = F.col(spec.value).isNotNull() & f.isNotNull() & ~F.isnan(f) & period.isNotNull()
     base = df.select(
         spec.entity,
-        spec.time,
         spec.flag,
         F.when(violation_condition(spec, th), F.col(spec.value)).alias("_bad"),
         F.to_date(F.col(spec.time)).alias("_day"),
@@ -54,8 +54,8 @@ def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
         F.when(complete, F.col(spec.value).cast("double")).alias("_y"),
         F.when(complete, f.cast("double")).alias("_x"),
     )
-    cols = [spec.entity, spec.time, "_bad", "_day", "_period"]
-    sets = {"keys": [spec.entity, spec.time], "values": ["_bad"], "daily": ["_day"], "corrs": [spec.entity, "_period"]}
+    cols = [spec.entity, "_bad", "_day", "_period"]
+    sets = {"values": ["_bad"], "daily": ["_day"], "corrs": [spec.entity, "_period"]}
 
     def gid(members: Sequence[str]) -> int:
         # grouping_id(): one bit per grouping column, set when the column is not in the set.
@@ -63,7 +63,7 @@ def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
 
     ids = {name: gid(members) for name, members in sets.items()}
     flag = F.col(spec.flag)
-    agg = base.groupingSets(list(sets.values()), *cols).agg(
+    coarse = base.groupingSets(list(sets.values()), *cols).agg(
         F.grouping_id().alias("_set"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(flag).alias("flag_sum"),
@@ -72,15 +72,16 @@ def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
         *co_moment_aggs("_y", "_x"),
     )
     in_set = {name: F.col("_set") == F.lit(i) for name, i in ids.items()}
-    kept = agg.filter(
-        (in_set["keys"] & (F.col("rows") > 1))
-        | (in_set["values"] & F.col("_bad").isNotNull())
+    kept = coarse.filter(
+        (in_set["values"] & F.col("_bad").isNotNull())
         | in_set["daily"]
         | (in_set["corrs"] & F.col("_period").isNotNull() & (F.col("pairs") > 0))
     ).select("_set", *cols, "rows", "flag_sum", "flag_n", "flagged", "pairs", correlation_from_moments().alias("corr"))
     stored = cut_lineage(kept)
+    # Repeated keys: a separate, narrow aggregate, so the key-level shuffle carries only a count.
+    keys = cut_lineage(repeated_keys(df.select(*spec.key), spec))
     return Summaries(
-        keys=stored.filter(in_set["keys"]).select(spec.entity, spec.time, "rows"),
+        keys=keys,
         values=stored.filter(in_set["values"]).select(F.col("_bad").alias(spec.value), F.col("rows").alias("n")),
         daily=stored.filter(in_set["daily"]).select(F.col("_day").alias("day"), "rows", "flag_sum", "flag_n", "flagged"),
         corrs=stored.filter(in_set["corrs"]).select(spec.entity, F.col("_period").alias("period"), "pairs", "corr"),
@@ -93,7 +94,7 @@ def run_checks_in_one_scan(
     spec: PanelSpec = DEFAULT_SPEC,
     th: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """`run_checks` with the default five checks, reading the panel once."""
+    """`run_checks` with the default five checks, from `panel_summaries`."""
     try:
         s = panel_summaries(df, spec, th)
     except Exception:  # a column the summary needs is missing or unusable
