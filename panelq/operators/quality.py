@@ -1,9 +1,10 @@
 """Quality figures per day, per landing file and per zone, and row quarantine.
 
-Each starts from a key-level aggregate: one row per (zone, bucket) carrying
-the row count and the sums the figures need.  Whether a key repeats is then
-a property of that row, so day and zone figures need no join back to the
-raw rows.  A hot key is combined map-side before the shuffle.
+Figures that need no key (rows, bad values, missing lags, flag rates) are
+aggregated straight to the day or zone, which collapses map-side.  Rows of
+repeated keys come from a count per key over the two key columns only, so
+the one shuffle that grows with the number of keys stays narrow; its
+per-day or per-zone sums are joined to the small figure tables.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ from panelq.operators.selection import violation_condition
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
-def key_quality(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row per key: rows, bad values, missing lags, flag sum and non-null flag count."""
+def row_quality(df: DataFrame, group: list, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per `group`: rows, bad values, missing lags, flag sum and non-null flag count.
+
+    These figures need no key, so partial aggregation collapses each group
+    map-side before a small shuffle, however hot the group is.
+    """
     flag = F.col(spec.flag)
-    return df.groupBy(*spec.key).agg(
+    return df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(violation_condition(spec, th), F.lit(1))).alias("bad_rows"),
         F.count(F.when(is_missing(df, spec.feature), F.lit(1))).alias("missing_lag"),
@@ -32,22 +37,37 @@ def key_quality(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds =
 
 
 def _flag_rate(s: str = "flag_sum", n: str = "flag_n"):
-    return F.try_divide(F.sum(s).cast("double"), F.sum(n).cast("double"))
+    return F.try_divide(F.col(s).cast("double"), F.col(n).cast("double"))
+
+
+def _repeated(df: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Repeated keys with their row count: a count per key over the two key columns only."""
+    return repeated_keys(df.select(*spec.key), spec, "_key_rows")
 
 
 def daily_quality_trend(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per calendar day with rows: rows, zones, rows of repeated keys, bad values,
     missing lags, flag rate and whether every flag was set."""
-    keys = key_quality(df, spec, th).filter(F.col(spec.time).isNotNull())
-    day = keys.groupBy(F.to_date(spec.time).alias("day")).agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.countDistinct(spec.entity).alias("zones"),
-        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("dup_rows"),
-        F.sum("bad_rows").cast("bigint").alias("bad_rows"),
-        F.sum("missing_lag").cast("bigint").alias("missing_lag"),
-        _flag_rate().alias("flag_rate"),
+    dated = df.filter(F.col(spec.time).isNotNull()).withColumn("day", F.to_date(F.col(spec.time)))
+    figures = row_quality(dated, ["day"], spec, th)
+    zones = dated.select("day", spec.entity).distinct().groupBy("day").agg(F.count(F.lit(1)).alias("zones"))
+    dups = (
+        _repeated(dated, spec)
+        .groupBy(F.to_date(F.col(spec.time)).alias("day"))
+        .agg(F.sum("_key_rows").alias("dup_rows"))
+    )
+    out = figures.join(zones, "day").join(dups, "day", "left")
+    rate = _flag_rate()
+    return out.select(
+        "day",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("zones").cast("bigint").alias("zones"),
+        F.coalesce(F.col("dup_rows"), F.lit(0)).cast("bigint").alias("dup_rows"),
+        F.col("bad_rows").cast("bigint").alias("bad_rows"),
+        F.col("missing_lag").cast("bigint").alias("missing_lag"),
+        rate.alias("flag_rate"),
+        F.coalesce(rate == 1.0, F.lit(False)).alias("stuck"),
     )
-    return day.withColumn("stuck", F.coalesce(F.col("flag_rate") == 1.0, F.lit(False)))
 
 
 def feed_quality(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -82,24 +102,18 @@ def zone_quality_scorecard(
 ) -> DataFrame:
     """Per zone: rows, rows of repeated keys, bad values, missing lags, flag rate,
     correlation in each period and whether it broke."""
-    keys = key_quality(df, spec, th)
-    zone = keys.groupBy(spec.entity).agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("dup_rows"),
-        F.sum("bad_rows").cast("bigint").alias("bad_rows"),
-        F.sum("missing_lag").cast("bigint").alias("missing_lag"),
-        _flag_rate().alias("flag_rate"),
-    )
+    figures = row_quality(df, [spec.entity], spec, th)
+    dups = _repeated(df, spec).groupBy(spec.entity).agg(F.sum("_key_rows").alias("dup_rows"))
     corr = correlation_pivot(entity_correlation(df, spec, th), spec)
-    out = zone.join(corr, spec.entity, "left")
+    out = figures.join(dups, spec.entity, "left").join(corr, spec.entity, "left")
     broken = (F.col("new") < F.lit(th.corr_floor)) & ((F.col("historical") - F.col("new")) >= F.lit(th.min_corr_drop))
     return out.select(
         spec.entity,
-        "rows",
-        "dup_rows",
-        "bad_rows",
-        "missing_lag",
-        "flag_rate",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.col("dup_rows"), F.lit(0)).cast("bigint").alias("dup_rows"),
+        F.col("bad_rows").cast("bigint").alias("bad_rows"),
+        F.col("missing_lag").cast("bigint").alias("missing_lag"),
+        _flag_rate().alias("flag_rate"),
         F.col("historical").alias("corr_hist"),
         F.col("new").alias("corr_new"),
         F.coalesce(broken, F.lit(False)).alias("broken"),
