@@ -1,4 +1,4 @@
-"""Frame-level helpers: null-safe key joins."""
+"""Frame-level helpers: null-safe key joins, and joins that split hot keys."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,3 +24,45 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
     return out.drop(*renamed.values())
+
+
+# One key with more rows than this is split over SALT_BUCKETS tasks when joined.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 32
+# The list of hot keys is broadcast; beyond this many, adaptive skew-join splitting is left to do it.
+MAX_HOT_KEYS = 100_000
+
+
+def join_rows_to_keys(
+    rows: DataFrame,
+    key_table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    count_col: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    buckets: int = SALT_BUCKETS,
+    seed: int = 17,
+) -> DataFrame:
+    """Join rows to a table with one row per key (and its row count `count_col`),
+    splitting hot keys: each row of a hot key gets a random salt in [0, buckets) and
+    the hot key's row is replicated once per salt, so its rows spread over `buckets`
+    tasks.  Every row still meets exactly one copy of its key's row, whatever salt it
+    drew, so the result does not depend on the draw.  Null key parts equal each other.
+    """
+    hot = key_table.filter(F.col(count_col) >= F.lit(hot_rows)).select(*keys)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
+        return join_on_key(rows, key_table, keys, how)
+    marker = {k: f"_hot_{k}" for k in keys}
+    hot_side = F.broadcast(hot.select(*[F.col(k).alias(a) for k, a in marker.items()]).withColumn("_hot", F.lit(True)))
+
+    def mark(df: DataFrame) -> DataFrame:
+        cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(hot_side[a]) for k, a in marker.items()])
+        return df.join(hot_side, cond, "left").drop(*marker.values())
+
+    salted_rows = mark(rows).withColumn(
+        "_salt", F.when(F.col("_hot"), F.floor(F.rand(seed) * buckets).cast("int")).otherwise(F.lit(0))
+    ).drop("_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_keys = mark(key_table).withColumn("_salt", F.explode(replicas)).drop("_hot")
+    return join_on_key(salted_rows, salted_keys, [*keys, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import floor_seconds, is_missing, time_type
-from panelq.functions.frames import join_on_key
+from panelq.functions.frames import HOT_KEY_ROWS, join_on_key, join_rows_to_keys
 from panelq.operators.correlation import correlation_pivot, entity_correlation
 from panelq.operators.duplicates import repeated_keys
 from panelq.operators.selection import violation_condition
@@ -123,14 +123,16 @@ def zone_quality_scorecard(
 REASON_CODES = ("duplicate_key", "null_count", "null_flag", "null_time", "out_of_range")
 
 
-def quarantine_bad_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def quarantine_bad_rows(
+    df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Every row with the row-level rules it breaks (codes ascending) and whether it is accepted.
 
-    Repeated keys are found with a key aggregate and joined back with a left
-    join; adaptive execution broadcasts them when few, or splits a hot key.
+    Repeated keys are found with a count per key and joined back with a left
+    join that splits hot keys over several tasks.
     """
-    dups = repeated_keys(df, spec, "_key_rows").select(*spec.key, F.lit(True).alias("_dup"))
-    marked = join_on_key(df, dups, spec.key, "left")
+    dups = repeated_keys(df.select(*spec.key), spec, "_key_rows").withColumn("_dup", F.lit(True))
+    marked = join_rows_to_keys(df, dups, spec.key, "left", "_key_rows", hot_rows)
     checks = {
         "duplicate_key": F.coalesce(F.col("_dup"), F.lit(False)),
         "null_count": F.col(spec.value).isNull(),

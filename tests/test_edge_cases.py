@@ -225,3 +225,22 @@ def test_set_and_selection_operators(spark):
     assert align_series(s1, s2, "t", "u", "v").count() == 1
     looked = lookup_by_time(s1, s2.filter(F.col("t") == T0), ["v"], "t").collect()
     assert sorted((r.t, r.v) for r in looked) == [(T0, 1.0), (T0 + dt.timedelta(minutes=15), None)]
+
+
+def test_hot_keys_are_split_without_changing_results(spark):
+    from panelq.operators.duplicates import duplicate_rows
+    from panelq.operators.quality import quarantine_bad_rows
+
+    # One key holds a third of the rows, most of them exact copies; one more key repeats
+    # with a null time; the rest are unique.
+    hot = [row(264, T0, 3, landed=T0, source="same") for _ in range(300)] + [row(264, T0, 4) for _ in range(40)]
+    rows = hot + [row(5, None), row(5, None)] + [row(1, T0 + dt.timedelta(minutes=15 * i)) for i in range(680)]
+    df = panel(spark, rows).repartition(6)
+    plain = duplicate_rows(df)
+    split = duplicate_rows(df, hot_rows=50)
+    assert plain.count() == split.count() == 342
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    q_plain, q_split = quarantine_bad_rows(df), quarantine_bad_rows(df, hot_rows=50)
+    assert q_plain.count() == q_split.count() == len(rows)
+    assert q_plain.exceptAll(q_split).count() == 0
+    assert q_split.filter(F.array_contains("reasons", "duplicate_key")).count() == 342
