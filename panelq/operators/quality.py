@@ -9,11 +9,11 @@ per-day or per-zone sums are joined to the small figure tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import floor_seconds, is_missing, time_type
-from panelq.functions.frames import HOT_KEY_ROWS, join_on_key, join_rows_to_keys
+from panelq.functions.frames import HOT_KEY_ROWS, join_rows_to_keys
 from panelq.operators.correlation import correlation_pivot, entity_correlation
 from panelq.operators.duplicates import repeated_keys
 from panelq.operators.selection import violation_condition
@@ -74,8 +74,10 @@ def feed_quality(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds =
     """Per landing file: rows, zones, time span, rows of repeated keys, bad values
     and the greatest landing delay after the bucket start, in whole seconds.
 
-    Rows are first combined per (key, file); the key totals come from that
-    table, so the join that marks repeated keys runs on pre-aggregated rows.
+    Rows are first combined per (key, file); a key's total is a window sum over
+    that table partitioned by key, which holds one row per file sending the key
+    (bounded by the feeds, not by rows), so the panel is scanned once and
+    nothing is joined back.
     """
     dtype = time_type(df, spec.time)
     delay = floor_seconds(F.timestamp_diff("MICROSECOND", F.col(spec.time).cast(dtype), F.col(spec.ingested)))
@@ -84,8 +86,7 @@ def feed_quality(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds =
         F.count(F.when(violation_condition(spec, th), F.lit(1))).alias("_bad"),
         F.max(F.when(F.col(spec.time).isNotNull(), delay)).alias("_delay"),
     )
-    totals = per_file_key.groupBy(*spec.key).agg(F.sum("_n").alias("_key_rows"))
-    marked = join_on_key(per_file_key, totals, spec.key, "inner")
+    marked = per_file_key.withColumn("_key_rows", F.sum("_n").over(Window.partitionBy(*spec.key)))
     return marked.groupBy(spec.source).agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.countDistinct(spec.entity).alias("zones"),
