@@ -35,23 +35,25 @@ def entity_correlation(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresh
     return agg.select(spec.entity, "period", "pairs", corr.alias("corr"))
 
 
-def co_moment_aggs(y: str, x: str) -> list:
-    """Mergeable aggregates of complete (y, x) pairs: count, co-moments and whether each side varies."""
+def co_moment_aggs(y, x, suffix: str = "") -> list:
+    """Mergeable aggregates of complete (y, x) pairs (columns or names; a pair with a null
+    side is skipped): count, co-moments and whether each side varies."""
+    y, x = F.col(y) if isinstance(y, str) else y, F.col(x) if isinstance(x, str) else x
     return [
-        F.count(F.col(y)).alias("pairs"),
-        F.regr_sxy(y, x).alias("_sxy"),
-        F.regr_sxx(y, x).alias("_sxx"),
-        F.regr_syy(y, x).alias("_syy"),
-        (F.min(x) < F.max(x)).alias("_x_varies"),
-        (F.min(y) < F.max(y)).alias("_y_varies"),
+        F.count(y).alias(f"pairs{suffix}"),
+        F.regr_sxy(y, x).alias(f"_sxy{suffix}"),
+        F.regr_sxx(y, x).alias(f"_sxx{suffix}"),
+        F.regr_syy(y, x).alias(f"_syy{suffix}"),
+        (F.min(x) < F.max(x)).alias(f"_x_varies{suffix}"),
+        (F.min(y) < F.max(y)).alias(f"_y_varies{suffix}"),
     ]
 
 
-def correlation_from_moments():
+def correlation_from_moments(suffix: str = ""):
     """Pearson correlation from `co_moment_aggs`; null with fewer than two pairs or a constant side."""
     return F.when(
-        (F.col("pairs") >= 2) & F.col("_x_varies") & F.col("_y_varies"),
-        F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))),
+        (F.col(f"pairs{suffix}") >= 2) & F.col(f"_x_varies{suffix}") & F.col(f"_y_varies{suffix}"),
+        F.try_divide(F.col(f"_sxy{suffix}"), F.sqrt(F.col(f"_sxx{suffix}") * F.col(f"_syy{suffix}"))),
     )
 
 

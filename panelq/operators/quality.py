@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelq.functions.columns import floor_seconds, is_missing, time_type
+from panelq.functions.columns import HISTORICAL, NEW, floor_seconds, is_missing, time_type
 from panelq.functions.frames import HOT_KEY_ROWS, join_rows_to_keys
-from panelq.operators.correlation import correlation_pivot, entity_correlation
+from panelq.operators.correlation import co_moment_aggs, correlation_from_moments
 from panelq.operators.duplicates import repeated_keys
-from panelq.operators.selection import violation_condition
+from panelq.operators.selection import period_column, violation_condition
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
@@ -102,12 +102,34 @@ def zone_quality_scorecard(
     df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per zone: rows, rows of repeated keys, bad values, missing lags, flag rate,
-    correlation in each period and whether it broke."""
-    figures = row_quality(df, [spec.entity], spec, th)
+    correlation in each period and whether it broke.
+
+    The figures and both periods' co-moments come from one aggregate per zone
+    (a pair counts for a period only when complete and in that period), so the
+    panel is read once for them and once more, over the key columns, for
+    repeated keys.
+    """
+    flag, f = F.col(spec.flag), F.col(spec.feature)
+    period = period_column(df, spec, th)
+    complete = F.col(spec.value).isNotNull() & f.isNotNull() & ~F.isnan(f)
+    moments = []
+    for name, suffix in ((HISTORICAL, "_h"), (NEW, "_n")):
+        inside = complete & (period == F.lit(name))
+        moments += co_moment_aggs(
+            F.when(inside, F.col(spec.value).cast("double")), F.when(inside, f.cast("double")), suffix
+        )
+    figures = df.groupBy(spec.entity).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(violation_condition(spec, th), F.lit(1))).alias("bad_rows"),
+        F.count(F.when(is_missing(df, spec.feature), F.lit(1))).alias("missing_lag"),
+        F.sum(flag).alias("flag_sum"),
+        F.count(flag).alias("flag_n"),
+        *moments,
+    )
     dups = _repeated(df, spec).groupBy(spec.entity).agg(F.sum("_key_rows").alias("dup_rows"))
-    corr = correlation_pivot(entity_correlation(df, spec, th), spec)
-    out = figures.join(dups, spec.entity, "left").join(corr, spec.entity, "left")
-    broken = (F.col("new") < F.lit(th.corr_floor)) & ((F.col("historical") - F.col("new")) >= F.lit(th.min_corr_drop))
+    out = figures.join(dups, spec.entity, "left")
+    hist, new = correlation_from_moments("_h"), correlation_from_moments("_n")
+    broken = (new < F.lit(th.corr_floor)) & ((hist - new) >= F.lit(th.min_corr_drop))
     return out.select(
         spec.entity,
         F.col("rows").cast("bigint").alias("rows"),
@@ -115,8 +137,8 @@ def zone_quality_scorecard(
         F.col("bad_rows").cast("bigint").alias("bad_rows"),
         F.col("missing_lag").cast("bigint").alias("missing_lag"),
         _flag_rate().alias("flag_rate"),
-        F.col("historical").alias("corr_hist"),
-        F.col("new").alias("corr_new"),
+        hist.alias("corr_hist"),
+        new.alias("corr_new"),
         F.coalesce(broken, F.lit(False)).alias("broken"),
     )
 
