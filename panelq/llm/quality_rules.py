@@ -11,6 +11,7 @@ Words are runs of characters other than space and the control characters 9 to 13
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -25,27 +26,33 @@ from panelq.llm.storage import fresh, stored
 SYMBOLS = b"#*$%&|<>"
 FIGURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_exclaims",
+    "n_plain_words",
 )
 FIGURES_TYPE = T.StructType([T.StructField(name, T.LongType()) for name in FIGURES])
 
 
+# A word of letters, small after the first, with at most one mark behind it.
+PLAIN_WORD = re.compile(rb"(?<!\S)[A-Za-z\x80-\xff][a-z\x80-\xff]*[.,;:?!]?(?!\S)")
+
+
 class Rule(NamedTuple):
-    """Votes bad where figure / per is at least `bad`, good where it is at most `good`, else abstains."""
+    """Looks at figure / per: votes `low` below `at`, `high` from `at` on; None abstains."""
 
     figure: str
     per: str
-    good: float
-    bad: float
+    at: float
+    low: bool | None
+    high: bool | None
 
 
 RULES = (
-    Rule("n_symbols", "n_words", 0.02, 0.1),
-    Rule("n_repeat_words", "n_words", 0.1, 0.25),
-    Rule("n_dup_lines", "n_lines", 0.1, 0.3),
-    Rule("n_upper_words", "n_words", 0.1, 0.3),
-    Rule("n_exclaims", "n_words", 0.05, 0.2),
-    Rule("word_chars", "n_words", 9.0, 14.0),
-    Rule("n_lines", "n_words", 0.15, 0.5),
+    Rule("n_plain_words", "n_words", 0.85, None, True),
+    Rule("n_plain_words", "n_words", 0.5, False, None),
+    Rule("n_symbols", "n_words", 0.1, None, False),
+    Rule("n_repeat_words", "n_words", 0.25, None, False),
+    Rule("n_dup_lines", "n_lines", 0.3, None, False),
+    Rule("n_upper_words", "n_words", 0.3, None, False),
+    Rule("n_exclaims", "n_words", 0.2, None, False),
 )
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -85,6 +92,7 @@ def text_figures(text: bytes) -> tuple[int, ...]:
         len(lines),
         sum(map(bytes.isupper, words)),
         text.count(b"!"),
+        len(PLAIN_WORD.findall(text)),
     )
 
 
@@ -101,10 +109,9 @@ def figures_of(texts: pa.Array) -> pa.Array:
 
 def votes(figures: Column) -> Column:
     """One digit per rule: 0 bad, 1 abstains, 2 good; a text without words gets abstentions only."""
+    digits = {False: "0", None: "1", True: "2"}
     digit = [
-        F.when(figures[r.figure] >= figures[r.per] * r.bad, "0").when(figures[r.figure] <= figures[r.per] * r.good, "2")
-        .otherwise("1")
-        for r in RULES
+        F.when(figures[r.figure] >= figures[r.per] * r.at, digits[r.high]).otherwise(digits[r.low]) for r in RULES
     ]
     return F.when(figures["n_words"] > 0, F.concat(*digit)).otherwise("1" * len(RULES))
 
