@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that stand elsewhere too."""
-    docs = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+    docs = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -18,14 +18,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.llm.storage import fresh, stored
 from panelq.llm.suffix_order import running_hash, stretch_hash, suffix_order
 
 CHUNK = 1 << 20
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -84,11 +84,11 @@ def pieces_of(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
 
 
 def text_pieces(texts: DataFrame, length: int) -> DataFrame:
-    """Pieces of every text of (text_key, text): text_key, first, places, key, content, seen."""
+    """Pieces of every text of (row_a, row_b, text): row_a, row_b, first, places, key, content, seen."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(1).cast(pa.binary())
+            rows = batch.column(2).cast(pa.binary())
             group: list[tuple[int, int, bytes]] = []
             size = 0
             for row in range(len(rows)):
@@ -115,14 +115,16 @@ def text_pieces(texts: DataFrame, length: int) -> DataFrame:
         content = [digest(data[a:b]) for a, b in zip(first.tolist(), (first + places + length - 1).tolist(), strict=True)]
         return pa.record_batch(
             [
-                batch.column(0).take(pa.array(row[owner])), pa.array(first - starts[owner] + at[owner]), pa.array(places),
+                batch.column(0).take(pa.array(row[owner])), batch.column(1).take(pa.array(row[owner])), pa.array(first - starts[owner] + at[owner]), pa.array(places),
                 pa.array(key.view(np.int64)), pa.array(np.array(content, np.uint64).view(np.int64)),
                 pa.array(1 + twice.astype(np.int64)),
             ],
-            names=["text_key", "first", "places", "key", "content", "seen"],
+            names=["row_a", "row_b", "first", "places", "key", "content", "seen"],
         )
 
-    return texts.mapInArrow(cut, "text_key binary, first long, places long, key long, content long, seen long")
+    return texts.mapInArrow(
+        cut, "row_a long, row_b long, first long, places long, key long, content long, seen long"
+    )
 
 
 def repeated_places(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
@@ -155,60 +157,60 @@ def repeated_places(pieces: list[bytes], length: int) -> list[list[tuple[int, in
 
 
 def sorted_shards(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated places of distinct pieces (key, content, data) that share keys: key, content, ranges."""
+    """Repeated places of the distinct pieces (key, content, copies, data) with one copy: key, content, ranges."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, contents, data, size = [], [], [], 0
+        rows: list[tuple[int, int, int, bytes]] = []
+        size = 0
 
         def flush() -> pa.RecordBatch:
-            ranges = [[{"a": a, "b": b} for a, b in found] for found in repeated_places(data, length)]
-            return pa.record_batch(
-                [
-                    pa.array(keys, pa.int64()), pa.array(contents, pa.int64()),
-                    pa.array(ranges, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))),
-                ],
-                names=["key", "content", "ranges"],
-            )
+            ranges = repeated_places([row[3] for row in rows], length)
+            found = [
+                (key, content, [{"a": a, "b": b} for a, b in places])
+                for (key, content, copies, _), places in zip(rows, ranges, strict=True) if copies == 1 and places
+            ]
+            columns = list(zip(*found, strict=True)) or [[], [], []]
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))]
+            return pa.record_batch([pa.array(*c) for c in zip(columns, kinds)], names=["key", "content", "ranges"])
 
         for batch in batches:
-            for key, content, piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > SHARD_BYTES and key != keys[-1]:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if size > SHARD_BYTES and row[0] != rows[-1][0]:
                     yield flush()
-                    keys, contents, data, size = [], [], [], 0
-                keys.append(key)
-                contents.append(content)
-                data.append(piece)
-                size += len(piece)
-        if keys:
+                    rows, size = [], 0
+                rows.append(row)
+                size += len(row[3])
+        if rows:
             yield flush()
 
     dealt = pieces.repartition("key").sortWithinPartitions("key")
     return dealt.mapInArrow(search, "key long, content long, ranges array<struct<a:bigint,b:bigint>>")
 
 
-def repeated_ranges(docs: DataFrame, text_column: str, text_key: Column, length: int) -> DataFrame:
-    """Byte ranges to remove from each text: text_key, ranges."""
-    texts = docs.select(text_key.alias("text_key"), F.col(text_column).alias("text")).filter(F.octet_length("text") >= length)
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Byte ranges to remove from each row of (row_a, row_b, text): row_a, row_b, spans."""
+    texts = texts.filter(F.octet_length("text") >= length)
     pieces = stored(text_pieces(texts, length), "pieces")
-    distinct = pieces.groupBy("key", "content").agg(
-        F.sum("seen").alias("seen"), F.count("*").alias("copies"), F.min(F.struct("text_key", "first", "places")).alias("at")
-    )
-    keys = distinct.groupBy("key").agg(F.sum("seen").alias("total"), F.count("*").alias("kinds")).filter("total > 1")
-    shared = stored(distinct.join(keys, "key").select("key", "content", "copies", "kinds", "at.*"), "shared-pieces")
+    keys = pieces.groupBy("key").agg(
+        F.sum("seen").alias("total"), (F.min("content") != F.max("content")).alias("differ")
+    ).filter("total > 1").drop("total")
+    shared = stored(pieces.join(keys, "key"), "shared-pieces")
+    distinct = shared.groupBy("key", "content", "differ").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row_a", "row_b", "first", "places")).alias("at")
+    ).select("key", "content", "differ", "copies", "at.*")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("places").alias("b")))
-    equal = shared.filter("copies > 1").select("key", "content", whole.alias("ranges"))
-    # A piece that stands alone under its key can still repeat itself; copies are kept for what others share with them.
-    open_pieces = shared.filter("kinds > 1 or copies = 1")
+    equal = distinct.filter("copies > 1").select("key", "content", whole.alias("ranges"))
+    # A piece alone under its key can still repeat itself; copies take part for what other pieces share with them.
     data = F.expr(f"substring(cast(text as binary), cast(first + 1 as int), cast(places + {length - 1} as int))")
-    read = open_pieces.join(texts.dropDuplicates(["text_key"]), "text_key").select("key", "content", data.alias("data"))
-    sorted_ = sorted_shards(read, length).join(open_pieces.filter("copies = 1").select("key", "content"), ["key", "content"])
-    found = equal.unionByName(sorted_.filter(F.size("ranges") > 0))
+    read = distinct.filter("differ or copies = 1").join(texts, ["row_a", "row_b"]).select(
+        "key", "content", "copies", data.alias("data")
+    ).dropDuplicates(["key", "content"])
+    found = equal.unionByName(sorted_shards(read, length))
     spans = F.transform("ranges", lambda r: F.struct(
         (F.col("first") + r["a"]).alias("start"), (F.col("first") + r["b"] + length - 1).alias("stop")
     ))
-    return pieces.join(found, ["key", "content"]).select("text_key", spans.alias("spans")).groupBy("text_key").agg(
-        F.flatten(F.collect_set("spans")).alias("spans")
-    )
+    return shared.join(found, ["key", "content"]).select("row_a", "row_b", spans.alias("spans")).groupBy(
+        "row_a", "row_b").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def cut_out(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
@@ -226,7 +228,9 @@ def cut_out(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
     return b"".join(kept) + text[at:], removed, runs
 
 
-def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400
+) -> DataFrame:
     """Add n_bytes, n_removed, n_spans and `kept` (binary) to every row of `docs`.
 
     Removes each UTF-8 byte that is covered by a string of `length` bytes which also starts elsewhere, in the same
@@ -236,10 +240,11 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = 400
     added = {"n_bytes", "n_removed", "n_spans", "kept"}
     if taken := added & {c.lower() for c in docs.columns}:
         raise ValueError(f"the table already has columns {sorted(taken)}")
-    name, spans = fresh(docs, "text_key"), fresh(docs, "spans")
-    # Equal texts lose the same bytes, so the text itself is the key of its spans.
-    text_key = F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit(""))))
-    ranges = repeated_ranges(docs, text_column, text_key, length).toDF(name, spans)
+    # Two hashes of id and text name a row; rows equal in both lose the same bytes.
+    one, two, spans = (fresh(docs, name) for name in ("row_a", "row_b", "spans"))
+    marked = docs.withColumn(one, F.xxhash64(id_column, text_column)).withColumn(two, F.xxhash64(text_column, id_column))
+    texts = marked.select(F.col(one).alias("row_a"), F.col(two).alias("row_b"), F.col(text_column).alias("text"))
+    ranges = repeated_spans(texts, length).toDF(one, two, spans)
 
     @F.arrow_udf("struct<kept:binary,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -251,20 +256,23 @@ def remove_repeats(docs: DataFrame, text_column: str = "text", length: int = 400
         )
 
     result = fresh(docs, "result")
-    joined = docs.withColumn(name, text_key).join(ranges, name, "left")
+    joined = marked.join(ranges, [one, two], "left")
     return joined.withColumn(result, cut(F.col(text_column), F.col(spans))).select(
         *docs.columns, F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"),
         f"{result}.n_removed", f"{result}.n_spans", f"{result}.kept",
     )
 
 
-def drop_repeats(docs: DataFrame, text_column: str = "text", length: int = 400, size_column: str | None = None) -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400,
+    size_column: str | None = None,
+) -> DataFrame:
     """The rows of `docs` with repeated strings cut out of their text; see `remove_repeats`.
 
     Characters that a cut splits are dropped. `size_column` names a column that holds the number of characters, to
     be kept right. Rows stay, also those whose text becomes empty; null texts stay null.
     """
-    cut = remove_repeats(docs, text_column, length)
+    cut = remove_repeats(docs, id_column, text_column, length)
 
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
