@@ -12,12 +12,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -28,6 +30,11 @@ from panelq.llm.storage import fresh
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(1) << 40
 
+# The letters and numbers up to U+024F. For texts of these characters (and none of the four separators from U+001C,
+# which count as space to `re` alone), `re` splits as the pattern does, in half the time.
+LATIN_LETTERS, LATIN_NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
+beyond_latin = re.compile("[^\x00-\x1b\x20-\u024f]").search
+
 
 class Ranks:
     """The tokens of a rank file and every pair of tokens that joins to another token."""
@@ -93,8 +100,8 @@ def replay(ranks: Ranks, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     while waiting:
         number = heapq.heappop(waiting)
         found = index.pop(number)
-        places = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
-        places = places[(pair[places] == number) & alive[places]]
+        places = np.sort(np.concatenate(found))
+        places = places[(pair[places] == number) & alive[places] & np.append(True, places[1:] != places[:-1])]
         if not len(places):
             continue
         if number in ranks.early:
@@ -122,7 +129,7 @@ def replay(ranks: Ranks, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         has_left = (left >= 0) & (owner[left] == owner[places])
         left = left[has_left]
         pair[left] = ranks.join(token[left], token[after[left]])
-        enter(np.union1d(places[inner], left))
+        enter(np.concatenate((places[inner], left)))
     return token[alive], np.bincount(owner[alive], minlength=len(words))
 
 
@@ -143,8 +150,8 @@ def word_splitter(pattern: str = SPLIT_PATTERN):
         classes[name] = (theirs - ours, ours - theirs)
     odd = "".join(sorted(set().union(*(group for pair in classes.values() for group in pair))))
     plain = regex.compile(pattern)
-    if not odd:
-        return plain.findall
+    latin = pattern.replace(r"[^\s\p{L}\p{N}]", f"[^\\s{LATIN_LETTERS}{LATIN_NUMBERS}]")
+    latin = re.compile(latin.replace(r"\p{L}", f"[{LATIN_LETTERS}]").replace(r"\p{N}", f"[{LATIN_NUMBERS}]"))
 
     def spans(characters: set[str]) -> str:
         points, parts = sorted(map(ord, characters)), []
@@ -163,30 +170,32 @@ def word_splitter(pattern: str = SPLIT_PATTERN):
     exact = exact.replace(r"[^\s\p{L}\p{N}]", f"[^\\s{letters}{numbers}]")
     exact = exact.replace(r"\p{L}+", f"{letters}+").replace(r"\p{N}+", f"{numbers}+") if letters else exact
     careful = regex.compile(exact, regex.V1)
-    has_odd = regex.compile(f"[{spans(set(odd))}]").search
-    return lambda text: (careful if not text.isascii() and has_odd(text) else plain).findall(text)
+    has_odd = regex.compile(f"[{spans(set(odd))}]").search if odd else lambda text: False
+
+    def split(text: str) -> list[str]:
+        return (latin if not beyond_latin(text) else careful if has_odd(text) else plain).findall(text)
 
+    return split
 
-def encode_block(ranks: Ranks, texts: list[str | None]) -> list[np.ndarray]:
-    """Token ids of each text of a block."""
+
+def encode_block(ranks: Ranks, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of the texts of a block, one after the other, and the number of tokens of each text."""
     split = word_splitter()
-    number: dict[str, int] = {}
-    places = []
-    for text in texts:
-        words = split(text) if text else []
-        for word in words:
-            if word not in number:
-                number[word] = len(number)
-        places.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-    tokens, sizes = replay(ranks, [word.encode() for word in number])
+    number: defaultdict[str, int] = defaultdict(count().__next__)
+    places = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in map(split, (t or "" for t in texts))]
+    tokens, sizes = replay(ranks, list(map(str.encode, number)))
     starts = np.cumsum(sizes) - sizes
-    found = []
-    for words in places:
-        size = sizes[words]
-        stops = np.cumsum(size)
-        at = np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts[words] - (stops - size), size)
-        found.append(tokens[at])
-    return found
+    words = np.concatenate(places)
+    found = tokens[stretches(starts[words], sizes[words])]
+    ends = np.cumsum(sizes[words])
+    stops = np.append(0, ends)[np.cumsum([len(p) for p in places])]
+    return found, np.diff(stops, prepend=0)
+
+
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of stretches that begin at `starts`, one stretch after the other."""
+    stops = np.cumsum(sizes)
+    return np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - (stops - sizes), sizes)
 
 
 def rank_file(df: DataFrame, path: str) -> bytes:
@@ -195,37 +204,48 @@ def rank_file(df: DataFrame, path: str) -> bytes:
         open(os.fspath(path), "rb").read()
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", block: int = 4000) -> DataFrame:
+@lru_cache(maxsize=1)
+def read_ranks(lines: bytes) -> Ranks:
+    return Ranks(lines)
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", block: int = 5000) -> DataFrame:
     """Add `ids` (array of token ids) of every whole text; a null text is encoded as an empty one.
 
-    `block` documents share one replay. All columns and rows stay; an existing `ids` column is refused.
+    At most `block` documents share one replay. All columns and rows stay; an existing `ids` column is refused.
     """
     if fresh(docs, "ids") != "ids":
         raise ValueError("the table already has a column ids")
     shared = docs.sparkSession.sparkContext.broadcast(rank_file(docs, ranks_path))
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = Ranks(shared.value)
-        for texts in batches:
-            parts = []
-            for at in range(0, len(texts), block):
-                found = encode_block(ranks, texts.slice(at, block).to_pylist())
-                stops = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(stops, np.concatenate(found).astype(np.int32)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def encode(texts: pa.Array) -> pa.Array:
+        ranks, parts = read_ranks(shared.value), [pa.array([], pa.list_(pa.int32()))]
+        for at in range(0, len(texts), block):
+            found, sizes = encode_block(ranks, texts.slice(at, block).to_pylist())
+            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), found.astype(np.int32)))
+        return pa.concat_arrays(parts)
 
     return docs.withColumn("ids", encode(F.col(text_column)))
 
 
-def decode_ids(docs: DataFrame, ranks_path: str, ids_column: str = "ids") -> DataFrame:
+def decode_ids(docs: DataFrame, ranks_path: str, ids_column: str = "ids", block: int = 500) -> DataFrame:
     """Add `decoded` (binary): the bytes that a column of token ids stands for; null ids give empty bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file(docs, ranks_path))
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = Ranks(shared.value).tokens
-        for lists in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in lists.to_pylist()], pa.binary())
+    def decode(lists: pa.Array) -> pa.Array:
+        tokens = read_ranks(shared.value).tokens
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
+        decoded = []
+        for at in range(0, len(lists), block):
+            part = lists.slice(at, block)
+            ids = part.flatten().to_numpy(zero_copy_only=False)
+            text = data[stretches(starts[ids], sizes[ids])].tobytes()
+            ends = np.append(0, np.cumsum(sizes[ids]))
+            stops = ends[np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))].tolist()
+            decoded += [text[a:b] for a, b in zip([0, *stops], stops)]
+        return pa.array(decoded, pa.binary())
 
     return docs.withColumn("decoded", decode(F.col(ids_column)))
