@@ -122,14 +122,23 @@ def predict(net: Network, texts: list[bytes], block: int = 128) -> tuple[np.ndar
 
 
 def labelled_sample(docs: DataFrame, text: Column, language: Column, per_language: int) -> DataFrame:
-    """At most `per_language` stretches of text per language (text, language), chosen and placed by a hash."""
-    chosen = F.xxhash64(text)
+    """At most `per_language` stretches of different texts per language (text, language), chosen and placed by a hash.
+
+    The rows of each language are counted first, so that all but about three times the sample are passed over where
+    they lie and no language's rows meet in one task.
+    """
+    rows = docs.select(language.alias("language"), text.alias("text")).filter("language is not null and text is not null")
+    share = rows.groupBy("language").count().select("language", (F.lit(3.0 * per_language) / F.col("count")).alias("share"))
+    text, chosen = F.col("text"), F.xxhash64("text")
     start = F.pmod(chosen, F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1) + 1
-    rows = docs.filter(text.isNotNull() & language.isNotNull() & text.rlike(r"\p{L}")).select(
-        language.alias("language"), chosen.alias("chosen"), F.substring(text, start.cast("int"), F.lit(WINDOW)).alias("text")
+    near = rows.join(F.broadcast(share), "language").filter(
+        (F.pmod(F.xxhash64(chosen), F.lit(1 << 30)) < F.col("share") * (1 << 30)) & text.rlike(r"\p{L}")
+    )
+    near = near.select("language", chosen.alias("chosen"), F.substring(text, start.cast("int"), F.lit(WINDOW)).alias("text"))
+    order = Window.partitionBy("language").orderBy("chosen")
+    return near.dropDuplicates(["language", "chosen"]).withColumn("place", F.row_number().over(order)).filter(
+        F.col("place") <= per_language
     )
-    order = Window.partitionBy("language").orderBy("chosen", "text")
-    return rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
 
 
 def learn_languages(
