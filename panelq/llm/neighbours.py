@@ -128,7 +128,12 @@ def usable(vector: Column) -> Column:
 
 
 def best_of_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """The k best rows for each query, scored in double precision; ties go to the smaller id."""
+    """The k best rows for each query, scored in double precision; ties go to the smaller id.
+
+    Either side can be empty: no query may ask for a partition, and a partition can hold no row.
+    """
+    if not queries.num_rows or not rows.num_rows:
+        return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
     order = np.argsort(rows["id"].to_numpy())
     ids, x = rows["id"].to_numpy()[order], matrix(rows["vector"].combine_chunks())[order]
     query_ids, q = queries["id"].to_numpy(), matrix(queries["vector"].combine_chunks())
