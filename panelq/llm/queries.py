@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelq.llm import (
     byte_bpe, language_id, licenses, neighbours, packing, quality_rules, simhash, suffix_dedup, url_filter, warc,
 )
-from panelq.llm.storage import ship_package
+from panelq.llm.storage import prepare_workers
 from panelq.session import run_folder
 from panelq.sources.tables import read_table
 
@@ -29,7 +29,7 @@ URL_RULES = {
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A whole table; the session's Python workers get the code that the operators run on it."""
-    ship_package(spark)
+    prepare_workers(spark)
     return read_table(spark, tables_dir, name)
 
 

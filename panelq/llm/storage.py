@@ -30,8 +30,13 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers of a session, once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Fit the Python workers of a session to long texts, and send them this package, so it need not be installed.
+
+    Spark hands rows to Python in batches of 10,000 or 64 MB; the operators hold several forms of a batch at once, so
+    they ask for 8 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     context = spark.sparkContext
     if any(name.startswith("panelq-code") for name in map(os.path.basename, context.listFiles)):
         return
