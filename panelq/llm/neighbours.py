@@ -209,12 +209,12 @@ def nearest(
 
     # A partition is searched in blocks of bounded size: every block of rows meets every block of queries.
     def blocks(sizes: dict[int, int]) -> Column:
-        cases = [F.lit(-(-sizes.get(p, 0) // BLOCK_ROWS) or 1) for p in range(parts)]
+        cases = [F.lit(-(-sizes.get(p, 0) // BLOCK_ROWS) or 1).cast("long") for p in range(parts)]
         return F.get(F.array(*cases), F.col("part"))
 
     def dealt(df: DataFrame, own: dict[int, int], other: dict[int, int], own_name: str, other_name: str) -> DataFrame:
         return df.withColumn(own_name, F.pmod(F.xxhash64("id"), blocks(own))).withColumn(
-            other_name, F.explode(F.sequence(F.lit(0), blocks(other) - 1))
+            other_name, F.explode(F.sequence(F.lit(0).cast("long"), blocks(other) - 1))
         )
 
     keys = ["part", "row_block", "query_block"]

@@ -126,7 +126,7 @@ def fillings(lengths: list[int], counts: dict[int, int], room: int, most: int =
     return [f for f in found if not dominated(*f)] or found[:1]
 
 
-def complete_bins(counts: dict[int, int], capacity: int, steps: int = 20_000) -> list[tuple[int, Filling]]:
+def complete_bins(counts: dict[int, int], capacity: int, steps: int = 2_000) -> list[tuple[int, Filling]]:
     """Fillings of whole sequences with the number of sequences each is used for, as few in all as found.
 
     `steps` bounds the search; it ends early when the total reaches the bound that no packing can beat.

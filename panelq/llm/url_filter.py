@@ -9,7 +9,6 @@ decided label the templates; a template is blocked if enough of its labelled pag
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +32,12 @@ def path_of(url: Column) -> Column:
 
 def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
     """The longest rule (`host/path`) that fits the host or a parent domain and begins the path; else null."""
-    fits = []
+    found = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in sorted(rules, key=lambda r: (-len(r), r)):
         domain, slash, rest = rule.partition("/")
-        fits.append((((host == domain) | host.endswith(f".{domain}")) & path.startswith(slash + rest), F.lit(rule)))
-    return reduce(lambda found, fit: F.coalesce(found, F.when(*fit)), fits, F.lit(None).cast("string"))
+        fits = ((host == domain) | host.endswith(f".{domain}")) & path.startswith(slash + rest)
+        found = found.when(fits, F.lit(rule))
+    return found
 
 
 def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 12) -> DataFrame:
