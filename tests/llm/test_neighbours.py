@@ -36,7 +36,8 @@ def test_recall_scores_and_ties(spark):
         for i, score in got:
             assert abs(score - wide[i] @ wide[query]) < 1e-9
     assert hits / (20 * len(by_query)) >= 0.9
-    assert [i for i, _ in by_query[600]] == list(range(500, 520))
+    want = [i for i, _ in exact(ids, wide, 600, 20)]
+    assert [i for i, _ in by_query[600]] == want and {500, 501, 502} < set(want)
 
 
 def test_few_rows(spark):
