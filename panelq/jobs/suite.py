@@ -46,11 +46,13 @@ def validate_panel(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the five checks in order on the delivered panel, write the JSON report
-    (source path, summary, checks) and return one row per check."""
+    (source path, summary, verdict, checks) and return one row per check.
+
+    The verdict rejects the panel on any failed error and, if `strict`, on any failed warning."""
     source = table_path(tables_dir, PANEL)
     results = summaries.run_checks_in_one_scan(spark.read.parquet(source), _contract(spark, tables_dir))
     out = output_folder(spark, "validate_panel", output_dir)
-    checks.write_quality_report(results, source, f"{out}/report")
+    checks.write_quality_report(results, source, f"{out}/report", strict=strict)
     return results
 
 
@@ -100,11 +102,7 @@ SELECT (SELECT CAST(min(time_bucket) AS DATE) FROM demand_enriched) AS baseline_
 
 def investigate_panel(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The investigation's findings record as one row; also written as a JSON document."""
-    df = panel(spark, tables_dir)
-    try:
-        findings = investigate.investigate_from_summaries(spark, summaries.panel_summaries(df))
-    except Exception:  # a column the summaries need is missing: compute each part from the rows
-        findings = investigate.investigate(df)
+    findings = investigate.investigate_from_summaries(spark, summaries.panel_summaries(panel(spark, tables_dir)))
     out = output_folder(spark, "investigate_panel", output_dir)
     investigate.write_findings(findings, f"{out}/findings")
     return findings

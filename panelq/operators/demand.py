@@ -62,9 +62,10 @@ def zone_demand(
         before
         & (F.hour(t) == F.lit(hour))
         & (iso_weekday(t) == F.lit(dow))
-        & (F.col(spec.flag) == F.lit(HOLIDAY_TYPES[holiday]))
     )
-    clean = dedup_latest(picked, spec).filter(F.col(spec.value).isNotNull() & ~violation_condition(spec, th))
+    # A corrected row may carry another flag, so the latest version is chosen before the flag is looked at.
+    latest = dedup_latest(picked, spec).filter(F.col(spec.flag) == F.lit(HOLIDAY_TYPES[holiday]))
+    clean = latest.filter(F.col(spec.value).isNotNull() & ~violation_condition(spec, th))
     return clean.groupBy(spec.entity).agg(
         F.count(F.lit(1)).alias("buckets"),
         F.avg(spec.value).alias("mean_trips"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelq.functions.frames import HOT_KEY_ROWS, join_on_key, join_rows_to_keys
+from panelq.functions.frames import join_on_key
 from panelq.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -27,16 +27,13 @@ def repeated_keys(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: str = "ro
     return key_counts(df, spec, name).filter(F.col(name) > 1)
 
 
-def duplicate_rows(
-    df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: str = "copies", hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def duplicate_rows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, name: str = "copies") -> DataFrame:
     """Every row whose key repeats, originals included, with how many rows share its key.
 
-    Rows meet their key's count in a join that splits keys with `hot_rows` or more
-    rows over several tasks (`join_rows_to_keys`).
+    Rows meet their key's count in a plain join, whose hot keys adaptive execution splits.
     """
     counts = repeated_keys(df.select(*spec.key), spec, name)
-    return join_rows_to_keys(df, counts, spec.key, "inner", name, hot_rows)
+    return join_on_key(df, counts, spec.key)
 
 
 def duplicates_per_entity(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -123,13 +123,9 @@ def flag_rate(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DE
     )
 
 
-def stuck_flag_figures(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row: overall flag rate (null day included), longest run and its bounds (null if none)."""
-    return stuck_flag_figures_from_totals(day_flag_totals(df, spec))
-
-
 def stuck_flag_figures_from_totals(totals: DataFrame) -> DataFrame:
-    """`stuck_flag_figures` from per-day totals (day, rows, flag_sum, flag_n)."""
+    """One row from per-day totals (day, rows, flag_sum, flag_n): overall flag rate (null day
+    included), longest run and its bounds (null if none)."""
     overall = totals.agg(
         F.try_divide(F.sum("flag_sum").cast("double"), F.sum("flag_n").cast("double"))
     ).scalar()

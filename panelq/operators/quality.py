@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import HISTORICAL, NEW, floor_seconds, is_missing, time_type
-from panelq.functions.frames import HOT_KEY_ROWS, join_rows_to_keys
+from panelq.functions.frames import join_on_key
 from panelq.operators.correlation import co_moment_aggs, correlation_from_moments
 from panelq.operators.duplicates import repeated_keys
 from panelq.operators.selection import period_column, violation_condition
@@ -147,15 +147,15 @@ REASON_CODES = ("duplicate_key", "null_count", "null_flag", "null_time", "out_of
 
 
 def quarantine_bad_rows(
-    df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS, hot_rows: int = HOT_KEY_ROWS
+    df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Every row with the row-level rules it breaks (codes ascending) and whether it is accepted.
 
     Repeated keys are found with a count per key and joined back with a left
-    join that splits hot keys over several tasks.
+    join, whose hot keys adaptive execution splits.
     """
     dups = repeated_keys(df.select(*spec.key), spec, "_key_rows").withColumn("_dup", F.lit(True))
-    marked = join_rows_to_keys(df, dups, spec.key, "left", "_key_rows", hot_rows)
+    marked = join_on_key(df, dups, spec.key, "left")
     checks = {
         "duplicate_key": F.coalesce(F.col("_dup"), F.lit(False)),
         "null_count": F.col(spec.value).isNull(),

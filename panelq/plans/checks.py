@@ -206,7 +206,7 @@ def default_checks(
         Check(names[1], ERROR, lambda df: check_unique_key(df, spec), _msg_duplicates),
         Check(names[2], ERROR, lambda df: check_value_range(df, spec, th), _msg_range),
         Check(names[3], ERROR, lambda df: check_stuck_flag(df, spec, th), _msg_stuck, figures_when_passed=True),
-        Check(names[4], WARNING, lambda df: check_correlation_drift(df, spec, th), _msg_drift),
+        Check(names[4], WARNING, lambda df: check_correlation_drift(df, spec, th), _msg_drift, figures_when_passed=True),
     ]
 
 
@@ -232,7 +232,9 @@ def summary_checks(
             names[3], ERROR, lambda _: stuck_flag_verdict(stuck_flag_figures_from_totals(daily()), th), _msg_stuck,
             figures_when_passed=True,
         ),
-        Check(names[4], WARNING, lambda _: correlation_drift_verdict(corrs(), spec, th), _msg_drift),
+        Check(
+            names[4], WARNING, lambda _: correlation_drift_verdict(corrs(), spec, th), _msg_drift, figures_when_passed=True
+        ),
     ]
 
 
@@ -253,7 +255,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check] | None = None) -> DataFram
             details = row["_details"] if show else "{}"
             results.append((position, check.name, check.severity, bool(row["passed"]), check.describe(row), details))
         except Exception as exc:  # isolate a check that cannot be evaluated
-            message = f"Check could not be evaluated: {type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+            message = f"Check could not be evaluated: {type(exc).__name__}: {exc}"
             results.append((position, check.name, ERROR, False, message, "{}"))
     return df.sparkSession.createDataFrame(results, RESULT_SCHEMA)
 
@@ -280,9 +282,13 @@ def quality_gate(results: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(results: DataFrame, source_path: str) -> DataFrame:
-    """One row with the report as JSON text: source path, summary and checks in order."""
-    s = check_summary(results)
+def quality_report(results: DataFrame, source_path: str, strict: bool = False) -> DataFrame:
+    """One row with the report as JSON text: source path, summary, verdict and checks in order.
+
+    The verdict is `reject` on any failed error, when strict also on any failed warning, else `pass`.
+    """
+    s = quality_gate(results)
+    accepted = F.col("accepted_strict" if strict else "accepted")
     checks = results.agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("position", "name", "severity", "passed", "message", "details"))),
@@ -299,14 +305,18 @@ def quality_report(results: DataFrame, source_path: str) -> DataFrame:
         F.struct(
             F.lit(source_path).alias("parquet"),
             F.struct("total", "passed", "errors", "warnings").alias("summary"),
+            F.lit(strict).alias("strict"),
+            F.when(accepted, "pass").otherwise("reject").alias("verdict"),
             checks.alias("checks"),
         ).alias("doc")
     )
     return doc.select(json_text(F.col("doc")).alias("value"))
 
 
-def write_quality_report(results: DataFrame, source_path: str, path: str, dry_run: bool = False) -> str | None:
-    return write_json_document(quality_report(results, source_path), path, dry_run=dry_run)
+def write_quality_report(
+    results: DataFrame, source_path: str, path: str, dry_run: bool = False, strict: bool = False
+) -> str | None:
+    return write_json_document(quality_report(results, source_path, strict), path, dry_run=dry_run)
 
 
 def read_contract(spark: SparkSession, contract_df: DataFrame) -> list[tuple[str, str]]:

@@ -2,9 +2,8 @@
 
 Every part (periods, duplicates, bad values, the longest stuck-flag run and
 weakly correlated zones) is an aggregate turned into a scalar subquery.
-`investigate_from_summaries` takes the parts from the one-scan summaries of
-the check suite, so the panel is read once; `investigate` computes each part
-from the rows.
+The parts come from the one-scan summaries of the check suite, so the panel is
+read once.
 """
 
 from __future__ import annotations
@@ -13,34 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import HISTORICAL
-from panelq.operators.correlation import entity_correlation, low_correlation_entities
-from panelq.operators.duplicates import duplicate_summary, duplicate_summary_from_counts
-from panelq.operators.flags import flag_runs, longest_run, rows_in_run, runs_of_days, stuck_days_from_totals
-from panelq.operators.selection import range_violations
+from panelq.operators.duplicates import duplicate_summary_from_counts
+from panelq.operators.flags import longest_run, runs_of_days, stuck_days_from_totals
 from panelq.sources.sinks import json_text, write_json_document
 from panelq.plans.summaries import Summaries
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
-def investigate(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row: both periods' dates, duplicates, bad values, the longest stuck run with
-    its flagged rows, and zones whose historical lag correlation is weak."""
-    span = df.agg(F.to_date(F.min(spec.time)).alias("a"), F.to_date(F.max(spec.time)).alias("b"))
-    dups = duplicate_summary(df, spec)
-    bad = range_violations(df, spec, th).groupBy(spec.value).agg(F.count(F.lit(1)).alias("n"))
-    bad_row = bad.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"), F.array_sort(F.collect_list(spec.value)).alias("v")
-    )
-    run = longest_run(flag_runs(df, spec))
-    stuck_rows = rows_in_run(df, run, spec).agg(F.count(F.lit(1))).scalar()
-    weak = low_correlation_entities(entity_correlation(df, spec, th), spec, th)
-    weak_ids = weak.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", spec.entity))), lambda s: s[spec.entity])
-    ).scalar()
-
-    return _record(df.sparkSession, span, dups, bad_row, run, stuck_rows, weak_ids, th)
-
-
 def investigate_from_summaries(
     spark: SparkSession, s: Summaries, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

@@ -94,11 +94,16 @@ def run_checks_in_one_scan(
     spec: PanelSpec = DEFAULT_SPEC,
     th: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """`run_checks` with the default five checks, from `panel_summaries`."""
-    try:
-        s = panel_summaries(df, spec, th)
-    except Exception:  # a column the summary needs is missing or unusable
+    """`run_checks` with the default five checks, from `panel_summaries`.
+
+    A panel that lacks a column of the summaries, or has one of another kind, is checked check by check.
+    """
+    needed = [
+        (spec.entity, "int"), (spec.time, "datetime"), (spec.value, "int"), (spec.flag, "int"), (spec.feature, "float")
+    ]
+    if not checks.check_contract(df, needed).first()["passed"]:
         return checks.run_checks(df, checks.default_checks(contract, spec, th))
+    s = panel_summaries(df, spec, th)
     suite = checks.summary_checks(
         df,
         contract,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelq.plans.inject import FaultPlan, InjectionError, apply_plan, plans_present
 from panelq.plans.summaries import run_checks_in_one_scan
-from panelq.session import cut_lineage
 from panelq.spec import DEFAULT_SPEC, PanelSpec
 
 SWEEP_SCHEMA = (
@@ -29,16 +28,15 @@ def detection_power_sweep(
 ) -> DataFrame:
     """Per plan, applied alone to the clean table: which checks fail before and after.
 
-    The clean table is checkpointed once, since every plan starts from it;
-    each table's five checks come from one scan of it.
+    Every plan starts from `clean`, which should be a stored table; each table's five
+    checks come from one scan of it.
     """
-    base = cut_lineage(clean)
-    before = failed_checks(base, contract)
-    present = plans_present(base, plans, spec)
+    before = failed_checks(clean, contract)
+    present = plans_present(clean, plans, spec)
     rows = []
     for plan in plans:
         try:
-            faulty, _ = apply_plan(base, plan, present, spec)
+            faulty, _ = apply_plan(clean, plan, present, spec)
         except InjectionError:
             rows.append((plan.plan_id, plan.fault_type, False, before, [], []))
             continue

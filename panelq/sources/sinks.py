@@ -7,25 +7,36 @@ overwriting a source while reading it would destroy the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _norm(path: str) -> str:
-    text = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if text.startswith(prefix):
-            text = text[len(prefix):]
-    return text
+def source_folders(df: DataFrame) -> list[str]:
+    """Qualified paths of the file tables that `df` reads, as they were given to the reader."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and "HadoopFsRelation" in leaf.relation().getClass().getName():
+            roots = leaf.relation().location().rootPaths()
+            found += [qualified(df.sparkSession, roots.apply(k).toString()) for k in range(roots.size())]
+    return found
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system's scheme and in absolute form."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def refuse_self_overwrite(df: DataFrame, target: str) -> None:
-    goal = _norm(target)
-    for source in df.inputFiles():
-        src = _norm(source)
-        if src == goal or src.startswith(goal + "/"):
+    """Fail if `target` is, holds or lies in a table that `df` reads."""
+    goal = qualified(df.sparkSession, target)
+    for source in source_folders(df):
+        if f"{source}/".startswith(f"{goal}/") or f"{goal}/".startswith(f"{source}/"):
             raise ValueError(f"refusing to overwrite {target}: it is an input of the frame being written")
 
 

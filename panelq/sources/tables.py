@@ -3,7 +3,7 @@
 A tables folder holds one Parquet table per name (`<name>.parquet`).  The
 panel is read lazily, so filters and projections of each job reach the
 Parquet scan.  Small configuration tables (fault plans, the column contract)
-are read to the driver as parameters, behind a size check.
+are read to the driver as parameters; their size does not follow the panel's.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ ZONES = "zone_lookup"
 PLANS = "fault_plans"
 CONTRACT = "panel_contract"
 
-# Configuration tables are parameters, not data; refuse anything larger.
-MAX_CONFIG_ROWS = 10_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -29,8 +26,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_config_rows(df: DataFrame, order_by: str) -> list[Row]:
-    """Collect a configuration table, refusing one that is not small."""
-    rows = df.orderBy(order_by).limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration table has more than {MAX_CONFIG_ROWS} rows")
-    return rows
+    """All rows of a configuration table, in order."""
+    return df.orderBy(order_by).collect()

@@ -245,7 +245,7 @@ def stream_validate_panel(
 
     Four streaming aggregations, each with its own checkpoint, maintain the
     summaries the checks need; the results table is rewritten from the
-    summaries after every batch of the last one.  Returns the results table.
+    summaries after every batch of each and at the end of a run.  Returns the results table.
     """
     th = DEFAULT_THRESHOLDS
     tables = f"{work_dir}/tables"
@@ -262,41 +262,43 @@ def stream_validate_panel(
         overwrite_table(results, results_path)
         return results
 
+    def then_publish(write):
+        def batch_of(batch: DataFrame, batch_id: int) -> None:
+            write(batch, batch_id)
+            publish()
+
+        return batch_of
+
     _start(
         _key_counts_stream(stream(), spec)
         .writeStream.outputMode("update")
-        .foreachBatch(_merge_counts(spec, keys_path, f"{work_dir}/keys", dup_path))
+        .foreachBatch(then_publish(_merge_counts(spec, keys_path, f"{work_dir}/keys", dup_path)))
         .option("checkpointLocation", f"{work_dir}/keys/checkpoint"),
         None,
     )
     _start(
         violation_value_counts(stream(), spec, th)
         .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(values_path))
+        .foreachBatch(then_publish(_overwrite_each_batch(values_path)))
         .option("checkpointLocation", f"{work_dir}/values/checkpoint"),
         None,
     )
     _start(
         day_flag_totals(stream(), spec)
         .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(daily_path))
+        .foreachBatch(then_publish(_overwrite_each_batch(daily_path)))
         .option("checkpointLocation", f"{work_dir}/daily/checkpoint"),
         None,
     )
-
-    def correlations(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, corr_path)
-        publish()
-
     _start(
         entity_correlation(stream(), spec, th)
         .writeStream.outputMode("complete")
-        .foreachBatch(correlations)
+        .foreachBatch(then_publish(_overwrite_each_batch(corr_path)))
         .option("checkpointLocation", f"{work_dir}/correlations/checkpoint"),
         None,
     )
-    if not path_exists(spark, results_path):
-        publish()
+    # A run that was stopped between two streams may have left older results.
+    publish()
     return spark.read.parquet(results_path)
 
 
@@ -311,10 +313,14 @@ def summary_checks(
     th = DEFAULT_THRESHOLDS
     empty = spark.createDataFrame([], schema)
 
-    def table(name: str, fallback: DataFrame):
+    def table(name: str, stream: str, fallback: DataFrame):
         def read() -> DataFrame:
             path = f"{tables_dir}/{name}"
-            return spark.read.parquet(path) if path_exists(spark, path) else fallback
+            if path_exists(spark, path):
+                return spark.read.parquet(path)
+            if path_exists(spark, f"{tables_dir}/../{stream}/checkpoint/commits/0"):
+                raise FileNotFoundError(f"the summary table {path} is gone")
+            return fallback
 
         return read
 
@@ -322,12 +328,12 @@ def summary_checks(
         empty,
         contract,
         lambda: duplicate_summary_from_entity_days(
-            table("duplicates_by_day", duplicates_per_entity_day(_with_day(empty, spec).withColumn("rows", F.lit(1)), PART, spec))(),
+            table("duplicates_by_day", "keys", duplicates_per_entity_day(_with_day(empty, spec).withColumn("rows", F.lit(1)), PART, spec))(),
             spec,
         ),
-        table("bad_values", violation_value_counts(empty, spec, th)),
-        table("daily", day_flag_totals(empty, spec)),
-        table("correlations", entity_correlation(empty, spec, th)),
+        table("bad_values", "values", violation_value_counts(empty, spec, th)),
+        table("daily", "daily", day_flag_totals(empty, spec)),
+        table("correlations", "correlations", entity_correlation(empty, spec, th)),
         spec,
         th,
     )

@@ -68,3 +68,11 @@ def test_recommendations_rank_by_demand_over_distance(spark):
     assert [r.PULocationID for r in got] == [z for _, z in expected]
     assert [r.rank for r in got] == [1, 2]
     assert got[0].score == pytest.approx(expected[0][0])
+
+
+def test_a_newer_version_with_another_flag_replaces_the_old_one(spark):
+    later = THURSDAY + dt.timedelta(days=1)
+    rows = [(1, THURSDAY, 100, 0, None, THURSDAY, "f"), (1, THURSDAY, 100, 1, None, later, "g")]
+    rows.append((1, THURSDAY + dt.timedelta(minutes=15), 10, 0, None, THURSDAY, "f"))
+    found = demand.zone_demand(spark.createDataFrame(rows, SCHEMA), 17, 4, "regular", "2026-02-01").collect()
+    assert [(r.buckets, r.mean_trips) for r in found] == [(1, 10.0)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -208,14 +209,13 @@ def test_one_scan_suite_agrees_with_check_by_check(spark, case):
 def test_set_and_selection_operators(spark):
     from panelq.operators.lags import align_series, lookup_by_time
     from panelq.operators.selection import distinct_sorted, drop_missing
-    from panelq.operators.sets import append_rows, common_entities, entity_sets_equal
+    from panelq.operators.sets import append_rows, entity_sets_equal
 
     a = spark.createDataFrame([(1,), (2,), (2,), (3,)], "z bigint")
     b = spark.createDataFrame([(2,), (3,), (4,)], "z bigint")
     r = one(entity_sets_equal(a, b, "z"))
     assert (r.actual, r.expected, r.unexpected, r.missing, r.equal) == (3, 3, 1, 1, False)
     assert one(entity_sets_equal(a, a.distinct(), "z")).equal is True
-    assert sorted(x.z for x in common_entities(a, b, "z").collect()) == [2, 3]
     assert append_rows(a, b).count() == 7
     assert [x.z for x in distinct_sorted(append_rows(a, b), "z", 2).collect()] == [1, 2]
     lags = spark.createDataFrame([(1.0, 2), (float("nan"), 3), (None, 4), (4.0, None)], "x double, y bigint")
@@ -236,11 +236,53 @@ def test_hot_keys_are_split_without_changing_results(spark):
     hot = [row(264, T0, 3, landed=T0, source="same") for _ in range(300)] + [row(264, T0, 4) for _ in range(40)]
     rows = hot + [row(5, None), row(5, None)] + [row(1, T0 + dt.timedelta(minutes=15 * i)) for i in range(680)]
     df = panel(spark, rows).repartition(6)
-    plain = duplicate_rows(df)
-    split = duplicate_rows(df, hot_rows=50)
-    assert plain.count() == split.count() == 342
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    q_plain, q_split = quarantine_bad_rows(df), quarantine_bad_rows(df, hot_rows=50)
-    assert q_plain.count() == q_split.count() == len(rows)
-    assert q_plain.exceptAll(q_split).count() == 0
-    assert q_split.filter(F.array_contains("reasons", "duplicate_key")).count() == 342
+    plain, marked = duplicate_rows(df).collect(), quarantine_bad_rows(df).collect()
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        split = duplicate_rows(df)
+        assert Counter(split.collect()) == Counter(plain) and len(plain) == 342
+        assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
+        again = quarantine_bad_rows(df).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted(map(str, again)) == sorted(map(str, marked)) and len(marked) == len(rows)
+    assert sum("duplicate_key" in r.reasons for r in marked) == 342
+
+
+def test_report_has_a_verdict_and_drift_figures(spark, scratch):
+    import json
+
+    from panelq.plans.summaries import run_checks_in_one_scan
+
+    # Made up for the test: the lag follows the count in history and not in the new period.
+    rows = []
+    for i in range(40):
+        rows.append(row(1, T0 + dt.timedelta(minutes=15 * i), i, 0, float(i)))
+        rows.append(row(1, T0 + dt.timedelta(days=20, minutes=15 * i), i, 0, float(i * 7 % 11)))
+    good = [r if r[1] < T0 + dt.timedelta(days=20) else (*r[:4], float(r[2]), *r[5:]) for r in rows]
+    for data, verdicts in ((rows, ("pass", "reject")), (good, ("pass", "pass"))):
+        results = run_checks_in_one_scan(panel(spark, data))
+        for strict, verdict in zip((False, True), verdicts):
+            report = json.loads(one(checks.quality_report(results, "p", strict)).value)
+            assert (report["strict"], report["verdict"]) == (strict, verdict)
+        assert json.loads(results.orderBy("position").collect()[4].details)["median_hist"] == pytest.approx(1.0)
+
+
+def test_a_check_that_raises_without_text_is_isolated(spark):
+    def broken(df):
+        raise AssertionError
+
+    suite = [checks.Check("broken", checks.WARNING, broken, str), *checks.default_checks()]
+    results = checks.run_checks(panel(spark, [row(1, T0)]), suite).orderBy("position").collect()
+    assert len(results) == 6 and not results[0].passed and "AssertionError" in results[0].message
+    assert results[1].passed

@@ -72,15 +72,19 @@ def test_run_fault_plans_reports_every_plan_in_order(spark, tables, scratch):
 
 
 def test_dry_run_writes_nothing(spark, tables, scratch):
-    faults.run_inject_faults(spark, tables, scratch, dry_run=True)
-    assert not os.path.exists(f"{scratch}/faulty") and not os.path.exists(f"{scratch}/manifest")
+    manifest = faults.inject_faults(spark, tables, f"{scratch}/out", dry_run=True)
+    assert manifest.count() == 4 and not os.path.exists(f"{scratch}/out")
 
 
 def test_refuses_to_overwrite_its_own_input(spark, tables, scratch):
-    path = f"{scratch}/copy"
+    path = f"{scratch}/a copy"
     write_table(spark.read.parquet(f"{tables}/demand_enriched.parquet"), path)
-    with pytest.raises(ValueError):
-        write_table(spark.read.parquet(path).filter("trip_count > 0"), path)
+    spelled = {path, f"file:{path}", f"file://{path}/", os.path.relpath(path), f"{scratch}/x/../a copy", scratch}
+    for target in spelled:
+        with pytest.raises(ValueError):
+            write_table(spark.read.parquet(path).filter("trip_count > 0"), target)
+    assert spark.read.parquet(path).count() > 0
+    write_table(spark.read.parquet(path).limit(1), f"{scratch}/a copy 2")
 
 
 def test_dedup_laws(spark, tables):

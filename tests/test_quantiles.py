@@ -47,7 +47,7 @@ def test_kth_row_matches_sorted_order(spark):
     assert kth_row(df, ["a", "b"], 501) is None
 
 
-def test_out_of_range_choice_is_the_same_either_way(spark):
+def test_out_of_range_choice_does_not_depend_on_partitions(spark):
     import datetime as dt
 
     from panelq.plans import inject
@@ -60,8 +60,8 @@ def test_out_of_range_choice_is_the_same_either_way(spark):
         "ingested_at timestamp_ntz, source_file string",
     )
     a, _ = inject.inject_out_of_range(df, 57, [-1, 9999], base, 42)
-    b, _ = inject.inject_out_of_range(df, 57, [-1, 9999], base, 42, top_n_limit=10)
+    b, _ = inject.inject_out_of_range(df.repartition(7), 57, [-1, 9999], base, 42)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.filter("trip_count <> 5").count() == 57
     with pytest.raises(inject.InjectionError):
-        inject.inject_out_of_range(df, 601, [-1], base, 42, top_n_limit=10)
+        inject.inject_out_of_range(df, 601, [-1], base, 42)

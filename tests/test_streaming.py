@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelq.operators.duplicates import dedup_latest
+from panelq.plans import checks
 from panelq.streaming import jobs
 from panelq.streaming.tables import replace_partitions
 
@@ -79,3 +80,32 @@ def test_partition_replace_is_idempotent_and_skips_empty_batches(spark, scratch)
     replace_partitions(batch, target, "_day", 2, staging, keep_max)
     replace_partitions(empty, target, "_day", 3, staging, keep_max)
     assert sorted((r.k, r.v) for r in spark.read.parquet(target).collect()) == [(1, 5), (2, 6)]
+
+
+def test_validation_is_right_after_a_stop_between_its_streams(spark, scratch, monkeypatch):
+    first, second = _rows()
+    schema = spark.createDataFrame([], SCHEMA).schema
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    _land(spark, first[:-1], landing)
+    jobs.stream_validate_panel(spark, landing, work, schema)
+    start, calls = jobs._start, []
+
+    def stops_before_the_last(*args):
+        calls.append(args)
+        if len(calls) == 4:
+            raise KeyboardInterrupt
+        return start(*args)
+
+    _land(spark, second, landing)
+    monkeypatch.setattr(jobs, "_start", stops_before_the_last)
+    try:
+        jobs.stream_validate_panel(spark, landing, work, schema)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.undo()
+    columns = ["position", "name", "passed"]
+    batch = checks.run_checks(spark.createDataFrame(first[:-1] + second, SCHEMA)).select(*columns)
+    stopped = spark.read.parquet(f"{work}/tables/results").select(*columns)
+    assert sorted(stopped.collect())[:4] == sorted(batch.collect())[:4]
+    got = jobs.stream_validate_panel(spark, landing, work, schema).select(*columns)
+    assert sorted(got.collect()) == sorted(batch.collect())
