@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -185,10 +186,10 @@ def encode_block(ranks: Ranks, texts: list[str | None]) -> tuple[np.ndarray, np.
     places = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in map(split, (t or "" for t in texts))]
     tokens, sizes = replay(ranks, list(map(str.encode, number)))
     starts = np.cumsum(sizes) - sizes
-    words = np.concatenate(places)
+    words = np.concatenate([np.zeros(0, np.int64), *places])
     found = tokens[stretches(starts[words], sizes[words])]
     ends = np.cumsum(sizes[words])
-    stops = np.append(0, ends)[np.cumsum([len(p) for p in places])]
+    stops = np.append(0, ends)[np.cumsum([len(p) for p in places], dtype=np.int64)]
     return found, np.diff(stops, prepend=0)
 
 
@@ -209,22 +210,31 @@ def read_ranks(lines: bytes) -> Ranks:
     return Ranks(lines)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", block: int = 5000) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", block_bytes: int = 1 << 24) -> DataFrame:
     """Add `ids` (array of token ids) of every whole text; a null text is encoded as an empty one.
 
-    At most `block` documents share one replay. All columns and rows stay; an existing `ids` column is refused.
+    A replay costs a step per merge however few words it has, so it waits for about `block_bytes` of text. All columns
+    and rows stay; an existing `ids` column is refused.
     """
     if fresh(docs, "ids") != "ids":
         raise ValueError("the table already has a column ids")
     shared = docs.sparkSession.sparkContext.broadcast(rank_file(docs, ranks_path))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ranks, parts = read_ranks(shared.value), [pa.array([], pa.list_(pa.int32()))]
-        for at in range(0, len(texts), block):
-            found, sizes = encode_block(ranks, texts.slice(at, block).to_pylist())
-            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), found.astype(np.int32)))
-        return pa.concat_arrays(parts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ranks, waiting = read_ranks(shared.value), []
+
+        def flush() -> pa.Array:
+            found, sizes = encode_block(ranks, [text for texts in waiting for text in texts.to_pylist()])
+            waiting.clear()
+            return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), found.astype(np.int32))
+
+        for texts in batches:
+            waiting.append(texts)
+            if sum(t.nbytes for t in waiting) >= block_bytes:
+                yield flush()
+        if waiting:
+            yield flush()
 
     return docs.withColumn("ids", encode(F.col(text_column)))
 
