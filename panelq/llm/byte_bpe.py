@@ -15,7 +15,7 @@ import os
 import re
 from collections import defaultdict
 from functools import lru_cache
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -178,18 +178,31 @@ def word_splitter(pattern: str = SPLIT_PATTERN):
     return split
 
 
-def encode_block(ranks: Ranks, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of the texts of a block, one after the other, and the number of tokens of each text."""
-    split = word_splitter()
-    number: defaultdict[str, int] = defaultdict(count().__next__)
-    places = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in map(split, (t or "" for t in texts))]
-    tokens, sizes = replay(ranks, list(map(str.encode, number)))
-    starts = np.cumsum(sizes) - sizes
-    words = np.concatenate([np.zeros(0, np.int64), *places])
-    found = tokens[stretches(starts[words], sizes[words])]
-    ends = np.cumsum(sizes[words])
-    stops = np.append(0, ends)[np.cumsum([len(p) for p in places], dtype=np.int64)]
-    return found, np.diff(stops, prepend=0)
+class Vocabulary:
+    """Words met so far with their token ids, so that later blocks only replay merges over new words."""
+
+    def __init__(self, ranks: Ranks, most: int = 400_000):
+        self.ranks, self.most = ranks, most
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.tokens, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the texts of a block, one after the other, and the number of tokens of each text."""
+        if len(self.number) > self.most:
+            self.forget()
+        split, known = word_splitter(), len(self.number)
+        found = map(split, (text or "" for text in texts))
+        places = [np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)) for words in found]
+        tokens, sizes = replay(self.ranks, list(map(str.encode, islice(self.number, known, None))))
+        self.tokens = np.concatenate((self.tokens, tokens.astype(np.int32)))
+        self.sizes = np.concatenate((self.sizes, sizes))
+        starts = np.cumsum(self.sizes) - self.sizes
+        words = np.concatenate([np.zeros(0, np.int64), *places])
+        stops = np.append(0, np.cumsum(self.sizes[words]))[np.cumsum([len(p) for p in places], dtype=np.int64)]
+        return self.tokens[stretches(starts[words], self.sizes[words])], np.diff(stops, prepend=0)
 
 
 def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -205,8 +218,9 @@ def rank_file(df: DataFrame, path: str) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def read_ranks(lines: bytes) -> Ranks:
-    return Ranks(lines)
+def read_vocabulary(lines: bytes) -> Vocabulary:
+    """The vocabulary of a worker process; it outlives single tasks."""
+    return Vocabulary(Ranks(lines))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", block: int = 5000) -> DataFrame:
@@ -220,10 +234,10 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", bl
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ranks, parts = read_ranks(shared.value), [pa.array([], pa.list_(pa.int32()))]
+        vocabulary, parts = read_vocabulary(shared.value), [pa.array([], pa.list_(pa.int32()))]
         for at in range(0, len(texts), block):
-            found, sizes = encode_block(ranks, texts.slice(at, block).to_pylist())
-            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), found.astype(np.int32)))
+            found, sizes = vocabulary.encode(texts.slice(at, block).to_pylist())
+            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), found))
         return pa.concat_arrays(parts)
 
     return docs.withColumn("ids", encode(F.col(text_column)))
@@ -235,7 +249,7 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_column: str = "ids", block:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = read_ranks(shared.value).tokens
+        tokens = read_vocabulary(shared.value).ranks.tokens
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
         decoded = []
