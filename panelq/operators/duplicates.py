@@ -103,13 +103,14 @@ def duplicate_key_versions(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
     """Per repeated key: rows, distinct value versions, whether they conflict, the
     value range and how many landing files sent it.
 
-    Two aggregates and no join: rows are first counted per (key, version,
-    file), which collapses exact copies map-side, then per key.  Grouping
-    treats null as equal to null and NaN as equal to NaN, which is what
-    "same version" means here.
+    Few keys repeat, so a narrow count finds them first and only their rows
+    are compared: counted per (key, version, file), which collapses exact
+    copies map-side, then per key.  Grouping treats null as equal to null and
+    NaN as equal to NaN, which is what "same version" means here.
     """
     version = [spec.value, spec.flag, spec.feature]
-    per_version_file = df.groupBy(*spec.key, *version, spec.source).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = join_on_key(df, repeated_keys(df.select(*spec.key), spec, "_key_rows"), spec.key)
+    per_version_file = repeated.groupBy(*spec.key, *version, spec.source).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_version_file.groupBy(*spec.key).agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count_distinct(F.struct(*version)).alias("versions"),
@@ -117,7 +118,7 @@ def duplicate_key_versions(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
         F.max(spec.value).alias("max_count"),
         F.count_distinct(spec.source).alias("files"),
     )
-    return per_key.filter(F.col("rows") > 1).select(
+    return per_key.select(
         *spec.key,
         "rows",
         "versions",

@@ -9,7 +9,7 @@ per-day or per-zone sums are joined to the small figure tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import HISTORICAL, NEW, floor_seconds, is_missing, time_type
@@ -74,27 +74,25 @@ def feed_quality(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds =
     """Per landing file: rows, zones, time span, rows of repeated keys, bad values
     and the greatest landing delay after the bucket start, in whole seconds.
 
-    Rows are first combined per (key, file); a key's total is a window sum over
-    that table partitioned by key, which holds one row per file sending the key
-    (bounded by the feeds, not by rows), so the panel is scanned once and
-    nothing is joined back.
+    The plain figures are one aggregate per file.  Rows of repeated keys come from
+    joining the key columns to the keys that repeat; adaptive execution splits hot keys.
     """
     dtype = time_type(df, spec.time)
     delay = floor_seconds(F.timestamp_diff("MICROSECOND", F.col(spec.time).cast(dtype), F.col(spec.ingested)))
-    per_file_key = df.groupBy(*spec.key, spec.source).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(violation_condition(spec, th), F.lit(1))).alias("_bad"),
-        F.max(F.when(F.col(spec.time).isNotNull(), delay)).alias("_delay"),
-    )
-    marked = per_file_key.withColumn("_key_rows", F.sum("_n").over(Window.partitionBy(*spec.key)))
-    return marked.groupBy(spec.source).agg(
-        F.sum("_n").cast("bigint").alias("rows"),
+    figures = df.groupBy(spec.source).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.countDistinct(spec.entity).alias("zones"),
         F.min(spec.time).alias("first_time"),
         F.max(spec.time).alias("last_time"),
-        F.coalesce(F.sum(F.when(F.col("_key_rows") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("dup_rows"),
-        F.sum("_bad").cast("bigint").alias("bad_rows"),
-        F.max("_delay").alias("max_delay_s"),
+        F.count(F.when(violation_condition(spec, th), F.lit(1))).alias("bad_rows"),
+        F.max(F.when(F.col(spec.time).isNotNull(), delay)).alias("max_delay_s"),
+    )
+    repeated = join_on_key(
+        df.select(*spec.key, spec.source), repeated_keys(df.select(*spec.key), spec, "_key_rows"), spec.key
+    ).groupBy(spec.source).agg(F.count(F.lit(1)).alias("_dup_rows"))
+    return join_on_key(figures, repeated, [spec.source], "left").select(
+        spec.source, "rows", "zones", "first_time", "last_time", F.coalesce("_dup_rows", F.lit(0)).alias("dup_rows"),
+        "bad_rows", "max_delay_s",
     )
 
 
