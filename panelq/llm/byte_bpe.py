@@ -25,8 +25,6 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelq.llm.storage import fresh
-
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(1) << 40
 
@@ -226,10 +224,8 @@ def read_vocabulary(lines: bytes) -> Vocabulary:
 def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", block: int = 5000) -> DataFrame:
     """Add `ids` (array of token ids) of every whole text; a null text is encoded as an empty one.
 
-    At most `block` documents share one replay. All columns and rows stay; an existing `ids` column is refused.
+    At most `block` documents share one replay. All columns and rows stay, but an existing `ids` column is replaced.
     """
-    if fresh(docs, "ids") != "ids":
-        raise ValueError("the table already has a column ids")
     shared = docs.sparkSession.sparkContext.broadcast(rank_file(docs, ranks_path))
 
     @F.arrow_udf("array<int>")

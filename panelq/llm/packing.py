@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from panelq.llm.byte_bpe import SPLIT_PATTERN, rank_file
-from panelq.llm.storage import stored
+from panelq.llm.storage import fresh, own_columns, stored
 
 Filling = list[tuple[int, int]]  # (length, how often), largest first
 
@@ -202,30 +202,29 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add `sequence_id` and `offset` to a table with a column `length` from 1 to `capacity`.
 
     Pieces of one sequence lie end to end from offset 0 and never overlap. Every row is placed once, repeated
-    rows too; an empty table gives an empty result.
+    rows too; an empty table gives an empty result. Columns that already have one of these two names are replaced.
     """
-    taken = {"sequence_id", "offset", "partition", "nth"} & {c.lower() for c in pieces.columns}
-    if taken:
-        raise ValueError(f"the table already has columns {sorted(taken)}")
-    schema = T.StructType([*pieces.schema.fields]).add("partition", T.IntegerType()).add("nth", T.LongType())
+    pieces = pieces.drop("sequence_id", "offset")
+    partition, nth, shift, slot = (fresh(pieces, name) for name in ("partition", "nth", "shift", "slot"))
+    schema = T.StructType([*pieces.schema.fields]).add(partition, T.IntegerType()).add(nth, T.LongType())
     length_at = pieces.columns.index("length")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, partition = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        seen, own = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             length = batch.column(length_at).to_numpy(zero_copy_only=False)
             order = np.argsort(length, kind="stable")
             ranked = length[order]
-            nth = np.empty(len(length), np.int64)
-            nth[order] = np.arange(len(length)) - np.searchsorted(ranked, ranked) + seen[ranked]
+            number = np.empty(len(length), np.int64)
+            number[order] = np.arange(len(length)) - np.searchsorted(ranked, ranked) + seen[ranked]
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.record_batch(
-                [*batch.columns, pa.array(np.full(len(length), partition, np.int32)), pa.array(nth)],
-                names=[*batch.schema.names, "partition", "nth"],
+                [*batch.columns, pa.array(np.full(len(length), own, np.int32)), pa.array(number)],
+                names=[*batch.schema.names, partition, nth],
             )
 
     numbered = stored(pieces.mapInArrow(count, schema), "pieces")
-    parts = numbered.groupBy("partition", "length").count()
+    parts = numbered.groupBy(partition, "length").count()
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     table = slots(complete_bins(counts, capacity))
     keys = table[:, 0] << 48 | table[:, 1]
@@ -233,14 +232,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     @F.arrow_udf("struct<sequence_id:bigint,offset:bigint>")
     def place(length: pa.Array, number: pa.Array) -> pa.Array:
         length, number = length.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
-        slot = table[np.searchsorted(keys, length << 48 | number, side="right") - 1]
-        beyond = number - slot[:, 1]
+        row = table[np.searchsorted(keys, length << 48 | number, side="right") - 1]
+        beyond = number - row[:, 1]
         return pa.StructArray.from_arrays(
-            [pa.array(slot[:, 2] + beyond // slot[:, 4]), pa.array(slot[:, 3] + beyond % slot[:, 4] * length)],
+            [pa.array(row[:, 2] + beyond // row[:, 4]), pa.array(row[:, 3] + beyond % row[:, 4] * length)],
             names=["sequence_id", "offset"],
         )
 
-    earlier = Window.partitionBy("length").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = parts.withColumn("shift", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
-    placed = numbered.join(shifts, ["partition", "length"]).withColumn("place", place("length", F.col("shift") + F.col("nth")))
-    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    earlier = Window.partitionBy("length").orderBy(partition).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.withColumn(shift, F.coalesce(F.sum("count").over(earlier), F.lit(0))).select(partition, "length", shift)
+    placed = numbered.join(shifts, [partition, "length"]).withColumn(slot, place("length", F.col(shift) + F.col(nth)))
+    return placed.select(*own_columns(pieces), f"{slot}.sequence_id", f"{slot}.offset")

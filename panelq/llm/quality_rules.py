@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelq.llm.storage import fresh, stored
+from panelq.llm.storage import fresh, own_columns, stored
 
 SYMBOLS = b"#*$%&|<>"
 FIGURES = (
@@ -191,5 +191,5 @@ def keep_good_documents(docs: DataFrame, text_column: str = "text") -> DataFrame
     f = F.col(column)
     passed = (f["n_words"] >= MIN_WORDS) & (100 * f["n_repeat_words"] <= MAX_REPEAT_PERCENT * f["n_words"])
     marked = docs.withColumn(column, figures_of(F.col(text_column)))
-    return marked.filter(passed & votes(f).isin(good)).select(*[F.col(f"`{c}`") for c in docs.columns]) if good \
+    return marked.filter(passed & votes(f).isin(good)).select(*own_columns(docs)) if good \
         else docs.limit(0)

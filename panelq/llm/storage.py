@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelq.session import run_folder
 
@@ -30,6 +32,11 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def own_columns(df: DataFrame, without: Collection[str] = ()) -> list[Column]:
+    """The columns of `df`, whatever characters their names hold, but for those named in `without`."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in without]
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Fit the Python workers of a session to long texts, and send them this package, so it need not be installed.
 

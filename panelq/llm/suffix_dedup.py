@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelq.llm.storage import fresh, stored
+from panelq.llm.storage import fresh, own_columns, stored
 from panelq.llm.suffix_order import running_hash, stretch_hash, suffix_order
 
 CHUNK = 1 << 20
@@ -228,20 +228,10 @@ def cut_out(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
     return b"".join(kept) + text[at:], removed, runs
 
 
-def remove_repeats(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400
-) -> DataFrame:
-    """Add n_bytes, n_removed, n_spans and `kept` (binary) to every row of `docs`.
-
-    Removes each UTF-8 byte that is covered by a string of `length` bytes which also starts elsewhere, in the same
-    text or another; all such places are cut, judged on the text as it came. Null texts count as empty, texts
-    shorter than `length` stay whole, and rows that repeat count as copies of each other.
-    """
-    added = {"n_bytes", "n_removed", "n_spans", "kept"}
-    if taken := added & {c.lower() for c in docs.columns}:
-        raise ValueError(f"the table already has columns {sorted(taken)}")
+def with_cuts(docs: DataFrame, id_column: str, text_column: str, length: int) -> tuple[DataFrame, str]:
+    """`docs` with a struct of kept, n_removed and n_spans, and the name of that column, which is new to `docs`."""
     # Two hashes of id and text name a row; rows equal in both lose the same bytes.
-    one, two, spans = (fresh(docs, name) for name in ("row_a", "row_b", "spans"))
+    one, two, spans, result = (fresh(docs, name) for name in ("row_a", "row_b", "spans", "result"))
     marked = docs.withColumn(one, F.xxhash64(id_column, text_column)).withColumn(two, F.xxhash64(text_column, id_column))
     texts = marked.select(F.col(one).alias("row_a"), F.col(two).alias("row_b"), F.col(text_column).alias("text"))
     ranges = repeated_spans(texts, length).toDF(one, two, spans)
@@ -255,10 +245,24 @@ def remove_repeats(
             names=["kept", "n_removed", "n_spans"],
         )
 
-    result = fresh(docs, "result")
-    joined = marked.join(ranges, [one, two], "left")
-    return joined.withColumn(result, cut(F.col(text_column), F.col(spans))).select(
-        *docs.columns, F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"),
+    joined = marked.join(ranges, [one, two], "left").withColumn(result, cut(F.col(text_column), F.col(spans)))
+    return joined.select(*own_columns(docs), result), result
+
+
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400
+) -> DataFrame:
+    """Add n_bytes, n_removed, n_spans and `kept` (binary) to every row of `docs`.
+
+    Removes each UTF-8 byte that is covered by a string of `length` bytes which also starts elsewhere, in the same
+    text or another; all such places are cut, judged on the text as it came. Null texts count as empty, texts
+    shorter than `length` stay whole, and rows that repeat count as copies of each other. Columns that already have
+    one of the four names are replaced.
+    """
+    cut, result = with_cuts(docs, id_column, text_column, length)
+    return cut.select(
+        *own_columns(docs, without=("n_bytes", "n_removed", "n_spans", "kept")),
+        F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"),
         f"{result}.n_removed", f"{result}.n_spans", f"{result}.kept",
     )
 
@@ -270,16 +274,16 @@ def drop_repeats(
     """The rows of `docs` with repeated strings cut out of their text; see `remove_repeats`.
 
     Characters that a cut splits are dropped. `size_column` names a column that holds the number of characters, to
-    be kept right. Rows stay, also those whose text becomes empty; null texts stay null.
+    be kept right. Rows and columns stay, also rows whose text becomes empty; null texts stay null.
     """
-    cut = remove_repeats(docs, id_column, text_column, length)
+    cut, result = with_cuts(docs, id_column, text_column, length)
+    changed = F.col(f"{result}.n_removed") > 0
 
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([t.decode(errors="ignore") for t in kept.to_pylist()], pa.string())
 
-    text = F.when(F.col(text_column).isNotNull(), whole_characters("kept"))
-    cut = cut.withColumn(text_column, F.when(F.col("n_removed") > 0, text).otherwise(F.col(text_column)))
+    cut = cut.withColumn(text_column, F.when(changed, whole_characters(f"{result}.kept")).otherwise(F.col(text_column)))
     if size_column:
-        cut = cut.withColumn(size_column, F.when(F.col("n_removed") > 0, F.length(text_column)).otherwise(F.col(size_column)))
-    return cut.select(*docs.columns)
+        cut = cut.withColumn(size_column, F.when(changed, F.length(text_column)).otherwise(F.col(size_column)))
+    return cut.select(*own_columns(docs))
