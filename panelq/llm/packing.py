@@ -129,7 +129,8 @@ def fillings(lengths: list[int], counts: dict[int, int], room: int, most: int =
 def complete_bins(counts: dict[int, int], capacity: int, steps: int = 2_000) -> list[tuple[int, Filling]]:
     """Fillings of whole sequences with the number of sequences each is used for, as few in all as found.
 
-    `steps` bounds the search; it ends early when the total reaches the bound that no packing can beat.
+    `steps` bounds the search for better packings once the first is complete; it ends early when the total reaches the
+    bound that no packing can beat.
     """
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
@@ -154,7 +155,7 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = 2_000) ->
     # Each level: what is left, the options not tried yet, waste and sequences so far.
     stack = [(dict(counts), choices(counts) if counts else [], 0, 0)]
     taken: list[tuple[int, Filling]] = []
-    while stack and steps > 0 and counts:
+    while stack and counts and (steps > 0 or not best):
         left, options, wasted, size = stack[-1]
         if not options:
             stack.pop()

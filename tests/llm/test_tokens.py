@@ -64,4 +64,7 @@ def test_bins_reach_known_optima():
     assert size({6: 2, 5: 2, 4: 2, 3: 2, 2: 2}, 10) == 4
     assert size({10: 1_000_003}, 2048) == 4902
     assert packing.complete_bins({}, 2048) == []
+    # The first packing is complete even if the search may take no further step.
+    plan = packing.complete_bins(dict.fromkeys(range(1, 2049), 3), 2048, steps=1)
+    assert sum(times * sum(length * often for length, often in filling) for times, filling in plan) == 3 * 2048 * 2049 // 2
     assert os.environ["TOKENIZER_DIR"]
