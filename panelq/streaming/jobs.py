@@ -26,7 +26,7 @@ State and output per job, under `work_dir`:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,19 @@ def _start(writer, trigger: dict | None):
     return query
 
 
+def _evaluated_once(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep a batch while it is merged, as the merge reads it several times."""
+
+    def merge_kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return merge_kept
+
+
 def _with_day(df: DataFrame, spec: PanelSpec) -> DataFrame:
     return df.withColumn(PART, F.to_date(F.col(spec.time)))
 
@@ -93,7 +106,7 @@ def stream_latest_per_key(
             lambda rows: dedup_latest(rows.drop(PART), spec).withColumn(PART, F.to_date(F.col(spec.time))),
         )
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{work_dir}/checkpoint")
+    writer = stream.writeStream.foreachBatch(_evaluated_once(merge)).option("checkpointLocation", f"{work_dir}/checkpoint")
     _start(writer, trigger)
     return _read(spark, target, columns)
 
@@ -149,7 +162,7 @@ def _merge_counts(spec: PanelSpec, target: str, work_dir: str, dup_by_day: str |
             ),
         )
 
-    return merge
+    return _evaluated_once(merge)
 
 
 def stream_duplicate_keys(

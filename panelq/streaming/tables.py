@@ -9,10 +9,12 @@ replaces only the partitions it touches:
    deterministic rule, so applying a batch twice gives the same table,
 3. write the result to a staging folder named after the batch id,
 4. overwrite the touched partitions from the staging folder (dynamic
-   partition overwrite).
+   partition overwrite),
+5. remove the staging folder.
 
 A batch that is re-run after a failure reuses its complete staging folder,
 so a crash between the partition deletes and moves of step 4 loses nothing.
+Such a folder stays; a run removes only those it made itself.
 """
 
 from __future__ import annotations
@@ -64,6 +66,7 @@ def replace_partitions(
     """
     spark = updates.sparkSession
     stage = f"{staging_root.rstrip('/')}/batch={batch_id}"
+    own = not path_exists(spark, stage)
     if not path_exists(spark, f"{stage}/_SUCCESS"):
         values = partition_values(updates, part_col)
         if not values:
@@ -80,6 +83,9 @@ def replace_partitions(
         .partitionBy(part_col)
         .parquet(target)
     )
+    if own:
+        fs, hpath = _fs_path(spark, stage)
+        fs.delete(hpath, True)
 
 
 def overwrite_table(df: DataFrame, target: str) -> None:
