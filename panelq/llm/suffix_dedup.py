@@ -12,6 +12,7 @@ Nothing is capped: a shard holds whole keys, and its arrays lie on disk.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ from panelq.llm.suffix_order import running_hash, stretch_hash, suffix_order
 
 CHUNK = 1 << 20
 SHARD_BYTES = 1 << 20
+WORD = re.compile(rb"\S+")
+WORD_BYTES = 4
 
 
 @lru_cache(maxsize=1)
@@ -213,6 +216,26 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         "row_a", "row_b").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
+def word_codes(texts: DataFrame) -> DataFrame:
+    """(row_a, row_b, text) with `WORD_BYTES` bytes of hash in place of each word, so that words count alike."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(2).cast(pa.binary())
+            codes = [b"".join(map(xxhash.xxh32_digest, (row.as_py() or b"").split())) for row in rows]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(codes, pa.binary())], names=batch.schema.names)
+
+    return texts.mapInArrow(encode, "row_a long, row_b long, text binary")
+
+
+def passage_spans(text: bytes, passages: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Byte ranges of `passages`, given as ranges of word codes; the space after a passage goes with it."""
+    if not passages:
+        return []
+    starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
+    return [{"start": starts[-(-p["start"] // WORD_BYTES)], "stop": starts[p["stop"] // WORD_BYTES]} for p in passages]
+
+
 def cut_out(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
     """The text without the spans, the number of bytes removed and of maximal removed runs."""
     kept, at, runs, removed = [], 0, 0, 0
@@ -228,25 +251,33 @@ def cut_out(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
     return b"".join(kept) + text[at:], removed, runs
 
 
-def with_cuts(docs: DataFrame, id_column: str, text_column: str, length: int) -> tuple[DataFrame, str]:
+def with_cuts(
+    docs: DataFrame, id_column: str, text_column: str, length: int, words: int | None = None
+) -> tuple[DataFrame, str]:
     """`docs` with a struct of kept, n_removed and n_spans, and the name of that column, which is new to `docs`."""
     # Two hashes of id and text name a row; rows equal in both lose the same bytes.
-    one, two, spans, result = (fresh(docs, name) for name in ("row_a", "row_b", "spans", "result"))
+    names = "row_a", "row_b", "spans", "passages", "result"
+    one, two, spans, passages, result = (fresh(docs, name) for name in names)
     marked = docs.withColumn(one, F.xxhash64(id_column, text_column)).withColumn(two, F.xxhash64(text_column, id_column))
     texts = marked.select(F.col(one).alias("row_a"), F.col(two).alias("row_b"), F.col(text_column).alias("text"))
-    ranges = repeated_spans(texts, length).toDF(one, two, spans)
+    joined = marked.join(repeated_spans(texts, length).toDF(one, two, spans), [one, two], "left")
+    found_in = [F.col(text_column), F.col(spans)]
+    if words:
+        shared = repeated_spans(word_codes(texts), words * WORD_BYTES).toDF(one, two, passages)
+        joined = joined.join(shared, [one, two], "left")
+        found_in.append(F.col(passages))
 
     @F.arrow_udf("struct<kept:binary,n_removed:bigint,n_spans:bigint>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        found = [cut_out(t or b"", s or []) for t, s in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True)]
+    def cut(texts: pa.Array, spans: pa.Array, *passages: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), *(p.to_pylist() for p in passages), strict=True)
+        found = [cut_out(t or b"", (s or []) + passage_spans(t or b"", p[0] if p else [])) for t, s, *p in rows]
         columns = list(zip(*found, strict=True)) or [[], [], []]
         return pa.StructArray.from_arrays(
             [pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())],
             names=["kept", "n_removed", "n_spans"],
         )
 
-    joined = marked.join(ranges, [one, two], "left").withColumn(result, cut(F.col(text_column), F.col(spans)))
-    return joined.select(*own_columns(docs), result), result
+    return joined.withColumn(result, cut(*found_in)).select(*own_columns(docs), result), result
 
 
 def remove_repeats(
@@ -269,14 +300,16 @@ def remove_repeats(
 
 def drop_repeats(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400,
-    size_column: str | None = None,
+    size_column: str | None = None, words: int | None = None,
 ) -> DataFrame:
     """The rows of `docs` with repeated strings cut out of their text; see `remove_repeats`.
 
+    With `words`, passages of so many words that also stand elsewhere go too, however few bytes they have. Words are
+    what stands between ASCII white space, which itself may differ between the copies of a passage.
     Characters that a cut splits are dropped. `size_column` names a column that holds the number of characters, to
     be kept right. Rows and columns stay, also rows whose text becomes empty; null texts stay null.
     """
-    cut, result = with_cuts(docs, id_column, text_column, length)
+    cut, result = with_cuts(docs, id_column, text_column, length, words)
     changed = F.col(f"{result}.n_removed") > 0
 
     @F.arrow_udf("string")
