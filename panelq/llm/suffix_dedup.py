@@ -7,7 +7,8 @@ key and travel as one piece. Pieces whose key stands nowhere else are settled at
 counted and sorted only once. The rest is sorted shard by shard by external induction (`suffix_order`), and
 neighbours with a common prefix of `length` bytes are marked.
 
-Nothing is capped: a shard holds whole keys, and its arrays lie on disk.
+Nothing is capped: a shard holds whole keys, and a key with more text than one task should hold is dealt out by a
+second hash, that of the whole string. So no shard grows with the corpus, however many texts share a passage.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from panelq.llm.suffix_order import running_hash, stretch_hash, suffix_order
 
 CHUNK = 1 << 20
 SHARD_BYTES = 1 << 20
+# The most text under one key that is sorted in one task.
+KEY_BYTES = 1 << 21
 WORD = re.compile(rb"\S+")
 WORD_BYTES = 4
 
@@ -190,25 +193,69 @@ def sorted_shards(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(search, "key long, content long, ranges array<struct<a:bigint,b:bigint>>")
 
 
+def counted_places(pieces: DataFrame, length: int) -> DataFrame:
+    """What `sorted_shards` finds, for keys with much text: strings are counted by key and hash, in as many tasks as needed."""
+
+    def hashed(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        sums, inverse = running_hash(np.frombuffer(b"".join(row[3] for row in rows), np.uint8))
+        sizes = np.array([len(row[3]) for row in rows])
+        places = sizes - length + 1
+        place = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places)
+        start = place + np.repeat(np.cumsum(sizes) - sizes, places)
+        string = stretch_hash(sums, inverse, start, start + length).view(np.int64)
+        columns = [np.repeat(np.array([row[i] for row in rows], np.int64), places) for i in range(3)]
+        return pa.record_batch(
+            [pa.array(c) for c in (*columns, place, string)], names=["key", "content", "copies", "place", "string"]
+        )
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows.append(row)
+                size += len(row[3])
+                if size > SHARD_BYTES // 4:
+                    yield hashed(rows)
+                    rows, size = [], 0
+            if rows:
+                yield hashed(rows)
+
+    each = pieces.mapInArrow(strings, "key long, content long, copies long, place long, string long")
+    # Read from a table of its own, so that the join can split up a string that very many pieces share.
+    repeated = stored(each.groupBy("key", "string").count().filter("count > 1").select("key", "string"), "repeated-strings")
+    places = each.filter("copies = 1").join(repeated, ["key", "string"], "left_semi").groupBy("key", "content").agg(
+        F.array_sort(F.collect_list("place")).alias("places"))
+    # Neighbouring places make one range: from those without one before them to those without one after.
+    first = F.array_except("places", F.transform("places", lambda p: p + 1))
+    last = F.array_except("places", F.transform("places", lambda p: p - 1))
+    ranges = F.zip_with(first, last, lambda a, b: F.struct(a.alias("a"), (b + 1).alias("b")))
+    return places.select("key", "content", ranges.alias("ranges"))
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Byte ranges to remove from each row of (row_a, row_b, text): row_a, row_b, spans."""
     texts = texts.filter(F.octet_length("text") >= length)
     pieces = stored(text_pieces(texts, length), "pieces")
+    differ = F.min("content") != F.max("content")
     keys = pieces.groupBy("key").agg(
-        F.sum("seen").alias("total"), (F.min("content") != F.max("content")).alias("differ")
+        F.sum("seen").alias("total"), differ.alias("differ"),
+        (differ & (F.sum(F.col("places") + length - 1) > KEY_BYTES)).alias("large"),
     ).filter("total > 1").drop("total")
     shared = stored(pieces.join(keys, "key"), "shared-pieces")
-    distinct = shared.groupBy("key", "content", "differ").agg(
+    distinct = shared.groupBy("key", "content", "differ", "large").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_a", "row_b", "first", "places")).alias("at")
-    ).select("key", "content", "differ", "copies", "at.*")
+    ).select("key", "content", "differ", "large", "copies", "at.*")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("places").alias("b")))
     equal = distinct.filter("copies > 1").select("key", "content", whole.alias("ranges"))
     # A piece alone under its key can still repeat itself; copies take part for what other pieces share with them.
     data = F.expr(f"substring(cast(text as binary), cast(first + 1 as int), cast(places + {length - 1} as int))")
+    # Rows that repeat give a piece several times, all where the join has put them.
     read = distinct.filter("differ or copies = 1").join(texts, ["row_a", "row_b"]).select(
-        "key", "content", "copies", data.alias("data")
-    ).dropDuplicates(["key", "content"])
-    found = equal.unionByName(sorted_shards(read, length))
+        "row_a", "row_b", "key", "content", "copies", data.alias("data"), "large"
+    ).dropDuplicates(["row_a", "row_b", "key", "content"]).drop("row_a", "row_b")
+    read = stored(read, "differing-pieces")
+    found = equal.unionByName(sorted_shards(read.filter("not large").drop("large"), length)).unionByName(
+        counted_places(read.filter("large").drop("large"), length))
     spans = F.transform("ranges", lambda r: F.struct(
         (F.col("first") + r["a"]).alias("start"), (F.col("first") + r["b"] + length - 1).alias("stop")
     ))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelq.llm import suffix_dedup
 from panelq.llm.suffix_order import suffix_order
@@ -45,6 +46,24 @@ def test_cuts_match_brute_force(documents, words):
     assert [r.text_key for r in rows] == ["k"] * len(texts)
 
 
+def test_a_passage_in_many_texts_is_dealt_out(documents, words, monkeypatch):
+    # 50 bytes of 60 are shared, each time with other text around them; some texts share more.
+    passage, more = words(30)[:50], words(30)
+    texts = [words(20) + passage + words(20) for _ in range(300)]
+    texts += [words(9) + more + passage + more + words(9) for _ in range(3)] + [texts[0], texts[1][:-9], passage * 4]
+    largest = []
+
+    def watched(pieces, length, sort=suffix_dedup.sorted_shards):
+        largest.append(pieces.groupBy("key").agg(F.sum(F.length("data")).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return sort(pieces, length)
+
+    monkeypatch.setattr(suffix_dedup, "KEY_BYTES", 5_000, raising=False)
+    monkeypatch.setattr(suffix_dedup, "sorted_shards", watched)
+    rows = suffix_dedup.remove_repeats(documents(texts), length=60).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in rows] == expected(texts, 60)
+    assert largest[0] <= 5_000
+
+
 def test_repeated_rows_and_empty_tables(documents, words):
     one = documents([words(50)])
     assert [r.n_removed for r in suffix_dedup.remove_repeats(one, length=50).collect()] == [0]
