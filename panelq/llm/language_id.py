@@ -4,6 +4,9 @@ Filters of several widths slide over a window of bytes, each keeps its strongest
 (max pooling), and a softmax layer turns the answers into language probabilities. The network is trained
 with numpy on the driver from a bounded sample of labelled text. Whole texts are then cut into windows of
 fixed length, scored in batches, and the windows of a text vote with their log-probabilities.
+
+The network only chooses among the languages it knows, and the longer a text, the surer it is, whatever the text.
+Whether a text is in the chosen language at all is told by how usual its byte trigrams are there, on average.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ FILTERS = 16
 UNKNOWN = "und"
 # The least log-probability a window can give a language, so that a foreign passage cannot decide alone.
 LEAST_LOG = -5.0
+TRIGRAMS = 1 << 16
 
 
 class Network(NamedTuple):
@@ -121,6 +125,45 @@ def predict(net: Network, texts: list[bytes], block: int = 128) -> tuple[np.ndar
     return best, chance[np.arange(len(texts)), best]
 
 
+class Usage(NamedTuple):
+    """Log-probability of each hashed trigram in each language, and the least mean of a text in that language."""
+
+    logs: np.ndarray
+    least: np.ndarray
+
+
+def trigrams(text: bytes) -> np.ndarray:
+    """Hashes of the trigrams of a text between two spaces."""
+    x = np.frombuffer(b" " + text + b" ", np.uint8).astype(np.uint32)
+    return (((x[:-2] << 16) + (x[1:-1] << 8) + x[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+
+
+def learn_usage(texts: list[bytes], labels: list[str], folds: int = 4) -> Usage:
+    """Count trigrams per language and set the least means on stretches held out from the counts.
+
+    The least mean lies halfway between what nearly all held-out stretches of the language reach and what the nearest
+    other language does, which stands for the languages that are not known.
+    """
+    languages = sorted(set(labels))
+    seen = {name: [trigrams(t) for t, own in zip(texts, labels, strict=True) if own == name and t] for name in languages}
+
+    def logs_of(stretches: list[np.ndarray]) -> np.ndarray:
+        counts = np.bincount(np.concatenate([np.zeros(0, np.uint32), *stretches]), minlength=TRIGRAMS) + 0.1
+        return np.log(counts / counts.sum()).astype(np.float32)
+
+    logs, least = [], []
+    for name, own in seen.items():
+        held_out = []
+        for fold in range(folds):
+            known = logs_of([t for i, t in enumerate(own) if i % folds != fold])
+            held_out += [known[t].mean() for t in own[fold::folds]]
+        logs.append(logs_of(own))
+        reached = np.quantile(held_out, 0.01)
+        others = [np.median([logs[-1][t].mean() for t in rest]) for other, rest in seen.items() if other != name]
+        least.append(min(reached, (reached + max(others, default=reached)) / 2))
+    return Usage(np.array(logs), np.array(least))
+
+
 def labelled_sample(docs: DataFrame, text: Column, language: Column, per_language: int) -> DataFrame:
     """At most `per_language` stretches of different texts per language (text, language), chosen and placed by a hash.
 
@@ -141,6 +184,15 @@ def labelled_sample(docs: DataFrame, text: Column, language: Column, per_languag
     )
 
 
+def labelled_stretches(
+    docs: DataFrame, text_column: str, language_column: str, per_language: int = 1500
+) -> tuple[list[bytes], list[str]]:
+    """Stretches of text and their languages, from a sample of the labelled rows bounded by `per_language`."""
+    rows = labelled_sample(docs, F.col(text_column), F.col(language_column), per_language).collect()
+    rows.sort(key=lambda r: (r["language"], r["place"]))
+    return [r["text"].encode() for r in rows], [r["language"] for r in rows]
+
+
 def learn_languages(
     docs: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 1500
 ) -> Network | None:
@@ -148,9 +200,8 @@ def learn_languages(
 
     Rows with a null language, a null text or a text without letters teach nothing.
     """
-    rows = labelled_sample(docs, F.col(text_column), F.col(language_column), per_language).collect()
-    rows.sort(key=lambda r: (r["language"], r["place"]))
-    return train([r["text"].encode() for r in rows], [r["language"] for r in rows]) if rows else None
+    texts, labels = labelled_stretches(docs, text_column, language_column, per_language)
+    return train(texts, labels) if texts else None
 
 
 def predicted_language(net: Network | None, text: Column) -> Column:
@@ -177,10 +228,23 @@ def predicted_language(net: Network | None, text: Column) -> Column:
 def keep_known_languages(
     docs: DataFrame, text_column: str = "text", language_column: str = "lang", least: float = 0.5
 ) -> DataFrame:
-    """The rows whose text is in one of the labelled languages with probability `least` or more.
+    """The rows whose text is in one of the labelled languages.
 
-    Texts without letters, null texts and texts the network is unsure about go; with no labelled row to learn
-    from, every row goes. Columns stay as they are.
+    Texts go that have no letters or are null, that the network gives a probability under `least`, or whose trigrams
+    are less usual in the language found than those of its own texts, however long the text. With no labelled row to
+    learn from, every row goes. Columns stay as they are.
     """
-    found = predicted_language(learn_languages(docs, text_column, language_column), F.col(text_column))
-    return docs.filter((found["language"] != UNKNOWN) & (found["score"] >= least))
+    texts, labels = labelled_stretches(docs, text_column, language_column)
+    if not texts:
+        return docs.filter(F.lit(False))
+    net, usage = train(texts, labels), learn_usage(texts, labels)
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        rows = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+        best, chance = predict(net, rows)
+        usual = [bool(t) and usage.logs[k][trigrams(t)].mean() >= usage.least[k] for t, k in zip(rows, best, strict=True)]
+        return pa.array((chance >= least) & np.array(usual, bool))
+
+    text = F.col(text_column)
+    return docs.filter(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & known(text))

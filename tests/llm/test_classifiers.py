@@ -29,6 +29,18 @@ def test_languages_of_odd_texts(documents):
     assert language_id.keep_known_languages(docs.limit(0)).count() == 0
 
 
+def test_texts_in_unlearned_languages_go(spark, data_root, words):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("length(text) > 1000").select("doc_id", "text", "lang")
+    # Made up for the test: long texts of letters in no language.
+    junk = spark.createDataFrame([(-i, words(900), None) for i in range(1, 21)], docs.schema)
+    known = F.when(F.col("lang") != "es", F.col("lang"))
+    kept = language_id.keep_known_languages(docs.withColumn("lang", known).union(junk)).select("doc_id")
+    share = {r.lang: r.share for r in docs.union(junk).join(kept.withColumn("kept", F.lit(1)), "doc_id", "left").groupBy("lang").agg(
+        (F.count("kept") / F.count("*")).alias("share")).collect()}
+    assert share.pop(None) == 0 and share.pop("es") < 0.05
+    assert len(share) == 3 and min(share.values()) > 0.98
+
+
 def figures(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(zip(words, words[1:], words[2:]))
