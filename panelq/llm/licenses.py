@@ -59,7 +59,16 @@ SPELLINGS = {
     "wilful": "willful",
 }
 WORD = re.compile(r"[^\W_]+")
-COPYRIGHT_LINE = re.compile(r"\s*(?:copyright\b|\(c\)|©|all rights reserved\W*$)", re.IGNORECASE)
+# What follows "copyright" in the terms of a licence. Where lines are broken anew, such words may begin one.
+TERMS = (
+    r"and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|licen[cs]es?|like|line|more|notices?|of|on|or|owners?|ownership|"
+    r"patent|permission|resulting|statements?|the (?:library|program|software)|then|those|treaty|also"
+)
+COPYRIGHT_LINE = re.compile(
+    rf"\s*(?:copyright\b(?!\W*(?:{TERMS})\b)|\(c\)(?!\s*(?:[a-z]+ )?(?:must|under|the|for|to|any|if|in|representations)\b)|©|all rights reserved\W*$)",
+    re.IGNORECASE,
+)
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: str) -> str:
@@ -76,12 +85,18 @@ def digest(text: str) -> str | None:
 
 @lru_cache(maxsize=1)
 def known_licenses() -> tuple[tuple[str, str], ...]:
-    """(licence id, text) of the texts that come with the package, one file each, named `ID.txt` or `ID~variant.txt`."""
+    """(licence id, text) of the texts that come with the package, one file each, named `ID.txt` or `ID~variant.txt`.
+
+    Texts with advice on their use after the terms are known without it too, with and without the line that ends the terms.
+    """
     folder = files(__package__) / "license_texts"
-    return tuple(
-        (f.name.removesuffix(".txt").partition("~")[0], f.read_text("utf-8"))
-        for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")
-    )
+    found = []
+    for file in sorted(folder.iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            text, name = file.read_text("utf-8"), file.name.removesuffix(".txt").partition("~")[0]
+            terms, end, _ = text.partition(END_OF_TERMS)
+            found += [(name, t) for t in ((text, terms + end, terms) if end else (text,))]
+    return tuple(found)
 
 
 def scan_licenses(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import textwrap
 
 import pytest
 
@@ -89,3 +90,21 @@ def test_licenses_by_canonical_text(documents):
     assert [r.license_id for r in rows] == ["MIT", None, None, None, None, None]
     assert rows[2].notices == ["MIT"] and [r.text_digest is None for r in rows] == [False, False, False, True, True, True]
     assert licenses.scan_licenses(documents([])).count() == 0
+
+
+def test_long_licenses_whatever_their_lines(documents):
+    known = {}
+    for name, text in licenses.known_licenses():
+        known.setdefault(name, text)
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"]
+    texts = []
+    for name in names:
+        # The advice after the terms shows sample copyright lines, which new line breaks would tear apart.
+        terms = known[name].partition(licenses.END_OF_TERMS)[0]
+        terms = "\n".join(line for line in terms.split("\n") if not licenses.COPYRIGHT_LINE.match(line))
+        for width in (50, 90):
+            lines = textwrap.wrap(terms.upper() if width == 50 else terms, width, break_long_words=False, break_on_hyphens=False)
+            texts.append("Copyright 2021 Someone Else\n\n" + "\n\n  ".join(lines))
+    texts.append(known["GPL-3.0-only"].replace("free", "paid"))
+    rows = licenses.scan_licenses(documents(texts)).orderBy("doc_id").collect()
+    assert [r.license_id for r in rows] == [name for name in names for _ in range(2)] + [None]
