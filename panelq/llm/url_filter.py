@@ -4,6 +4,9 @@ Rules decide the urls they fit. For the others, the paths of each host are folde
 level, a segment that holds only a small share of the pages below its parent is variable and becomes a
 wildcard, and sibling segments whose rule-labelled pages were judged alike are merged. The urls that rules
 decided label the templates; a template is blocked if enough of its labelled pages were, after smoothing.
+
+A rule says nothing of the siblings of the segment it ends in. Where that segment is variable, its pages get a wildcard
+of their own, so that they do not speak for sections that no rule knows.
 """
 
 from __future__ import annotations
@@ -41,7 +44,8 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 12) -> DataFrame:
-    """Add `template` to a table with host, path and `blocked` (1, 0 or null where no label is known).
+    """Add `template` to a table with host, path, `blocked` (1, 0 or null where no label is known) and `rule_depth`, the
+    number of segments that the rule behind the label names.
 
     A segment stays literal if it leads to at least `share` of its parent's pages and to more than one; literal
     siblings are merged where both have labels and agree on them. Segments after the first `depth` form one
@@ -50,6 +54,7 @@ def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 12) -> Da
     segments = F.expr("filter(split(path, '/'), x -> x <> '')")
     rows = pages.withColumn("template", F.lit("")).withColumn("segments", segments)
     deepest = stored(rows, "templates")
+    verdict = F.when(F.col("blocked") == 1, ":block").otherwise(":allow")
     levels = min(depth, deepest.agg(F.max(F.size("segments"))).first()[0] or 0)
     rows = deepest
     for level in range(levels):
@@ -64,13 +69,14 @@ def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 12) -> Da
         # At most 1 / share segments of a parent are literal, which bounds each list.
         merged = literal.groupBy("host", "template", alike.alias("alike")).agg(F.array_sort(F.collect_list("segment")).alias("names"))
         names = merged.select("host", "template", F.explode("names").alias("segment"), F.array_join("names", "|").alias("name"))
-        step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).otherwise("")
+        variable = F.concat(F.lit("*"), F.when(F.col("rule_depth") == level + 1, verdict).otherwise(""))
+        step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", variable))).otherwise("")
         rows = stored(
             rows.join(names, ["host", "template", "segment"], "left")
             .withColumn("template", F.concat("template", step)).drop("name", "segment"),
             "templates",
         )
-    tail = F.when(F.size("segments") > depth, "/**").otherwise("")
+    tail = F.when(F.size("segments") > depth, F.concat(F.lit("/**"), F.when(F.col("rule_depth") > depth, verdict).otherwise(""))).otherwise("")
     return rows.withColumn("template", F.concat("template", tail)).drop("segments")
 
 
@@ -87,7 +93,8 @@ def judge_urls(
     rows = pages.select(F.col(id_column).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
     rows = rows.withColumn("rule", rule_for(F.col("host"), F.col("path"), list(rules)))
     blocking = [rule for rule, verdict in rules.items() if verdict == "block"]
-    rows = path_templates(rows.withColumn("blocked", F.col("rule").isin(blocking).cast("int")))
+    named = F.size(F.expr("filter(split(rule, '/'), x -> x <> '')")) - 1
+    rows = path_templates(rows.withColumn("blocked", F.col("rule").isin(blocking).cast("int")).withColumn("rule_depth", named))
     rates = rows.groupBy("host", "template").agg(
         ((F.coalesce(F.sum("blocked"), F.lit(0)) + SMOOTHING * PRIOR) / (F.count("blocked") + SMOOTHING)).alias("block_rate")
     )

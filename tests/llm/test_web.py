@@ -80,6 +80,16 @@ def test_templates_learn_from_rules(spark):
     assert all((r.verdict == "block") == r.path.endswith("spam") for r in rows)
 
 
+@pytest.mark.parametrize("pages", [1, 10])
+def test_small_sections_without_rules_stay_allowed(spark, pages):
+    sections = ["es", "fr", *(f"s{i}" for i in range(30))]
+    urls = [f"http://b.net/{section}/{section}{page}" for section in sections for page in range(pages)]
+    urls += [f"http://b.net/s1/deep/{section}/x{page}" for section in sections for page in range(pages)]
+    rules = {"net/es/": "block", "net/fr/": "block", "b.net/s1/deep/es/": "block"}
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls) and all((r.verdict == "block") == (r.rule is not None) for r in rows)
+
+
 def test_licenses_by_canonical_text(documents):
     mit = next(text for name, text in licenses.known_licenses() if name == "MIT")
     texts = [
