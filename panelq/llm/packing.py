@@ -5,7 +5,7 @@ sequence has tokens. So the driver solves the packing on the table of lengths an
 corpus, by bin completion: it takes the largest length left, enumerates the fillings of the rest of the
 sequence that no other filling dominates, tries those with the least waste first, and uses each for as many
 sequences as the counts allow. The first descent gives a best-fit solution; the search then backtracks for a
-better one as long as the waste leaves room below the best known, up to a fixed number of steps.
+better one as long as the waste leaves room below the best known, up to a fixed number of further steps.
 
 Documents find their place by their number among the pieces of the same length. Numbers are counted per
 partition and shifted by the counts of earlier partitions, so no piece is sorted.
@@ -89,28 +89,36 @@ def token_pieces(
     return narrow.mapInArrow(cut, schema)
 
 
-def fillings(lengths: list[int], counts: dict[int, int], room: int, most: int = 64) -> list[tuple[int, Filling]]:
-    """Fillings of `room` as (waste, filling), least waste first, out of the first `most` found.
+def fillings(lengths: list[int], counts: dict[int, int], room: int, fullest: bool, most: int = 256) -> list[tuple[int, Filling]]:
+    """Fillings of `room` as (waste, filling), least waste first, out of the first `most` tried.
 
-    Large lengths are tried first, and a length that fills the room alone dominates every other filling. A
-    filling is dropped if two of its items could give way to one free item that takes no less room.
+    Large lengths are tried first, each from as often as it fits down to not at all, until nothing is wasted. A filling
+    is dropped if a free item still fits, or if two of its items could give way to one free item that takes no less room.
+    With `fullest`, a length is taken as often as it fits or not at all.
     """
     found: list[tuple[int, Filling]] = []
+    tried = 0
 
-    def extend(room: int, below: int, chosen: Filling) -> None:
+    def extend(room: int, below: int, chosen: Filling, free: int) -> None:
+        """`free` is the smallest length passed over so far of which an item is left."""
+        nonlocal tried
         at = bisect_right(lengths, min(room, below)) - 1
         if at < 0:
-            found.append((room, list(chosen)))
+            tried += 1
+            if room < free:
+                found.append((room, list(chosen)))
             return
-        while at >= 0 and len(found) < most and (not found or found[-1][0]):
-            length = lengths[at]
-            often = min(counts[length], room // length)
-            chosen.append((length, often))
-            extend(room - often * length, length - 1, chosen)
-            chosen.pop()
-            at -= 1
-
-    extend(room, room, [])
+        for length in reversed(lengths[:at + 1]):
+            fits = min(counts[length], room // length)
+            for often in range(fits, fits - 1 if fullest else 0, -1):
+                chosen.append((length, often))
+                extend(room - often * length, length - 1, chosen, length if often < counts[length] else free)
+                chosen.pop()
+                if tried >= most or found and not found[-1][0]:
+                    return
+            free = length
+
+    extend(room, room, [], room + 1)
     used = lambda filling: [length for length, often in filling for _ in range(min(often, 2))][:12]
 
     def dominated(waste: int, filling: Filling) -> bool:
@@ -129,9 +137,18 @@ def fillings(lengths: list[int], counts: dict[int, int], room: int, most: int =
 def complete_bins(counts: dict[int, int], capacity: int, steps: int = 2_000) -> list[tuple[int, Filling]]:
     """Fillings of whole sequences with the number of sequences each is used for, as few in all as found.
 
-    `steps` bounds the search for better packings once the first is complete; it ends early when the total reaches the
-    bound that no packing can beat.
+    Fillings that take each length as often as it fits use up large groups well, others waste less. So both are searched,
+    and the search ends early when the total reaches the bound that no packing can beat. `steps` bounds each search for
+    better packings once its first is complete.
     """
+    least = -(-sum(length * n for length, n in counts.items()) // capacity)
+    used = lambda plan: sum(times for times, _ in plan)
+    best = search(counts, capacity, steps, fullest=True)
+    return best if used(best) == least else min(best, search(counts, capacity, steps, fullest=False), key=used)
+
+
+def search(counts: dict[int, int], capacity: int, steps: int, fullest: bool) -> list[tuple[int, Filling]]:
+    """The best packing found by depth-first search over the fillings of the sequence that holds the largest length left."""
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
     best: list[tuple[int, Filling]] = []
@@ -146,7 +163,7 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = 2_000) ->
             del rest[top]
             lengths.pop()
         options = []
-        for waste, filling in fillings(lengths, rest, capacity - top):
+        for waste, filling in fillings(lengths, rest, capacity - top, fullest):
             merged = dict(filling)
             merged[top] = merged.get(top, 0) + 1
             options.append((waste, sorted(merged.items(), reverse=True)))
@@ -162,7 +179,7 @@ def complete_bins(counts: dict[int, int], capacity: int, steps: int = 2_000) ->
             if taken:
                 taken.pop()
             continue
-        steps -= 1
+        steps -= bool(best)
         waste, filling = options.pop()
         times = min(left[length] // often for length, often in filling)
         wasted, size = wasted + waste * times, size + times

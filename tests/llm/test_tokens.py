@@ -64,6 +64,10 @@ def test_bins_reach_known_optima():
     assert size({6: 2, 5: 2, 4: 2, 3: 2, 2: 2}, 10) == 4
     assert size({10: 1_000_003}, 2048) == 4902
     assert packing.complete_bins({}, 2048) == []
+    # Each sequence is full only if the second length is taken once, though it fits twice.
+    assert size({848: 1200, 480: 1200, 360: 2400}, 2048) == 1200
+    # The first packing takes seven sequences and more steps than the search for a better one may take.
+    assert sum(times for times, _ in packing.complete_bins({2: 2, 5: 4, 3: 4, 8: 4}, 12, steps=4)) == 6
     # The first packing is complete even if the search may take no further step.
     plan = packing.complete_bins(dict.fromkeys(range(1, 2049), 3), 2048, steps=1)
     assert sum(times * sum(length * often for length, often in filling) for times, filling in plan) == 3 * 2048 * 2049 // 2
