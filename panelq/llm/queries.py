@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelq.llm import (
-    byte_bpe, language_id, licenses, neighbours, packing, quality_rules, simhash, suffix_dedup, url_filter, warc,
+    byte_bpe, centroids, language_id, licenses, neighbours, packing, quality_rules, simhash, suffix_dedup, url_filter, warc,
 )
 from panelq.llm.storage import prepare_workers
 from panelq.session import run_folder
@@ -56,9 +56,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that stand elsewhere too."""
+    """What is left of every document without the 400-byte strings that stand elsewhere too, with its digest.
+
+    Bytes of characters that a cut splits are in the digest, but not in the text.
+    """
     docs = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return docs.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        suffix_dedup.whole_characters("kept").alias("text"),
+    )
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +89,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, its distance from the centroid and a digest of that centroid."""
+    found = centroids.cluster(table(spark, tables_dir, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures of every document and whether the rules keep it."""
     return quality_rules.document_quality(table(spark, tables_dir, "documents"))

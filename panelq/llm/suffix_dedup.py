@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelq.llm.storage import fresh, own_columns, stored
@@ -345,6 +345,16 @@ def remove_repeats(
     )
 
 
+def whole_characters(column: str) -> Column:
+    """UTF-8 bytes as text, without those of characters that a cut has split."""
+
+    @F.arrow_udf("string")
+    def decode(kept: pa.Array) -> pa.Array:
+        return pa.array([t.decode(errors="ignore") for t in kept.to_pylist()], pa.string())
+
+    return decode(F.col(column))
+
+
 def drop_repeats(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400,
     size_column: str | None = None, words: int | None = None,
@@ -359,10 +369,6 @@ def drop_repeats(
     cut, result = with_cuts(docs, id_column, text_column, length, words)
     changed = F.col(f"{result}.n_removed") > 0
 
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([t.decode(errors="ignore") for t in kept.to_pylist()], pa.string())
-
     cut = cut.withColumn(text_column, F.when(changed, whole_characters(f"{result}.kept")).otherwise(F.col(text_column)))
     if size_column:
         cut = cut.withColumn(size_column, F.when(changed, F.length(text_column)).otherwise(F.col(size_column)))
