@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelq.llm import (
-    byte_bpe, centroids, language_id, licenses, neighbours, packing, quality_rules, simhash, suffix_dedup, url_filter, warc,
+    byte_bpe, centroids, chunk_bpe, language_id, licenses, neighbours, packing, quality_rules, simhash, suffix_dedup, url_filter,
+    warc,
 )
 from panelq.llm.storage import prepare_workers
 from panelq.session import run_folder
@@ -84,6 +85,16 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's ids in a vocabulary of lower-case words and of the text decoded from them."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    docs = chunk_bpe.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return chunk_bpe.decode_ids(docs, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), chunk_bpe.ids_digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
