@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b, sha256
 from itertools import count, islice
@@ -40,8 +40,10 @@ words_apart = re.compile(r"[^\t-\r ]+").findall
 has_separator = re.compile("[\x1c-\x1f]").search  # blanks to `str.split`, but not to tokenizers
 
 
-def chunk_ends(texts: list[bytes]) -> list[list[int]]:
+def chunk_ends(texts: list[bytes], block: int = 200) -> list[list[int]]:
     """The places where the chunks of each text end; a text without bytes has none."""
+    if len(texts) > block:
+        return [ends for at in range(0, len(texts), block) for ends in chunk_ends(texts[at:at + block])]
     gap = bytes(WINDOW)
     data = np.frombuffer(gap.join([*texts, b""]), np.uint8)
     rolling = GEAR[data]
@@ -84,7 +86,7 @@ def between_blanks(chunk: bytes) -> tuple[int, int] | None:
 class Encoder:
     """A tokenizer with the words that it has met, so that texts with the same words cost little."""
 
-    def __init__(self, definition: str, most: int = 400_000):
+    def __init__(self, definition: str, most: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         self.tokenizer.no_truncation()
@@ -93,6 +95,7 @@ class Encoder:
         blanks = any(re.search(r"\s", t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         if blanks or ids(" it's\n one,  two ") != ids("it's") + ids("one,") + ids("two"):
             raise ValueError("the tokenizer keeps white space, so texts cannot be encoded in chunks")
+        self.names = pa.array([self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())], pa.string())
         self.forget()
 
     def forget(self) -> None:
@@ -108,7 +111,7 @@ class Encoder:
         places = [np.fromiter(map(lookup, words), np.int64, len(words)) for words in split]
         new, tokens = islice(self.number, known, None), [self.tokens]
         sizes = [self.sizes]
-        while words := list(islice(new, 20_000)):
+        while words := list(islice(new, 5_000)):
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
             tokens.append(np.fromiter((i for own in ids for i in own), np.int32, int(sizes[-1].sum())))
@@ -125,31 +128,45 @@ def read_encoder(definition: bytes) -> Encoder:
     return Encoder(definition.decode())
 
 
-def as_lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids)
+def as_lists(ids: np.ndarray, sizes: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+    return pa.ListArray.from_arrays(ends, pa.array(ids), mask=None if missing is None else pa.array(missing))
 
 
-def joined_ids(encoder: Encoder, texts: list[bytes], known: list[dict[int, np.ndarray]]) -> pa.Array:
-    """Token ids of each text, taken from `known` where it holds the ids between the blanks of a chunk, by its number."""
+def in_blocks(function: Callable[..., pa.Array], *columns: pa.Array, block: int = 1000) -> pa.Array:
+    """A function of a batch applied to `block` rows at a time, so that little is held in other forms at once."""
+    starts = range(0, max(len(columns[0]), 1), block)
+    return pa.concat_arrays([function(*(c.slice(at, block) for c in columns)) for at in starts])
+
+
+def joined_ids(encoder: Encoder, texts: list[bytes], known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of the texts and the number of each text's ids.
+
+    `known` lists, for each text, numbers of chunks with the ids between their blanks.
+    """
+    owned = np.cumsum([0, *pc.fill_null(pc.list_value_length(known), 0).to_pylist()]).tolist()
+    numbers, lists = known.flatten().flatten()
+    numbers, ends = numbers.to_pylist(), np.cumsum([0, *pc.list_value_length(lists).to_pylist()]).tolist()
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
     parts: list[np.ndarray | int] = []  # ids, or the number of a stretch that is encoded here
     around, owners = [], []
-    for owner, (text, stops, ids) in enumerate(zip(texts, chunk_ends(texts), known, strict=True)):
+    for owner, (text, stops) in enumerate(zip(texts, chunk_ends(texts), strict=True)):
         done = 0
-        for number, (a, b) in enumerate(zip([0, *stops], stops)):
-            if number in ids:
-                first, last = between_blanks(text[a:b])
-                parts += [len(around), ids[number]]
-                around.append(text[done:a + first].decode())
-                owners += [owner, owner]
-                done = a + last
+        for number, at in sorted(zip(numbers[owned[owner]:owned[owner + 1]], range(owned[owner], owned[owner + 1]))):
+            start = stops[number - 1] if number else 0
+            first, last = between_blanks(text[start:stops[number]])
+            parts += [len(around), ids[ends[at]:ends[at + 1]]]
+            around.append(text[done:start + first].decode())
+            owners += [owner, owner]
+            done = start + last
         parts.append(len(around))
         around.append(text[done:].decode())
         owners.append(owner)
     found, sizes = encoder.encode(around)
     stops = np.cumsum(sizes)
     parts = [found[stops[p] - sizes[p]:stops[p]] if isinstance(p, int) else p for p in parts]
-    per_text = np.bincount(owners, list(map(len, parts)), minlength=len(texts))
-    return as_lists(np.concatenate([np.zeros(0, np.int32), *parts]), per_text)
+    per_text = np.bincount(owners, list(map(len, parts)), minlength=len(texts)).astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int32), *parts]), per_text
 
 
 def shared_filter(shared: DataFrame, bits: int) -> np.ndarray:
@@ -191,15 +208,30 @@ def encode_texts(
         place = found[:, 0] & (filter_bits - 1)
         return (marks.value[place >> 6] >> (place & 63) & 1).astype(bool)
 
-    @F.arrow_udf("boolean")
-    def shares(texts: pa.Array) -> pa.Array:
+    def with_shared(texts: pa.Array) -> np.ndarray:
         sizes, chunks = chunks_of(as_bytes(texts))
         hits = np.append(0, np.cumsum(is_shared(digests(chunks))))
-        return pa.array(np.diff(hits[np.cumsum([0, *sizes])]) > 0)
+        return np.diff(hits[np.cumsum([0, *sizes])]) > 0
+
+    @F.arrow_udf("boolean")
+    def shares(texts: pa.Array) -> pa.Array:
+        return pa.array(with_shared(texts))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return as_lists(*read_encoder(definition.value).encode([t or "" for t in texts.to_pylist()]))
+        encoder = read_encoder(definition.value)
+        return in_blocks(lambda part: as_lists(*encoder.encode([t or "" for t in part.to_pylist()])), texts)
+
+    @F.arrow_udf("array<int>")
+    def encode_alone(texts: pa.Array) -> pa.Array:
+        """The ids of texts without a shared chunk, null for others."""
+
+        def ids(part: pa.Array) -> pa.Array:
+            shared = with_shared(part)
+            found, sizes = read_encoder(definition.value).encode(["" if s else t or "" for s, t in zip(shared, part.to_pylist())])
+            return as_lists(found, sizes, shared)
+
+        return in_blocks(ids, texts)
 
     # Two hashes of id and text name a row; rows equal in both have the same ids.
     one, two, known = (fresh(docs, name) for name in ("row_a", "row_b", "known"))
@@ -232,11 +264,12 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def join_chunks(texts: pa.Array, known: pa.Array) -> pa.Array:
-        held = [{k["number"]: np.array(k["ids"], np.int32) for k in own or []} for own in known.to_pylist()]
-        return joined_ids(read_encoder(definition.value), as_bytes(texts), held)
+        encoder = read_encoder(definition.value)
+        return in_blocks(lambda part, ids: as_lists(*joined_ids(encoder, as_bytes(part), ids)), texts, known)
 
     shuffled = sharing.join(by_row, [one, two], "left").withColumn("ids", join_chunks(text, known))
-    alone = docs.filter(~shares(text)).withColumn("ids", encode(text))
+    # Said to be nondeterministic so that the filter does not encode the texts once more.
+    alone = docs.withColumn("ids", encode_alone.asNondeterministic()(text)).filter("ids is not null")
     return alone.unionByName(shuffled.select(*own_columns(alone)))
 
 
@@ -244,10 +277,17 @@ def decode_ids(docs: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     """Add `decoded`, the text that the tokenizer makes of a column of ids, special tokens included; null ids give ''."""
     definition = docs.sparkSession.sparkContext.broadcast(rank_file(docs, tokenizer_path))
 
+    def decode_block(lists: pa.Array) -> pa.Array:
+        encoder = read_encoder(definition.value)
+        if encoder.tokenizer.decoder is None:  # tokens with blanks between them
+            tokens = encoder.names.take(lists.flatten())
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()]).astype(np.int32)
+            return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
+        return pa.array([encoder.tokenizer.decode(i or [], skip_special_tokens=False) for i in lists.to_pylist()], pa.string())
+
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokenizer = read_encoder(definition.value).tokenizer
-        return pa.array([tokenizer.decode(i or [], skip_special_tokens=False) for i in lists.to_pylist()], pa.string())
+        return in_blocks(decode_block, lists)
 
     return docs.withColumn("decoded", decode(F.col(ids_column)))
 
