@@ -10,7 +10,7 @@ replaces only the partitions it touches:
 3. write the result to a staging folder named after the batch id,
 4. overwrite the touched partitions from the staging folder (dynamic
    partition overwrite),
-5. remove the staging folder.
+5. remove the staging folder, its success marker first.
 
 A batch that is re-run after a failure reuses its complete staging folder,
 so a crash between the partition deletes and moves of step 4 loses nothing.
@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def partition_values(df: DataFrame, part_col: str) -> list:
     """The partition values present in `df` (one per day: a list bounded by the time span)."""
     return [r[0] for r in df.select(part_col).distinct().collect()]
@@ -84,8 +89,9 @@ def replace_partitions(
         .parquet(target)
     )
     if own:
-        fs, hpath = _fs_path(spark, stage)
-        fs.delete(hpath, True)
+        # Without its marker first: what a stop leaves of the folder must not be taken for a complete one.
+        delete(spark, f"{stage}/_SUCCESS")
+        delete(spark, stage)
 
 
 def overwrite_table(df: DataFrame, target: str) -> None:

@@ -4,12 +4,15 @@ an older version landing after a newer one, and a repeated batch."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelq.operators.duplicates import dedup_latest
 from panelq.plans import checks
-from panelq.streaming import jobs
+from panelq.streaming import jobs, tables
 from panelq.streaming.tables import replace_partitions
 
 SCHEMA = (
@@ -82,6 +85,34 @@ def test_partition_replace_is_idempotent_and_skips_empty_batches(spark, scratch)
     assert sorted((r.k, r.v) for r in spark.read.parquet(target).collect()) == [(1, 5), (2, 6)]
 
 
+def test_no_row_is_lost_by_a_stop_while_staged_files_are_removed(spark, scratch, monkeypatch):
+    target, staging = f"{scratch}/t", f"{scratch}/s"
+    day = dt.date(2026, 1, 1)
+    keep_all = lambda rows: rows.distinct().repartition(4, "v")
+    batches = [spark.createDataFrame([(v, day) for v in some], "v int, _day date") for some in (range(60), range(50, 120))]
+    replace_partitions(batches[0], target, "_day", 0, staging, keep_all)
+    remove, adaptive = tables.delete, spark.conf.get("spark.sql.adaptive.enabled")
+
+    def stops_halfway(session, path):
+        if path.endswith("batch=1"):
+            staged = sorted(glob.glob(f"{path}/**/*.parquet", recursive=True))
+            assert len(staged) > 1
+            os.remove(staged[0])
+            raise KeyboardInterrupt
+        remove(session, path)
+
+    monkeypatch.setattr(tables, "delete", stops_halfway)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps several staged files
+    try:
+        with pytest.raises(KeyboardInterrupt):
+            replace_partitions(batches[1], target, "_day", 1, staging, keep_all)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    monkeypatch.undo()
+    replace_partitions(batches[1], target, "_day", 1, staging, keep_all)
+    assert sorted(r.v for r in spark.read.parquet(target).collect()) == list(range(120))
+
+
 def test_validation_is_right_after_a_stop_between_its_streams(spark, scratch, monkeypatch):
     first, second = _rows()
     schema = spark.createDataFrame([], SCHEMA).schema
