@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelq.jobs import history
 from panelq.operators.duplicates import dedup_latest
 from panelq.operators.level_shifts import cheapest_segments, level_shifts
+from panelq.operators.sketches import daily_sketches, merge_sketches
 from panelq.operators.versions import as_of, row_versions
 from tests.test_streaming import SCHEMA, T0
 
@@ -98,3 +99,27 @@ def test_shifts_of_a_panel(spark):
     rows.append((3, None, 5, 0, None, T0, "a"))
     found = level_shifts(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [tuple(r) for r in found] == [(1, (T0 + dt.timedelta(days=12)).date(), 10.0, 50.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trailing_quantiles_are_close_to_exact_ones(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    values = {}
+    for r in spark.read.parquet(f"{tables}/demand_enriched.parquet").filter("trip_count is not null and time_bucket is not null").collect():
+        values.setdefault(r.PULocationID, {}).setdefault(r.time_bucket.date(), []).append(r.trip_count)
+    found = {(r.PULocationID, r.day): r for r in history.daily_sketches(spark, tables).collect()}
+    assert set(found) == {(zone, day) for zone, days in values.items() for day in days}
+    for (zone, day), r in found.items():
+        window = sorted(v for d, own in values[zone].items() if 0 <= (day - d).days < 28 for v in own)
+        assert r.n == len(window) and r.p50 <= r.p95
+        for value, q in ((r.p50, 0.5), (r.p95, 0.95)):
+            low, high = np.searchsorted(window, value, "left"), np.searchsorted(window, value, "right") - 1
+            goal, off = q * (r.n - 1), 1 + 0.01 * r.n
+            assert value == window[low] and low - off <= goal <= high + off
+
+
+def test_merged_sketches_cover_any_period(spark):
+    panel = spark.createDataFrame([(i % 3, T0 + dt.timedelta(hours=i), i, 0, None, T0, "a") for i in range(90)], SCHEMA)
+    merged = merge_sketches(daily_sketches(panel), ["PULocationID"])
+    found = merged.select("PULocationID", F.kll_sketch_get_n_bigint("sketch"), F.kll_sketch_get_quantile_bigint("sketch", F.lit(1.0)))
+    assert sorted(map(tuple, found.collect())) == [(0, 30, 87), (1, 30, 88), (2, 30, 89)]
