@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelq.jobs.common import CUTOFF, DEDUP, STUCK_RUNS, DAILY, VIOLATION, contract_table, deduplicated, output_folder, panel
 from panelq.operators import forecast, repair
 from panelq.operators.flags import flag_runs
+from panelq.operators.missing_counts import estimate_missing_counts
 from panelq.plans import checks, summaries
 from panelq.sources.sinks import write_table
 from panelq.sources.tables import read_config_rows, read_table
@@ -78,3 +79,8 @@ def repair_panel(spark: SparkSession, tables_dir: str, output_dir: str | None =
     results = summaries.run_checks_in_one_scan(stored, checks.read_contract(spark, contract_table(spark, tables_dir)))
     write_table(results, f"{out}/checks")
     return stored
+
+
+def missing_count_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates for the counts that zones lack, and for every twentieth known one as a test."""
+    return estimate_missing_counts(deduplicated(spark, tables_dir))

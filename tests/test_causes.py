@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter, defaultdict
@@ -9,8 +10,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from panelq.jobs import causes
+from panelq.operators import supersession
 from panelq.operators.failure_slices import failure_slices
 from panelq.operators.key_discovery import discover_keys
+from panelq.operators.similar_series import similar_series
 from tests.test_streaming import SCHEMA, T0
 
 
@@ -53,6 +56,42 @@ def test_rules_of_the_panel(spark, data_root):
     assert {(tuple(r.determinant), r.dependent): r.error for r in found} == pytest.approx(exact)
 
 
+def test_chains_have_the_least_number_of_links(spark):
+    rng = random.Random(9)
+    links = {(rng.randint(0, 25), rng.randint(0, 25)) for _ in range(30)} | {(i, i + 1) for i in range(30, 50)}
+    links = {(a, b) for a, b in links if a != b}
+    want = {}
+    for start in range(51):
+        reached, hops = {start}, 0
+        while ends := {b for a, b in links if a in reached} - reached:
+            hops += 1
+            reached |= ends
+            want |= {(start, end): hops for end in ends}
+    found = supersession.chains(spark.createDataFrame(sorted(links), "old long, new long")).collect()
+    assert {(r.old, r.new): r.hops for r in found} == want and len(found) == len(want)
+
+
+def test_equal_stretches_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(12)
+    series = {zone: [rng.choice([0, 0, 0, 1]) if 20 < i < 60 else 0 for i in range(200)] for zone in range(20)}
+    for zone in range(1, 20):  # copied stretches of all lengths, most with few changes
+        start, length = rng.randint(0, 150), rng.randint(10, 120)
+        series[zone][start:start + length] = series[rng.randint(0, zone - 1)][start:start + length]
+    for zone, values in series.items():
+        series[zone] = [None if rng.random() < 0.003 else v for v in values[:200]]
+    rows = [(z, T0 + i * dt.timedelta(minutes=15), v, 0, None, T0, "a") for z, own in series.items() for i, v in enumerate(own)]
+    want = set()
+    for a, b in itertools.combinations(series, 2):
+        start = 0
+        for i in range(201):
+            if i == 200 or series[a][i] is None or series[a][i] != series[b][i]:
+                if i - start >= 16 and len(set(series[a][start:i])) > 1:
+                    want.add((a, b, T0 + start * dt.timedelta(minutes=15), i - start))
+                start = i + 1
+    found = similar_series(spark.createDataFrame(rows, SCHEMA), least=16).collect()
+    assert {(r.zone_a, r.zone_b, r.start_time, r.buckets) for r in found} == want and len(found) == len(want) > 20
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     zones = spark.createDataFrame([], "LocationID long, Borough string")
