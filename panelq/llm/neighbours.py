@@ -3,22 +3,26 @@
 On a bounded sample, the graph of nearest neighbours is cut into partitions of equal size with few edges
 between them, and a small network learns to tell from a vector in which partitions its neighbours lie. Every
 vector is then stored in its most probable partition, and a query searches the few partitions that are
-together probable enough, where candidates are scored exactly.
+together probable enough, where candidates are scored exactly. Partitions that are still large are split in the
+same way, level by level.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from panelq.llm.storage import stored
 
 BLOCK_ROWS = 8192
+FANOUT = 32  # partitions that one router tells apart at most
 
 
 class Router(NamedTuple):
@@ -153,78 +157,135 @@ def best_of_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
 
+def in_blocks(rows: DataFrame, routers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], fields: str) -> DataFrame:
+    """Apply `step` to the rows of every partition and its router, in blocks of bounded size."""
+    blocks = rows.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    dealt = rows.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    sent = routers.join(blocks, "part").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt, sent = (df.drop("blocks").groupBy("part", "block") for df in (dealt, sent))
+    return dealt.cogroup(sent).applyInArrow(step, fields)
+
+
+def router_width(x: np.ndarray) -> int:
+    """Number of partitions, a power of two, that a router learned from the rows of `x` tells apart."""
+    return min(FANOUT, 1 << max(0, int(np.log2(max(1, len(x) // 64)))))
+
+
+def learn_part(rows: pa.Table) -> pa.Table:
+    """The router that splits one partition, learned from a sample of its rows."""
+    x = np.unique(matrix(rows["vector"].combine_chunks()), axis=0)
+    router = pickle.dumps(learn_router(x, router_width(x)))
+    return pa.table({"part": rows["part"].slice(0, 1), "router": pa.array([router], pa.binary())})
+
+
+def chances_below(rows: pa.Table, routers: pa.Table) -> tuple[int, np.ndarray]:
+    """Number of the first partition below that of the rows, and the chance of each partition there for every row."""
+    router = pickle.loads(routers["router"][0].as_py())
+    return (rows["part"][0].as_py() + 1) * FANOUT, router.chances(matrix(rows["vector"].combine_chunks()))
+
+
+def place(rows: pa.Table, routers: pa.Table) -> pa.Table:
+    """Move rows to the most probable partition below theirs."""
+    first, found = chances_below(rows, routers)
+    return pa.table({"id": rows["id"], "vector": rows["vector"], "part": pa.array(first + found.argmax(axis=1), pa.int64())})
+
+
+def spread(rows: pa.Table, routers: pa.Table) -> pa.Table:
+    """Deal the chance that a query has in a partition out to the partitions below it."""
+    if not rows.num_rows:
+        return pa.table({"id": pa.array([], pa.int64()), "part": pa.array([], pa.int64()), "chance": pa.array([], pa.float64())})
+    first, found = chances_below(rows, routers)
+    below = np.tile(np.arange(first, first + found.shape[1]), len(found))
+    chance = (found * rows["chance"].to_numpy()[:, None]).ravel()
+    return pa.table({"id": np.repeat(rows["id"].to_numpy(), found.shape[1]), "part": below, "chance": chance})
+
+
+def likely_parts(asked: DataFrame, sizes: DataFrame, k: int, coverage: float) -> DataFrame:
+    """The most probable partitions of every query, until they have `coverage` of its chances and over k rows."""
+    every = Window.partitionBy("id")
+    before = every.orderBy(F.desc("chance"), "part").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0))
+    rows = asked.join(sizes, "part").select(
+        "id", "part", "chance", (so_far("chance") < coverage * F.sum("chance").over(every)).alias("open"),
+        (so_far("held") <= k).alias("few"),
+    )
+    return rows.filter("open or few").select("id", "part", "chance")
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, id_column: str = "vec_id", vector_column: str = "embedding", k: int = 20,
-    parts: int = 32, sample: int = 12_000, coverage: float = 0.97,
+    part_rows: int = 65_536, sample: int = 12_000, coverage: float = 0.97,
 ) -> DataFrame:
     """The k nearest other rows of every query found: query_id, rank from 1, the id column, score.
 
-    The router learns from at most `sample` rows. Each query searches its most probable partitions until they
-    have `coverage` of the probability and hold more than k rows. Vectors that are null, zero, not finite or
-    of another length than most take no part. `vectors` needs a whole-number id, unique per row.
+    Partitions with over `part_rows` rows are split again, each by a router of its own, so that a query is compared
+    with about as many rows however large the table is. A router learns from at most `sample` rows. Each query
+    searches its most probable partitions until they have `coverage` of the probability and hold more than k rows.
+    Vectors that are null, zero, not finite or of another length than most take no part. `vectors` needs a
+    whole-number id, unique per row.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("is_query")
     ).filter(usable(F.col("vector")) & F.col("id").isNotNull())
-    empty = f"query_id long, rank int, `{id_column}` long, score double"
     taught = rows.select("vector").orderBy(F.xxhash64("id")).limit(sample).collect()
     if not taught:
-        return spark.createDataFrame([], empty)
+        return spark.createDataFrame([], f"query_id long, rank int, `{id_column}` long, score double")
     sizes = [len(r["vector"]) for r in taught]
     width = max(set(sizes), key=sizes.count)
     x = np.unique(np.array([r["vector"] for r in taught if len(r["vector"]) == width], np.float64), axis=0)
-    parts = min(parts, 1 << max(0, int(np.log2(max(1, len(x) // 64)))))
-    router = learn_router(x, parts) if parts > 1 else None
+    router = learn_router(x, router_width(x))
     rows = rows.filter(F.size("vector") == width)
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("array<double>")
     def chances(batch: pa.Array) -> pa.Array:
-        found = router.chances(matrix(batch)) if router else np.ones((len(batch), 1))
-        return pa.ListArray.from_arrays(
-            np.arange(len(batch) + 1, dtype=np.int32) * found.shape[1], found.astype(np.float32).ravel()
-        )
+        found = router.chances(matrix(batch)) if len(batch) else np.zeros((0, 1))
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
     # Of equal vectors only those with the k + 1 smallest ids can be among the k nearest of any query.
     copies = Window.partitionBy("vector").orderBy("id")
     candidates = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     candidates = candidates.withColumn("chances", chances("vector")).select(
-        "id", "vector", (F.array_position("chances", F.array_max("chances")) - 1).cast("int").alias("part")
+        "id", "vector", (F.array_position("chances", F.array_max("chances")) - 1).alias("part")
     )
     candidates = stored(candidates, "vectors")
-    held = {r["part"]: r["count"] for r in candidates.groupBy("part").count().collect()}
-    counts = np.array([held.get(p, 0) for p in range(parts)])
-
-    @F.arrow_udf("array<int>")
-    def route(batch: pa.Array) -> pa.Array:
-        found = router.chances(matrix(batch)) if router else np.ones((len(batch), 1))
-        order = np.argsort(-found, axis=1, kind="stable")
-        before = np.cumsum(np.take_along_axis(found, order, axis=1), axis=1) - np.take_along_axis(found, order, axis=1)
-        enough = (before >= coverage) & (np.cumsum(counts[order], axis=1) - counts[order] > k)
-        return pa.array([o[~e].tolist() for o, e in zip(order, enough, strict=True)], pa.list_(pa.int32()))
-
-    queries = rows.filter("is_query").select("id", "vector", F.explode(route("vector")).alias("part"))
-    queries = stored(queries, "queries")
-    asked = {r["part"]: r["count"] for r in queries.groupBy("part").count().collect()}
+    queries = rows.filter("is_query").select("id", "vector")
+    asked = queries.select("id", F.posexplode(chances("vector")).alias("part", "chance")).withColumn("part", F.col("part").cast("long"))
+    sizes = stored(candidates.groupBy("part").agg(F.count("*").alias("held")), "sizes")
+    asked = likely_parts(asked, sizes, k, coverage)
+    largest, before = sizes.agg(F.max("held")).first()[0], None
+    while largest > part_rows and largest != before:  # a partition that no router can divide is searched as it is
+        large = sizes.filter(F.col("held") > part_rows).select("part")
+        crowded = candidates.join(large, "part", "left_semi")
+        picked = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("id")))
+        taught = crowded.withColumn("pick", picked).filter(F.col("pick") <= sample).drop("pick")
+        routers = stored(taught.groupBy("part").applyInArrow(learn_part, "part long, router binary"), "routers")
+        placed = in_blocks(crowded, routers, place, "id long, vector array<float>, part long")
+        candidates = stored(candidates.join(large, "part", "left_anti").unionByName(placed), "vectors")
+        sizes = stored(candidates.groupBy("part").agg(F.count("*").alias("held")), "sizes")
+        asked = stored(asked, "queries")
+        wide = asked.join(large, "part", "left_semi").join(queries, "id")
+        below = in_blocks(wide, routers, spread, "id long, part long, chance double")
+        asked = likely_parts(asked.join(large, "part", "left_anti").unionByName(below), sizes, k, coverage)
+        largest, before = sizes.agg(F.max("held")).first()[0], largest
+    asked = stored(asked.join(queries, "id").select("id", "vector", "part"), "queries")
 
     # A partition is searched in blocks of bounded size: every block of rows meets every block of queries.
-    def blocks(sizes: dict[int, int]) -> Column:
-        cases = [F.lit(-(-sizes.get(p, 0) // BLOCK_ROWS) or 1).cast("long") for p in range(parts)]
-        return F.get(F.array(*cases), F.col("part"))
-
-    def dealt(df: DataFrame, own: dict[int, int], other: dict[int, int], own_name: str, other_name: str) -> DataFrame:
-        return df.withColumn(own_name, F.pmod(F.xxhash64("id"), blocks(own))).withColumn(
-            other_name, F.explode(F.sequence(F.lit(0).cast("long"), blocks(other) - 1))
-        )
+    blocks = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks")).join(sizes, "part").select(
+        "part", "query_blocks", F.ceil(F.col("held") / BLOCK_ROWS).alias("row_blocks")
+    )
+    blocks = stored(blocks, "blocks")
 
-    keys = ["part", "row_block", "query_block"]
-    left = dealt(queries, asked, held, "query_block", "row_block").groupBy(*keys)
-    right = dealt(candidates, held, asked, "row_block", "query_block").groupBy(*keys)
+    def dealt(df: DataFrame, own: str, other: str) -> GroupedData:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1))
+        df = df.join(blocks, "part").withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s")).withColumn(other, every)
+        return df.select("id", "vector", "part", "row_block", "query_block").groupBy("part", "row_block", "query_block")
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         return best_of_block(queries, rows, k)
 
-    found = left.cogroup(right).applyInArrow(search, "query_id long, id long, score double")
+    found = dealt(asked, "query_block", "row_block").cogroup(dealt(candidates, "row_block", "query_block"))
+    found = found.applyInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_column), "score"

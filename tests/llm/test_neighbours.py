@@ -40,6 +40,18 @@ def test_recall_scores_and_ties(spark):
     assert [i for i, _ in by_query[600]] == want and {500, 501, 502} < set(want)
 
 
+def test_large_partitions_are_split_again(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(60, 16))
+    x = (centres[rng.integers(60, size=6000)] + 0.4 * rng.normal(size=(6000, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0, part_rows=150, k=10).collect()
+    got = {(r.query_id, r.vec_id) for r in found}
+    want = {(q, i) for q in range(0, 6000, 20) for i, _ in exact(np.arange(6000), x.astype(np.float64), q, 10)}
+    assert len(found) == len(got) == 3000
+    assert len(got & want) / len(want) >= 0.9
+
+
 def test_few_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [1.0, 1.0], 1), (2, [2.0, 0.0], 1)], SCHEMA)
     rows = neighbours.nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()
