@@ -18,9 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-
-
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED = "2026-01-01T00:00:00Z"
 RECORDS = "record_id string, record_type string, uri string, refers_to string, payload_bytes bigint, payload_digest string"
@@ -52,13 +49,15 @@ def warc_record(page: str, uri: str, payload: bytes, size: int, digest: str, ref
 
 def write_archives(
     pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-    least_bytes: int = 0, pages_per_archive: int = 20_000,
+    least_bytes: int = 0, archive_bytes: int = 64 << 20,
 ) -> None:
     """Write one record per row of `pages` to archives in the folder `path`, which must not exist yet.
 
     Of pages with equal payloads of at least `least_bytes`, the one with the largest id is the response and the
     others revisit it; rows that repeat this id are responses too. A null page is an empty payload, a null url
-    an empty one. Spark's own writer makes the files, so `path` may be in any store that Spark reaches.
+    an empty one. A page without an id is a record without one and never the response of others that have an id.
+    An archive ends before it exceeds `archive_bytes`, unless a single record does. Spark's own writer makes the
+    files, so `path` may be in any store that Spark reaches.
     """
     html = F.coalesce(F.col(html_column), F.lit(""))
     rows = pages.select(
@@ -72,22 +71,27 @@ def write_archives(
         F.when(~F.coalesce(revisits, F.lit(False)), F.col("html")).alias("html"),
     )
 
-    @F.arrow_udf("binary")
-    def member(ids: pa.Array, urls: pa.Array, htmls: pa.Array, sizes: pa.Array, digests: pa.Array, heads: pa.Array) -> pa.Array:
-        found = []
-        columns = ids, urls, htmls.cast(pa.binary()), sizes, digests, heads
-        for page, url, payload, size, digest, head in zip(*(c.to_pylist() for c in columns), strict=True):
-            uri = quote(url or "", safe="!#$%&'()*+,/:;=?@[]~")
-            digest = base64.b32encode(bytes.fromhex(digest)).decode()
-            record = warc_record(page or "", uri, payload or b"", size, digest, head)
-            packed = gzip_member(record)
-            # The writer below ends every row with a zero byte. A member ends with the size of its record, so
-            # that byte is its last one; after a record of 16 MiB or more, an empty member supplies it.
-            found.append(packed[:-1] if not packed[-1] else packed + gzip_member(b"")[:-1])
-        return pa.array(found, pa.binary())
-
-    members = rows.select(member("id", "url", "html", "size", "digest", "refers_to").cast("string").alias("value"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_archive).text(path)
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive, filled = 0, 0
+        for batch in batches:
+            found, archives = [], []
+            for page, url, digest, size, head, payload in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                uri = quote(url or "", safe="!#$%&'()*+,/:;=?@[]~")
+                digest = base64.b32encode(bytes.fromhex(digest)).decode()
+                packed = gzip_member(warc_record(page or "", uri, payload or b"", size, digest, head))
+                # The writer below ends every row with a zero byte. A member ends with the size of its record, so
+                # that byte is its last one; after a record of 16 MiB or more, an empty member supplies it.
+                packed = packed[:-1] if not packed[-1] else packed + gzip_member(b"")[:-1]
+                if filled and filled + len(packed) + 1 > archive_bytes:
+                    archive, filled = archive + 1, 0
+                filled += len(packed) + 1
+                found.append(packed)
+                archives.append(archive)
+            yield pa.record_batch([pa.array(found, pa.binary()), pa.array(archives, pa.int32())], names=["value", "archive"])
+
+    # Every task numbers its archives from 0 and writes a file of its own for each.
+    packed = rows.withColumn("html", F.col("html").cast("binary")).mapInArrow(members, "value binary, archive int")
+    packed.withColumn("value", F.col("value").cast("string")).write.option("lineSep", "\0").partitionBy("archive").text(path)
 
 
 def records_of(archive: bytes, chunk: int = 1 << 16) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -125,7 +129,7 @@ def read_record(head: dict[str, str], block: bytes) -> tuple[str, str, str, str
     revisit = head["warc-type"] == "revisit"
     if not revisit and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"the payload of {head['warc-record-id']} does not match its digest")
-    bare = lambda name: head[name].removeprefix("<urn:page:").removesuffix(">") if name in head else None
+    bare = lambda name: head.get(name, "").removeprefix("<urn:page:").removesuffix(">") or None
     return (
         bare("warc-record-id"), head["warc-type"], head["warc-target-uri"], bare("warc-refers-to"), size, digest,
         None if revisit else payload,

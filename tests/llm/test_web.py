@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +41,19 @@ def test_small_payloads_are_stored_each(spark, scratch):
     assert [r.record_type for r in read] == ["response", "response", "revisit", "response"]
 
 
+def test_archives_end_before_they_grow_too_large(spark, scratch):
+    # Made-up pages that hardly compress, one of them larger than an archive may be, and two without an id.
+    noise = lambda i, n: "".join(hashlib.sha256(f"{i} {j}".encode()).hexdigest() for j in range(n))
+    rows = [(i, "u", noise(i, 400 if i == 7 else 20), "") for i in range(200)] + [(None, "u", "lost", ""), (None, "u", noise(3, 20), "")]
+    path = f"{scratch}/bounded"
+    warc.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), path, archive_bytes=10_000)
+    sizes = [p.stat().st_size for p in Path(path).rglob("part-*")]
+    assert len(sizes) > 10 and sum(s > 10_000 for s in sizes) == 1
+    read = warc.read_archives(spark, path).collect()
+    assert sorted(r.record_id for r in read if r.record_id) == sorted(str(i) for i in range(200))
+    assert sorted((r.record_type, r.refers_to or "") for r in read if not r.record_id) == [("response", ""), ("revisit", "3")]
+
+
 def test_broken_archives_are_refused():
     record = warc.warc_record("1", "u", b"abc", 3, "WRONG", None)
     head, block = next(warc.records_of(gzip.compress(record)))
