@@ -2,8 +2,9 @@
 
 Rules decide the urls they fit. For the others, the paths of each host are folded into templates: level by
 level, a segment that holds only a small share of the pages below its parent is variable and becomes a
-wildcard, and sibling segments whose rule-labelled pages were judged alike are merged. The urls that rules
-decided label the templates; a template is blocked if enough of its labelled pages were, after smoothing.
+wildcard, and sibling segments are merged where a test cannot tell the shares of blocked pages among their
+rule-labelled ones apart. The urls that rules decided label the templates; a template is blocked if enough of
+its labelled pages were, after smoothing.
 
 A rule says nothing of the siblings of the segment it ends in. Where that segment is variable, its pages get a wildcard
 of their own, so that they do not speak for sections that no rule knows.
@@ -15,12 +16,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from panelq.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SMOOTHING = 4.0
 PRIOR = 0.1
+CRITICAL = 3.84  # chi-squared with one degree of freedom, at a level of 5 %
 
 
 def host_of(url: Column) -> Column:
@@ -47,15 +50,24 @@ def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 12) -> Da
     """Add `template` to a table with host, path, `blocked` (1, 0 or null where no label is known) and `rule_depth`, the
     number of segments that the rule behind the label names.
 
-    A segment stays literal if it leads to at least `share` of its parent's pages and to more than one; literal
-    siblings are merged where both have labels and agree on them. Segments after the first `depth` form one
-    variable tail. Each level is an aggregate over all pages and a join with its few literal segments.
+    A segment stays literal if it leads to at least `share` of its parent's pages and to more than one. Literal
+    siblings with labels are ordered by their share of blocked ones, and neighbours that do not differ significantly
+    are merged. From segment `depth` on, the rest of a path counts as one segment, so that endless paths take no more
+    levels. Each level is an aggregate over all pages and a join with its few literal segments.
     """
-    segments = F.expr("filter(split(path, '/'), x -> x <> '')")
+    names = F.expr("filter(split(path, '/'), x -> x <> '')")
+    rest = F.array_join(F.slice(names, depth, F.greatest(F.size(names), F.lit(1))), "/")
+    segments = F.concat(F.slice(names, 1, depth - 1), F.when(F.size(names) >= depth, F.array(rest)).otherwise(F.array()))
+    last_named = F.least("rule_depth", F.lit(depth))
     rows = pages.withColumn("template", F.lit("")).withColumn("segments", segments)
     deepest = stored(rows, "templates")
     verdict = F.when(F.col("blocked") == 1, ":block").otherwise(":allow")
-    levels = min(depth, deepest.agg(F.max(F.size("segments"))).first()[0] or 0)
+    levels = deepest.agg(F.max(F.size("segments"))).first()[0] or 0
+    rate = F.col("blocks") / F.col("labels")
+    siblings = Window.partitionBy("host", "template", F.col("labels") > 0).orderBy(F.try_divide("blocks", "labels"), "segment")
+    labels_before, blocks_before = F.lag("labels").over(siblings), F.lag("blocks").over(siblings)
+    both = (F.col("blocks") + blocks_before) / (F.col("labels") + labels_before)
+    apart = F.pow(rate - blocks_before / labels_before, 2) > CRITICAL * both * (1 - both) * (1 / F.col("labels") + 1 / labels_before)
     rows = deepest
     for level in range(levels):
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
@@ -64,20 +76,21 @@ def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 12) -> Da
         )
         totals = children.groupBy("host", "template").agg(F.sum("pages").alias("total"))
         literal = children.join(totals, ["host", "template"]).filter((F.col("pages") > 1) & (F.col("pages") >= share * F.col("total")))
-        rate = F.round((F.col("blocks") + SMOOTHING * PRIOR) / (F.col("labels") + SMOOTHING))
-        alike = F.struct(F.col("labels") > 0, F.when(F.col("labels") > 0, rate.cast("string")).otherwise(F.col("segment")))
+        # Segments without labels are never merged.
+        literal = literal.withColumn("apart", F.when(F.col("labels") > 0, F.coalesce(apart, F.lit(False))).otherwise(True).cast("int"))
+        alike = F.struct(F.col("labels") > 0, F.sum("apart").over(siblings))
+        literal = literal.withColumn("alike", alike)
         # At most 1 / share segments of a parent are literal, which bounds each list.
-        merged = literal.groupBy("host", "template", alike.alias("alike")).agg(F.array_sort(F.collect_list("segment")).alias("names"))
+        merged = literal.groupBy("host", "template", "alike").agg(F.array_sort(F.collect_list("segment")).alias("names"))
         names = merged.select("host", "template", F.explode("names").alias("segment"), F.array_join("names", "|").alias("name"))
-        variable = F.concat(F.lit("*"), F.when(F.col("rule_depth") == level + 1, verdict).otherwise(""))
+        variable = F.concat(F.lit("*"), F.when(last_named == level + 1, verdict).otherwise(""))
         step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", variable))).otherwise("")
         rows = stored(
             rows.join(names, ["host", "template", "segment"], "left")
             .withColumn("template", F.concat("template", step)).drop("name", "segment"),
             "templates",
         )
-    tail = F.when(F.size("segments") > depth, F.concat(F.lit("/**"), F.when(F.col("rule_depth") > depth, verdict).otherwise(""))).otherwise("")
-    return rows.withColumn("template", F.concat("template", tail)).drop("segments")
+    return rows.drop("segments")
 
 
 def judge_urls(

@@ -94,6 +94,24 @@ def test_templates_learn_from_rules(spark):
     assert all((r.verdict == "block") == r.path.endswith("spam") for r in rows)
 
 
+def test_long_paths_are_read_to_their_end(spark):
+    way = "/".join(f"d{i}" for i in range(20))
+    urls = [f"http://b.net/u{i}/{way}/{'spam' if i % 2 else 'news'}" for i in range(200)]
+    rules = {f"b.net/u{i}/{way}/spam": "block" for i in range(1, 60, 2)}
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == 200 and all((r.verdict == "block") == r.path.endswith("spam") for r in rows)
+
+
+def test_sections_are_merged_by_their_labels(spark):
+    # The rules block nearly all labelled pages of two sections and hardly any of the third.
+    blocked = {"casino": 19, "pills": 20, "news": 1}
+    urls = [f"http://b.net/{section}/p{i}" for section in blocked for i in range(60)]
+    rules = {f"b.net/{s}/p{i}": "block" if i - 10 < n else "allow" for s, n in blocked.items() for i in range(10, 30)}
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    sections = {r.path.split("/")[1]: r.template.split("/")[1] for r in rows.collect()}
+    assert sections == {"casino": "casino|pills", "pills": "casino|pills", "news": "news"}
+
+
 @pytest.mark.parametrize("pages", [1, 10])
 def test_small_sections_without_rules_stay_allowed(spark, pages):
     sections = ["es", "fr", *(f"s{i}" for i in range(30))]
