@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelq.jobs.common import CUTOFF, DEDUP, STUCK_RUNS, DAILY, VIOLATION, contract_table, deduplicated, output_folder, panel
-from panelq.operators import forecast, repair
+from panelq.operators import forecast, repair, training
 from panelq.operators.flags import flag_runs
 from panelq.operators.missing_counts import estimate_missing_counts
 from panelq.plans import checks, summaries
 from panelq.sources.sinks import write_table
 from panelq.sources.tables import read_config_rows, read_table
+from panelq.spec import DEFAULT_THRESHOLDS
 
 
 def _trees(spark: SparkSession, tables_dir: str) -> list:
@@ -84,3 +85,25 @@ def repair_panel(spark: SparkSession, tables_dir: str, output_dir: str | None =
 def missing_count_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimates for the counts that zones lack, and for every twentieth known one as a test."""
     return estimate_missing_counts(deduplicated(spark, tables_dir))
+
+
+def train_demand_model(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, cutoff: str = DEFAULT_THRESHOLDS.cutoff
+) -> DataFrame:
+    """Train a new model on the repaired rows before `cutoff` and forecast the later ones with it.
+
+    Writes the model, the forecasts and, for the later rows with a lag, the errors of the new model, the stored one and last week's count.
+    """
+    out = output_folder(spark, "train_demand_model", output_dir)
+    repaired = repair.repair(deduplicated(spark, tables_dir), flag_runs(panel(spark, tables_dir)))
+    write_table(repaired.filter(F.col("trip_count").isNotNull()).drop("changed"), f"{out}/base")
+    base = spark.read.parquet(f"{out}/base")
+    later = F.col("time_bucket") >= F.lit(cutoff).cast("timestamp_ntz")
+    write_table(training.train_trees(base.filter(~later)), f"{out}/model")
+    model = read_config_rows(spark.read.schema(training.TREES_SCHEMA).parquet(f"{out}/model"), "tree_id")
+    write_table(forecast.with_forecast(base.filter(later), model), f"{out}/forecasts")
+    scored = spark.read.parquet(f"{out}/forecasts")
+    known = forecast.with_forecast(scored.filter(F.col("lag_1week").isNotNull()), _trees(spark, tables_dir), name="stored")
+    error = lambda c: F.sqrt(F.avg(F.pow(F.col(c) - F.col("trip_count"), 2))).alias(c)
+    write_table(known.agg(F.count(F.lit(1)).alias("rows"), *map(error, ("forecast", "stored", "lag_1week"))), f"{out}/errors")
+    return scored.select("PULocationID", "time_bucket", F.col("trip_count").cast("long").alias("actual"), "forecast")

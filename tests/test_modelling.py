@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from panelq.jobs import keys, modelling
+from panelq.operators.training import train_trees
 
 
 def walk(tree, values):
@@ -40,3 +44,28 @@ def test_forecast_covers_the_next_day(spark, data_root):
     rows = modelling.demand_forecast(spark, f"{data_root}/sf0.01").collect()
     assert rows and len({(r.PULocationID, r.time_bucket) for r in rows}) == len(rows)
     assert {str(r.time_bucket.date()) for r in rows} == {"2026-03-01"} and all(r.forecast is not None for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_model_beats_last_week(spark, data_root, scratch, folder):
+    rows = modelling.train_demand_model(spark, f"{data_root}/{folder}", scratch).collect()
+    errors = spark.read.parquet(f"{scratch}/errors").first()
+    assert 0 < errors.rows <= len(rows) and errors.forecast <= errors.lag_1week
+    base = {(r.PULocationID, r.time_bucket): r for r in spark.read.parquet(f"{scratch}/base").collect()}
+    assert len(rows) == sum(str(at) >= "2026-01-16" for _, at in base)
+    model = spark.read.parquet(f"{scratch}/model").collect()
+    for r in rows[::97]:
+        b = base[r.PULocationID, r.time_bucket]
+        values = {"hour": b.time_bucket.hour, "dow": b.time_bucket.isoweekday(), "is_holiday": b.is_holiday, "lag_1week": b.lag_1week}
+        assert r.actual == b.trip_count and math.isclose(r.forecast, sum(walk(tree, values) for tree in model), abs_tol=1e-9)
+
+
+def test_trees_learn_what_decides_the_count(spark):
+    # Made-up counts: 10 in the morning, 40 later, 90 where last week's count is missing.
+    row = lambda i: (1, i % 24, [10, 40][i % 24 >= 12] if i % 5 else 90, 0, float(i % 7) if i % 5 else None)
+    table = spark.createDataFrame([row(i) for i in range(4000)] + [(1, 3, None, 0, 1.0)], "PULocationID long, h int, trip_count long, is_holiday int, lag_1week double")
+    table = table.withColumn("time_bucket", F.expr("timestamp_ntz '2026-01-05 00:00:00' + make_dt_interval(0, h)"))
+    model = train_trees(table, trees=60).collect()
+    forecast = lambda hour, lag: sum(walk(t, {"hour": hour, "dow": 1, "is_holiday": 0, "lag_1week": lag}) for t in model)
+    assert abs(forecast(2, 3.0) - 10) < 0.1 and abs(forecast(20, 3.0) - 40) < 0.1 and abs(forecast(2, None) - 90) < 0.1
+    assert train_trees(table.limit(0)).count() == 0
