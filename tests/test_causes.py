@@ -12,7 +12,7 @@ import pytest
 from panelq.jobs import causes
 from panelq.operators import supersession
 from panelq.operators.failure_slices import failure_slices
-from panelq.operators.key_discovery import discover_keys
+from panelq.operators.key_discovery import discover_keys, in_repeated_groups
 from panelq.operators.similar_series import similar_series
 from tests.test_streaming import SCHEMA, T0
 
@@ -56,6 +56,13 @@ def test_rules_of_the_panel(spark, data_root):
     assert {(tuple(r.determinant), r.dependent): r.error for r in found} == pytest.approx(exact)
 
 
+def test_only_rows_of_repeated_groups_are_counted(spark):
+    rows = spark.createDataFrame([(i, None if i > 97 else i) for i in range(100)], "a int, b int")
+    assert in_repeated_groups(rows, ("a",)).count() == 0
+    assert sorted(r.a for r in in_repeated_groups(rows, ("b",)).collect()) == [98, 99]
+    assert in_repeated_groups(rows, ()).count() == 100
+
+
 def test_chains_have_the_least_number_of_links(spark):
     rng = random.Random(9)
     links = {(rng.randint(0, 25), rng.randint(0, 25)) for _ in range(30)} | {(i, i + 1) for i in range(30, 50)}
