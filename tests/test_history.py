@@ -38,6 +38,12 @@ def test_versions_give_the_panel_as_known(spark):
     assert row_versions(panel.limit(0)).count() == 0
 
 
+def test_versions_are_shuffled_once(spark):
+    plan = row_versions(spark.createDataFrame([(1, T0, 1, 0, 0.0, T0, "a")], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the rows, two for the landing times that mark where a key goes on.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_job_returns_the_panel_at_a_named_time(spark, data_root, scratch):
     got = history.panel_as_of(spark, f"{data_root}/sf0.001", scratch, at="2026-01-10 12:00:00")
     landed = spark.read.parquet(f"{data_root}/sf0.001/demand_enriched.parquet").filter("ingested_at <= timestamp_ntz '2026-01-10 12:00:00'")
