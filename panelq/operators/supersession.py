@@ -15,7 +15,9 @@ def direct_replacements(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
     Versions follow each other as `dedup_latest` ranks them, by landing time and then by file, so rows of a key that one file
     sent at one moment count once. Rows without a time are left out.
     """
-    sent = df.filter(F.col(spec.time).isNotNull()).select(*spec.key, spec.ingested, spec.source).distinct()
+    sent = df.filter(F.col(spec.time).isNotNull()).select(*spec.key, spec.ingested, spec.source)
+    # Rows meet by key once, for both the removal of copies and the order of versions.
+    sent = sent.repartition(*spec.key).distinct()
     in_order = Window.partitionBy(*spec.key).orderBy(spec.ingested, spec.source)
     pairs = sent.select(F.col(spec.source).alias("old"), F.lead(spec.source).over(in_order).alias("new"))
     return pairs.filter("old <> new").distinct()

@@ -63,6 +63,12 @@ def test_only_rows_of_repeated_groups_are_counted(spark):
     assert in_repeated_groups(rows, ()).count() == 100
 
 
+def test_versions_are_shuffled_once_to_find_replacements(spark):
+    links = supersession.direct_replacements(spark.createDataFrame([(1, T0, 1, 0, 0.0, T0, "a")], SCHEMA))
+    # One exchange for the rows, one for the pairs of files.
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_chains_have_the_least_number_of_links(spark):
     rng = random.Random(9)
     links = {(rng.randint(0, 25), rng.randint(0, 25)) for _ in range(30)} | {(i, i + 1) for i in range(30, 50)}
