@@ -1,15 +1,17 @@
 """Forecasts from a gradient-boosted model that is stored as a table of trees.
 
-A model is a few dozen trees, whatever the panel, so each tree becomes one conditional expression and a
-forecast is their sum: rows are scored where they lie, without a join.
+A feature counts only by which of the model's thresholds it exceeds. Hours, weekdays and flags have few of them, so the
+forecasts for all combinations fit a small table, whatever the panel: it is filled once, and every row is looked up
+where it lies, without a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelq.operators.demand import iso_weekday
@@ -17,37 +19,50 @@ from panelq.operators.selection import period_column, violation_condition
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 
-def tree_value(tree: Row, features: dict[str, Column]) -> Column:
-    """The leaf of one tree that a row falls into.
+def forecast_table(trees: Sequence[Row], features: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each feature's thresholds in order, and the forecast for every combination of places between them.
 
-    Inner node i sends a value at or below its threshold to `left_child[i]`, a missing one to its default side;
-    a child c below 0 is the leaf -c - 1.
+    Place i of a feature holds the values above i of its thresholds; the last place stands for a missing value.
+    Inner node i of a tree sends a value at or below its threshold to `left_child[i]`, a missing one to its default
+    side; a child c below 0 is the leaf -c - 1.
     """
+    steps = [
+        np.unique([t for tree in trees for f, t in zip(tree["split_feature"], tree["threshold"], strict=True) if f == name])
+        for name in features
+    ]
+    total = np.zeros([len(s) + 2 for s in steps])
 
-    def below(node: int) -> Column:
+    def add(tree: Row, node: int, places: list[np.ndarray]) -> None:
         if node < 0:
-            return F.lit(float(tree["leaf_value"][-node - 1]))
-        value = features[tree["split_feature"][node]]
-        to_left = value.isNull() if tree["default_left"][node] else F.lit(False)
-        left, right = below(tree["left_child"][node]), below(tree["right_child"][node])
-        return F.when(to_left | (value <= F.lit(float(tree["threshold"][node]))), left).otherwise(right)
+            total[np.ix_(*places)] += tree["leaf_value"][-node - 1]
+            return
+        at = features.index(tree["split_feature"][node])
+        own, missing = places[at], len(steps[at]) + 1
+        left = np.where(own == missing, tree["default_left"][node], own <= np.searchsorted(steps[at], tree["threshold"][node]))
+        for child, side in ((tree["left_child"][node], left), (tree["right_child"][node], ~left)):
+            add(tree, child, [own[side] if i == at else p for i, p in enumerate(places)])
 
-    return below(0) if tree["split_feature"] else below(-1)
+    for tree in trees:
+        add(tree, 0 if tree["split_feature"] else -1, [np.arange(n) for n in total.shape])
+    return steps, total
 
 
 def with_forecast(df: DataFrame, trees: Sequence[Row], spec: PanelSpec = DEFAULT_SPEC, name: str = "forecast") -> DataFrame:
     """Add the model's forecast for each row's hour, ISO weekday, holiday flag and week-ago lag (NaN is missing)."""
-    lag = F.col(spec.feature)
     inputs = {
-        "hour": F.hour(spec.time),
-        "dow": iso_weekday(F.col(spec.time)),
-        "is_holiday": F.col(spec.flag),
-        "lag_1week": F.when(~F.isnan(lag), lag),
+        "hour": F.hour(spec.time), "dow": iso_weekday(F.col(spec.time)), "is_holiday": F.col(spec.flag), "lag_1week": F.col(spec.feature),
     }
-    ready = df.withColumns({f"_{k}": v.cast("double") for k, v in inputs.items()})
-    features = {k: F.col(f"_{k}") for k in inputs}
-    total = reduce(lambda a, b: a + b, (tree_value(t, features) for t in trees), F.lit(0.0))
-    return ready.withColumn(name, total).drop(*(f"_{k}" for k in inputs))
+    steps, total = forecast_table(trees, list(inputs))
+
+    @F.arrow_udf("double")
+    def look_up(*columns: pa.Array) -> pa.Array:
+        places = []
+        for column, own in zip(columns, steps, strict=True):
+            values = column.to_numpy(zero_copy_only=False)  # nulls become NaN
+            places.append(np.where(np.isnan(values), len(own) + 1, np.searchsorted(own, values)))
+        return pa.array(total[tuple(places)])
+
+    return df.withColumn(name, look_up(*(v.cast("double") for v in inputs.values())))
 
 
 def next_week(latest: DataFrame, days: int, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelq.jobs import keys, modelling
+from panelq.operators.forecast import with_forecast
 from panelq.operators.training import train_trees
 
 
@@ -69,3 +72,22 @@ def test_trees_learn_what_decides_the_count(spark):
     forecast = lambda hour, lag: sum(walk(t, {"hour": hour, "dow": 1, "is_holiday": 0, "lag_1week": lag}) for t in model)
     assert abs(forecast(2, 3.0) - 10) < 0.1 and abs(forecast(20, 3.0) - 40) < 0.1 and abs(forecast(2, None) - 90) < 0.1
     assert train_trees(table.limit(0)).count() == 0
+
+
+def test_forecast_is_looked_up_for_every_kind_of_value(spark, data_root):
+    trees = spark.read.parquet(f"{data_root}/sf0.01/forecast_trees.parquet").orderBy("tree_id").collect()
+    edges = sorted({t for tree in trees for f, t in zip(tree.split_feature, tree.threshold) if f == "lag_1week"})
+    lags = [None, math.nan, math.inf, -math.inf, *edges, *(math.nextafter(t, math.inf) for t in edges)]
+    table = spark.createDataFrame([(i, i % 30, [0, 1, None][i % 3], lag) for i, lag in enumerate(lags * 7)], "i int, h int, is_holiday int, lag_1week double")
+    table = table.withColumn("time_bucket", F.expr("if(h < 29, timestamp_ntz '2026-01-05 00:00:00' + make_dt_interval(i % 7, h), null)"))
+    found = with_forecast(table, trees)
+    # One expression per tree outgrows what Spark compiles, so the plan must not hold the trees.
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 5_000
+    for r in found.collect():
+        t, lag = r.time_bucket, r.lag_1week
+        values = {
+            "hour": t and t.hour, "dow": t and t.isoweekday(), "is_holiday": r.is_holiday,
+            "lag_1week": None if lag is None or math.isnan(lag) else lag,
+        }
+        assert r.forecast == reduce(add, (walk(tree, values) for tree in trees), 0.0)
+    assert {r.forecast for r in with_forecast(table, []).collect()} == {0.0}
