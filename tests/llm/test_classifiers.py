@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -41,6 +42,19 @@ def test_texts_in_unlearned_languages_go(spark, data_root, words):
     assert len(share) == 3 and min(share.values()) > 0.98
 
 
+def test_usage_is_counted_over_all_labelled_texts(documents, words):
+    texts = [words(60) for _ in range(40)] + [None, "12 + 3", words(9)]
+    langs = ["aa", "bb"] * 20 + ["aa", "bb", None]
+    docs = documents(texts, langs).repartition(3)
+    usage = language_id.learn_usage(docs, F.col("text"), F.col("lang"), ["aa", "bb"])
+    for k in range(2):
+        seen = Counter(t for text in texts[k:40:2] for t in language_id.trigrams(text.encode()).tolist())
+        total = sum(seen.values()) + 0.1 * language_id.TRIGRAMS
+        for trigram in (*list(seen)[:200], 5):
+            assert abs(usage.logs[k][trigram] - math.log((seen[trigram] + 0.1) / total)) < 1e-4
+    assert all(-12 < least < 0 for least in usage.least)
+
+
 def figures(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(zip(words, words[1:], words[2:]))
