@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelq.functions.columns import bucket_micros, epoch_micros, time_type
-from panelq.session import cut_lineage
+from panelq.session import cut_lineage, run_folder
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 SERIES = ["column_name", "phase", "entity"]
@@ -31,6 +31,8 @@ def long_series(latest: DataFrame, spec: PanelSpec, th: Thresholds) -> DataFrame
 
 def signatures(series: DataFrame, block: int) -> DataFrame:
     """What two series have in common if they agree for four blocks: column, phase, place and a hash."""
+    # Every series is brought together once; all that follows works on it there.
+    series = series.select(*SERIES, "at", "value").repartition(*SERIES)
     in_order = Window.partitionBy(*SERIES).orderBy("block")
     # The hash of a value and its time keeps 56 bits, so a block's sum fits a long.
     blocks = series.groupBy(*SERIES, F.floor(F.col("at") / block).alias("block")).agg(
@@ -44,23 +46,23 @@ def signatures(series: DataFrame, block: int) -> DataFrame:
     ).filter("whole and varied").drop("whole", "varied")
 
     in_time = Window.partitionBy(*SERIES).orderBy("at")
-    follows = F.lag("at").over(in_time) == F.col("at") - 1
-    before = F.when(follows, F.lag("value").over(in_time))
-    runs = series.select(*SERIES, "at", "value", before.alias("before")).filter("before is null or before <> value")
+    before = F.when(F.col("last_at") == F.col("at") - 1, F.col("last_value"))
+    begins = F.when(before.isNull() | (before != F.col("value")), F.struct("at", "value", before.alias("before")))
     # One row per run of one value, which lasts until the next run or a gap.
-    ends = series.select(*SERIES, "at", (F.lead("at").over(in_time) == F.col("at") + 1).alias("goes_on")).filter(
-        "goes_on is null or not goes_on"
-    ).select(*SERIES, (F.col("at") + 1).alias("at"), F.lit(None).cast("double").alias("value"), F.lit(None).cast("double").alias("before"))
-    marks = runs.unionByName(ends).groupBy(*SERIES, "at").agg(F.max("value").alias("value"), F.max("before").alias("before"))
+    nothing = F.lit(None).cast("double")
+    goes_on = F.coalesce(F.col("next_at") == F.col("at") + 1, F.lit(False))
+    ends = F.when(~goes_on, F.struct((F.col("at") + 1).alias("at"), nothing.alias("value"), nothing.alias("before")))
+    around = {"last_at": F.lag("at").over(in_time), "last_value": F.lag("value").over(in_time), "next_at": F.lead("at").over(in_time)}
+    marks = series.withColumns(around).select(*SERIES, F.inline(F.array_compact(F.array(begins, ends)))).groupBy(*SERIES, "at").agg(
+        F.max("value").alias("value"), F.max("before").alias("before")
+    )
     changed = marks.withColumns({"last": F.lag("at").over(in_time), "next": F.lead("at").over(in_time)}).filter("before is not null")
     long = 3 * block
     sides = [
-        changed.filter(condition).select(
-            *SERIES, F.lit(kind).alias("kind"), F.col("at").alias("place"), F.xxhash64("before", "value").alias("hash")
-        )
+        F.when(condition, F.struct(F.lit(kind).alias("kind"), F.col("at").alias("place"), F.xxhash64("before", "value").alias("hash")))
         for kind, condition in (("run before", F.col("at") - F.col("last") >= long), ("run after", F.col("next") - F.col("at") >= long))
     ]
-    return windows.unionByName(sides[0]).unionByName(sides[1])
+    return windows.unionByName(changed.select(*SERIES, F.inline(F.array_compact(F.array(*sides)))))
 
 
 def similar_series(
@@ -75,9 +77,14 @@ def similar_series(
     found = signatures(series, least // 4)
     place = ["column_name", "phase", "kind", "place", "hash"]
     one, other = (found.select(*place, F.col("entity").alias(name)) for name in ("zone_a", "zone_b"))
-    pairs = one.join(other, place).filter("zone_a < zone_b").select("column_name", "phase", "zone_a", "zone_b").distinct()
+    met = one.join(other, place).filter("zone_a < zone_b").select("column_name", "phase", "zone_a", "zone_b").distinct()
+    # Read from a table of known size, few pairs are sent to the series instead of moving all series.
+    path = run_folder(latest.sparkSession, "similar-pairs")
+    met.write.parquet(path)
+    pairs = latest.sparkSession.read.schema(met.schema).parquet(path)
     a = series.select("column_name", "phase", F.col("entity").alias("zone_a"), "at", "time", "value")
-    b = series.select("column_name", "phase", F.col("entity").alias("zone_b"), "at", "value")
+    b = series.select("column_name", "phase", F.col("entity").alias("zone_b"), "at", "value").join(
+        pairs.select("column_name", "phase", "zone_b"), ["column_name", "phase", "zone_b"], "left_semi")
     equal = pairs.join(a, ["column_name", "phase", "zone_a"]).join(b, ["column_name", "phase", "zone_b", "at", "value"])
     pair = ["column_name", "phase", "zone_a", "zone_b"]
     stretch = F.col("at") - F.row_number().over(Window.partitionBy(*pair).orderBy("at"))

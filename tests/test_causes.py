@@ -13,7 +13,7 @@ from panelq.jobs import causes
 from panelq.operators import supersession
 from panelq.operators.failure_slices import failure_slices
 from panelq.operators.key_discovery import discover_keys, in_repeated_groups
-from panelq.operators.similar_series import similar_series
+from panelq.operators.similar_series import signatures, similar_series
 from tests.test_streaming import SCHEMA, T0
 
 
@@ -112,3 +112,9 @@ def test_empty_tables(spark):
     assert failure_slices(empty, zones).count() == 0
     good = spark.createDataFrame([(1, T0, i, 0, None, T0, "a") for i in range(1)], SCHEMA)
     assert failure_slices(good, zones, least_rows=1).count() == 0
+
+
+def test_every_series_is_brought_together_once(spark):
+    rows = spark.range(400).selectExpr("string(id % 2) as column_name", "id % 2 as phase", "id % 3 as entity", "id div 3 as at", "cast(id div 9 as double) as value")
+    plan = signatures(rows, 24)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan

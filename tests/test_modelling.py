@@ -74,8 +74,13 @@ def test_trees_learn_what_decides_the_count(spark):
     assert train_trees(table.limit(0)).count() == 0
 
 
-def test_forecast_is_looked_up_for_every_kind_of_value(spark, data_root):
-    trees = spark.read.parquet(f"{data_root}/sf0.01/forecast_trees.parquet").orderBy("tree_id").collect()
+def test_forecast_is_looked_up_for_every_kind_of_value(spark):
+    # Made-up counts that depend on every feature, so that the trees ask for all of them.
+    past = spark.range(20_000).selectExpr(
+        "timestamp_ntz '2026-01-05 00:00:00' + make_dt_interval(id % 7, id % 24) as time_bucket", "cast(id % 11 = 0 as int) as is_holiday",
+        "if(id % 13 = 0, null, cast(id % 97 as double)) as lag_1week", "(id % 97) * (1 + id % 24) + 50 * (id % 7) + 90 * int(id % 11 = 0) as trip_count",
+    )
+    trees = train_trees(past, trees=60).orderBy("tree_id").collect()
     edges = sorted({t for tree in trees for f, t in zip(tree.split_feature, tree.threshold) if f == "lag_1week"})
     lags = [None, math.nan, math.inf, -math.inf, *edges, *(math.nextafter(t, math.inf) for t in edges)]
     table = spark.createDataFrame([(i, i % 30, [0, 1, None][i % 3], lag) for i, lag in enumerate(lags * 7)], "i int, h int, is_holiday int, lag_1week double")
