@@ -153,3 +153,8 @@ def test_validation_is_right_after_a_stop_between_its_streams(spark, scratch, mo
     assert sorted(stopped.collect())[:4] == sorted(batch.collect())[:4]
     got = jobs.stream_validate_panel(spark, landing, work, schema).select(*columns)
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_rows_move_to_their_key_before_they_are_sorted(spark):
+    plan = dedup_latest(spark.createDataFrame(_rows()[0], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("SortAggregate")
