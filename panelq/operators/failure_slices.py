@@ -15,6 +15,8 @@ from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 # A zone lies in one borough and a date falls on one weekday: a slice that fixes both is never the smallest.
 CHOICES = (("entity", "borough"), ("day", "weekday"), ("hour",))
 ATTRIBUTES = ("entity", "borough", "day", "weekday", "hour")
+CELL = ("entity", "day", "hour")
+ROWS_PER_TASK = 1_000_000
 
 
 def failure_slices(
@@ -27,38 +29,34 @@ def failure_slices(
     a row without a value is in no slice that fixes it. Bad rows are those that `quarantine_bad_rows` does not accept.
     A slice is left out if a part of its own values qualifies already. A table without bad rows gives none.
 
-    Rows are counted once per combination of all values; slices are then counted level by level from these cells, and
-    only where the slice with one value fewer has enough rows and does not qualify itself.
+    Rows are counted once per entity, day and hour; all slices are then counted from these cells. Every task brings
+    together about `ROWS_PER_TASK` rows, so its memory does not grow with the table.
     """
     time = F.col(spec.time)
     boroughs = zones.groupBy(F.col("LocationID").alias("entity")).agg(
         F.max(F.lower(F.regexp_replace("Borough", r"^\s+|\s+$", ""))).alias("borough")
     )
-    marked = quarantine_bad_rows(df, spec, th).groupBy(
-        F.col(spec.entity).alias("entity"), F.to_date(time).alias("day"), F.hour(time).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("accepted")).alias("bad_rows"))
-    cells = cut_lineage(marked.join(boroughs, "entity", "left").withColumn("weekday", F.weekday("day") + 1))
+    parts = 1 + df.count() // ROWS_PER_TASK
+    marked = quarantine_bad_rows(df.repartition(parts, *spec.key), spec, th).select(
+        F.col(spec.entity).alias("entity"), F.to_date(time).alias("day"), F.hour(time).alias("hour"), "accepted"
+    )
+    counted = marked.repartition(parts, "entity", "day").groupBy("entity", "day", "hour").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("accepted")).alias("bad_rows")
+    )
+    cells = cut_lineage(counted.join(boroughs, "entity", "left").withColumn("weekday", F.weekday("day") + 1))
     total = cells.agg(F.sum("rows"), F.sum("bad_rows")).first()
     rows, bad_rows = total[0] or 0, total[1] or 0
     exact = lambda count, factor: F.col(count).cast("decimal(38,0)") * F.lit(factor)
     qualifies = (F.col("bad_rows") > 0) & (exact("bad_rows", rows) >= exact("rows", times_overall * bad_rows))
 
-    levels: list[DataFrame] = []
+    slices = []
     for size in range(1, len(CHOICES) + 1):
-        counted = []
         for chosen in [s for groups in combinations(CHOICES, size) for s in product(*groups)]:
-            inside = cells.dropna(subset=list(chosen))
-            if levels:
-                fewer = list(chosen[:-1])
-                others = [F.col(a).isNull() for a in ATTRIBUTES if a not in fewer]
-                frequent = levels[-1].filter(reduce(Column.__and__, others, ~F.col("qualifies")))
-                inside = inside.join(frequent.dropna(subset=fewer).select(*fewer), fewer, "left_semi")
-            counts = inside.groupBy(*chosen).agg(F.sum("rows").alias("rows"), F.sum("bad_rows").alias("bad_rows"))
-            counted.append(counts.filter(F.col("rows") >= least_rows))
-        level = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted)
-        levels.append(cut_lineage(level.withColumn("qualifies", qualifies)))
-
-    found = reduce(lambda a, b: a.unionByName(b), levels).filter("qualifies")
+            counts = cells.dropna(subset=list(chosen)).select(*chosen, "rows", "bad_rows")
+            if chosen != CELL:
+                counts = counts.groupBy(*chosen).agg(F.sum("rows").alias("rows"), F.sum("bad_rows").alias("bad_rows"))
+            slices.append(counts.filter((F.col("rows") >= least_rows) & qualifies))
+    found = cut_lineage(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), slices))
     named = lambda attributes: F.to_json(F.struct(*attributes))  # fields without a value are left out
     parts = [
         F.when(reduce(Column.__or__, [F.col(a).isNotNull() for a in ATTRIBUTES if a not in kept]), named(kept))

@@ -118,3 +118,12 @@ def test_every_series_is_brought_together_once(spark):
     rows = spark.range(400).selectExpr("string(id % 2) as column_name", "id % 2 as phase", "id % 3 as entity", "id div 3 as at", "cast(id div 9 as double) as value")
     plan = signatures(rows, 24)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_failure_slices_do_not_depend_on_how_rows_are_dealt_out(spark, monkeypatch):
+    bad = [(z, T0 + dt.timedelta(hours=h, minutes=15 * q), None if z == 2 and h < 3 else 1, 0, 1.0, T0, "a") for z in (1, 2, 3) for h in range(9) for q in range(4)]
+    rows, zones = spark.createDataFrame(bad, SCHEMA), spark.createDataFrame([(1, "A"), (2, "B")], "LocationID long, Borough string")
+    whole = failure_slices(rows, zones, least_rows=4).collect()
+    monkeypatch.setattr("panelq.operators.failure_slices.ROWS_PER_TASK", 10)
+    dealt = failure_slices(rows, zones, least_rows=4).collect()
+    assert sorted(map(str, dealt)) == sorted(map(str, whole)) and len(whole) > 0
