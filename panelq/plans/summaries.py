@@ -17,7 +17,7 @@ one, so a broken check still fails alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,24 @@ class Summaries:
     corrs: DataFrame  # entity, period, pairs, corr
 
 
-def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> Summaries:
+def panel_summaries(
+    df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS,
+    known: Summaries | None = None, changed: Collection[str] = (),
+) -> Summaries:
+    """The summaries of `df`.
+
+    With `known`, the summaries of a panel with the same rows except for the values of the columns `changed`, only
+    those that read a changed column are computed anew.
+    """
+    reads = {
+        "keys": spec.key,
+        "values": [spec.value],
+        "daily": [spec.time, spec.flag],
+        "corrs": [spec.entity, spec.time, spec.value, spec.feature],
+    }
+    stale = {name for name, columns in reads.items() if known is None or set(columns) & set(changed)}
+    if not stale:
+        return known
     f = F.col(spec.feature)
     period = period_column(df, spec, th)
     complete = F.col(spec.value).isNotNull() & f.isNotNull() & ~F.isnan(f) & period.isNotNull()
@@ -63,7 +80,7 @@ def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
 
     ids = {name: gid(members) for name, members in sets.items()}
     flag = F.col(spec.flag)
-    coarse = base.groupingSets(list(sets.values()), *cols).agg(
+    coarse = base.groupingSets([members for name, members in sets.items() if name in stale], *cols).agg(
         F.grouping_id().alias("_set"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(flag).alias("flag_sum"),
@@ -78,14 +95,22 @@ def panel_summaries(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, th: Threshold
         | (in_set["corrs"] & F.col("_period").isNotNull() & (F.col("pairs") > 0))
     ).select("_set", *cols, "rows", "flag_sum", "flag_n", "flagged", "pairs", correlation_from_moments().alias("corr"))
     stored = cut_lineage(kept)
-    # Repeated keys: a separate, narrow aggregate, so the key-level shuffle carries only a count.
-    keys = cut_lineage(repeated_keys(df.select(*spec.key), spec))
-    return Summaries(
-        keys=keys,
-        values=stored.filter(in_set["values"]).select(F.col("_bad").alias(spec.value), F.col("rows").alias("n")),
-        daily=stored.filter(in_set["daily"]).select(F.col("_day").alias("day"), "rows", "flag_sum", "flag_n", "flagged"),
-        corrs=stored.filter(in_set["corrs"]).select(spec.entity, F.col("_period").alias("period"), "pairs", "corr"),
-    )
+    new = {
+        # A separate, narrow aggregate, so the key-level shuffle carries only a count.
+        "keys": lambda: cut_lineage(repeated_keys(df.select(*spec.key), spec)),
+        "values": lambda: stored.filter(in_set["values"]).select(F.col("_bad").alias(spec.value), F.col("rows").alias("n")),
+        "daily": lambda: stored.filter(in_set["daily"]).select(F.col("_day").alias("day"), "rows", "flag_sum", "flag_n", "flagged"),
+        "corrs": lambda: stored.filter(in_set["corrs"]).select(spec.entity, F.col("_period").alias("period"), "pairs", "corr"),
+    }
+    return Summaries(**{name: make() if name in stale else getattr(known, name) for name, make in new.items()})
+
+
+def can_be_summarised(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> bool:
+    """Whether `df` has the columns of the summaries, each of the right kind."""
+    needed = [
+        (spec.entity, "int"), (spec.time, "datetime"), (spec.value, "int"), (spec.flag, "int"), (spec.feature, "float")
+    ]
+    return checks.check_contract(df, needed).first()["passed"]
 
 
 def run_checks_in_one_scan(
@@ -93,17 +118,15 @@ def run_checks_in_one_scan(
     contract: Sequence[tuple[str, str]] = checks.DEFAULT_CONTRACT,
     spec: PanelSpec = DEFAULT_SPEC,
     th: Thresholds = DEFAULT_THRESHOLDS,
+    summaries: Summaries | None = None,
 ) -> DataFrame:
-    """`run_checks` with the default five checks, from `panel_summaries`.
+    """`run_checks` with the default five checks, from `panel_summaries` (or from `summaries`, if given).
 
     A panel that lacks a column of the summaries, or has one of another kind, is checked check by check.
     """
-    needed = [
-        (spec.entity, "int"), (spec.time, "datetime"), (spec.value, "int"), (spec.flag, "int"), (spec.feature, "float")
-    ]
-    if not checks.check_contract(df, needed).first()["passed"]:
+    if not can_be_summarised(df, spec):
         return checks.run_checks(df, checks.default_checks(contract, spec, th))
-    s = panel_summaries(df, spec, th)
+    s = panel_summaries(df, spec, th) if summaries is None else summaries
     suite = checks.summary_checks(
         df,
         contract,

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelq.plans.inject import FaultPlan, InjectionError, apply_plan, plans_present
-from panelq.plans.summaries import run_checks_in_one_scan
+from panelq.plans.inject import CONTAMINATION, OUT_OF_RANGE, STUCK_FLAG, FaultPlan, InjectionError, apply_plan, plans_present
+from panelq.plans.summaries import Summaries, can_be_summarised, panel_summaries, run_checks_in_one_scan
 from panelq.spec import DEFAULT_SPEC, PanelSpec
 
 SWEEP_SCHEMA = (
@@ -17,9 +17,11 @@ SWEEP_SCHEMA = (
 )
 
 
-def failed_checks(df: DataFrame, contract: Sequence[tuple[str, str]]) -> list[str]:
-    """Names of the five checks that fail on `df` (one scan of `df`; five result rows at most)."""
-    rows = run_checks_in_one_scan(df, contract).filter(~F.col("passed")).select("name").collect()
+def failed_checks(
+    df: DataFrame, contract: Sequence[tuple[str, str]], spec: PanelSpec = DEFAULT_SPEC, summaries: Summaries | None = None
+) -> list[str]:
+    """Names of the five checks that fail on `df` (five result rows at most)."""
+    rows = run_checks_in_one_scan(df, contract, spec, summaries=summaries).filter(~F.col("passed")).select("name").collect()
     return sorted(r["name"] for r in rows)
 
 
@@ -28,10 +30,12 @@ def detection_power_sweep(
 ) -> DataFrame:
     """Per plan, applied alone to the clean table: which checks fail before and after.
 
-    Every plan starts from `clean`, which should be a stored table; each table's five
-    checks come from one scan of it.
+    Every plan starts from `clean`, which should be a stored table. A fault that changes one column and adds no rows
+    leaves most summaries behind the checks as they are; only those that read the column are computed anew.
     """
-    before = failed_checks(clean, contract)
+    column = {OUT_OF_RANGE: spec.value, STUCK_FLAG: spec.flag, CONTAMINATION: spec.feature}
+    known = panel_summaries(clean, spec) if can_be_summarised(clean, spec) else None
+    before = failed_checks(clean, contract, spec, known)
     present = plans_present(clean, plans, spec)
     rows = []
     for plan in plans:
@@ -40,6 +44,9 @@ def detection_power_sweep(
         except InjectionError:
             rows.append((plan.plan_id, plan.fault_type, False, before, [], []))
             continue
-        after = failed_checks(faulty, contract)
+        reused = None
+        if known and plan.fault_type in column:
+            reused = panel_summaries(faulty, spec, known=known, changed=[column[plan.fault_type]])
+        after = failed_checks(faulty, contract, spec, reused)
         rows.append((plan.plan_id, plan.fault_type, True, before, after, sorted(set(after) - set(before))))
     return clean.sparkSession.createDataFrame(rows, SWEEP_SCHEMA)

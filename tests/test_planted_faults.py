@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelq.operators.duplicates import assert_unique_key
 from panelq.plans import inject, sweeps, verify
 from panelq.plans.inject import FaultPlan
+from panelq.plans.summaries import panel_summaries
 from tests.test_streaming import SCHEMA
 
 START = dt.datetime(2026, 1, 6)
@@ -75,3 +78,17 @@ def test_a_source_with_a_repeated_time_is_refused(clean):
     with pytest.raises(ValueError, match="repeats"):
         assert_unique_key(twice, ["PULocationID", "time_bucket"])
     assert_unique_key(clean, ["PULocationID", "time_bucket"])
+
+
+def test_only_summaries_that_read_a_changed_column_are_renewed(spark, data_root):
+    clean = spark.read.parquet(f"{data_root}/sf0.001/demand_enriched.parquet")
+    known = panel_summaries(clean)
+    for column in ("trip_count", "is_holiday", "lag_1week"):
+        faulty = clean.withColumn(column, (F.col(column) * 0 + 9999).cast(clean.schema[column].dataType))
+        renewed, whole = panel_summaries(faulty, known=known, changed=[column]), panel_summaries(faulty)
+        assert renewed.keys is known.keys
+        for name in ("values", "daily"):
+            assert Counter(getattr(renewed, name).collect()) == Counter(getattr(whole, name).collect())
+        figures = [{(r.PULocationID, r.period): (r.pairs, r.corr) for r in s.corrs.collect()} for s in (renewed, whole)]
+        assert figures[0].keys() == figures[1].keys()
+        assert all(figures[0][k] == pytest.approx(figures[1][k]) for k in figures[0])
