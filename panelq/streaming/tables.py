@@ -4,16 +4,16 @@ Plain Parquet has no row-level MERGE, so a keyed table is partitioned by a
 bounded column (the calendar day of the bucket) and each micro-batch
 replaces only the partitions it touches:
 
-1. read the touched partitions of the table (partition pruning),
-2. combine them with the batch rows, keeping one row per key by a
+1. copy the touched partitions of the table (partition pruning) to a folder
+   named after the batch id; partitions that are new need no copy,
+2. combine the copied rows with the batch rows, keeping one row per key by a
    deterministic rule, so applying a batch twice gives the same table,
-3. write the result to a staging folder named after the batch id,
-4. overwrite the touched partitions from the staging folder (dynamic
-   partition overwrite),
-5. remove the staging folder, its success marker first.
+3. overwrite the touched partitions with the result (dynamic partition
+   overwrite),
+4. remove the copy, its success marker first.
 
-A batch that is re-run after a failure reuses its complete staging folder,
-so a crash between the partition deletes and moves of step 4 loses nothing.
+A batch that is re-run after a failure starts from its complete copy, so a
+crash between the partition deletes and moves of step 3 loses nothing.
 Such a folder stays; a run removes only those it made itself.
 """
 
@@ -67,28 +67,33 @@ def replace_partitions(
     """Merge `updates` into the Parquet table at `target` (partitioned by `part_col`).
 
     `combine` receives the touched partitions' old rows united with the
-    updates and returns the rows to keep; it must be idempotent.
+    updates and returns the rows to keep, with the same columns; it must be
+    idempotent.
     """
     spark = updates.sparkSession
     stage = f"{staging_root.rstrip('/')}/batch={batch_id}"
-    own = not path_exists(spark, stage)
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
+    own, copied = not path_exists(spark, stage), path_exists(spark, f"{stage}/_SUCCESS")
+    rows = updates
+    if not copied and path_exists(spark, target):
         values = partition_values(updates, part_col)
         if not values:
             return
-        rows = updates
-        if path_exists(spark, target):
-            old = spark.read.parquet(target).filter(touched_partitions(updates, part_col, values))
-            rows = old.unionByName(updates.select(*old.columns))
-        combine(rows).write.mode("overwrite").partitionBy(part_col).parquet(stage)
-    staged = spark.read.parquet(stage)
+        # The schema is given because a stop in a first overwrite may have left a table without files.
+        old = spark.read.schema(updates.schema).parquet(target).filter(touched_partitions(updates, part_col, values))
+        old.write.mode("overwrite").parquet(stage)
+        copied = True
+    if copied:
+        rows = spark.read.schema(updates.schema).parquet(stage).unionByName(updates)
+    elif updates.isEmpty():
+        return
     (
-        staged.write.mode("overwrite")
+        combine(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(target)
     )
-    if own:
+    if own and copied:
         # Without its marker first: what a stop leaves of the folder must not be taken for a complete one.
         delete(spark, f"{stage}/_SUCCESS")
         delete(spark, stage)

@@ -126,6 +126,32 @@ def test_no_row_is_lost_by_a_stop_while_staged_files_are_removed(spark, scratch,
     assert sorted(r.v for r in spark.read.parquet(target).collect()) == list(range(120))
 
 
+def test_only_replaced_partitions_are_copied_and_restored_after_a_stop(spark, scratch, monkeypatch):
+    target, staging = f"{scratch}/t", f"{scratch}/s"
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    keep_max = lambda rows: rows.groupBy("k", "_day").agg(F.max("v").alias("v"))
+    first = spark.createDataFrame([(1, days[0], 5), (2, days[1], 6), (3, None, None), (3, None, 1)], "k int, _day date, v int")
+    second = spark.createDataFrame([(2, days[1], 7), (4, days[1], None), (3, None, 0), (5, days[2], 8)], "k int, _day date, v int")
+    monkeypatch.setattr(tables, "delete", lambda session, path: None)
+    replace_partitions(first, target, "_day", 0, staging, keep_max)
+    assert not os.path.exists(f"{staging}/batch=0")
+    replace_partitions(second, target, "_day", 1, staging, keep_max)
+    copied = spark.read.parquet(f"{staging}/batch=1").select("k", "_day", "v")
+    assert sorted(map(tuple, copied.collect())) == [(2, days[1], 6), (3, None, 1)]
+    # As if the run had stopped after a replaced partition was deleted, before the new one was in its place.
+    os.rename(f"{target}/_day=2026-01-02", f"{scratch}/gone")
+    replace_partitions(second, target, "_day", 1, staging, keep_max)
+    assert sorted((r.k, r.v) for r in spark.read.parquet(target).collect() if r.k != 4) == [(1, 5), (2, 7), (3, 1), (5, 8)]
+    assert spark.read.parquet(target).filter("k = 4 and v is null").count() == 1
+
+
+def test_a_first_merge_that_stopped_before_any_file_was_in_place_runs_again(spark, scratch):
+    os.makedirs(f"{scratch}/t/.spark-staging-1")
+    batch = spark.createDataFrame([(1, dt.date(2026, 1, 1))], "k int, _day date")
+    replace_partitions(batch, f"{scratch}/t", "_day", 0, f"{scratch}/s", lambda rows: rows.distinct())
+    assert [r.k for r in spark.read.parquet(f"{scratch}/t").collect()] == [1]
+
+
 def test_validation_is_right_after_a_stop_between_its_streams(spark, scratch, monkeypatch):
     first, second = _rows()
     schema = spark.createDataFrame([], SCHEMA).schema
