similar_zone_series: hold fewer rows of the series in each task

Symptom: the stage that looks for shared windows and long runs spilled to disk when partitions had Spark's usual size of 64 MB.
Evidence: series pack so well that such a partition holds many millions of rows, and each task sorted them twice and grouped them once, with nearly a group for every row. Over 8.3 million panel rows, in small partitions, it took 423 MB in a task; the query took 696 task seconds and 655 JVM CPU seconds a GB.
Fix: the last row of a run now tells its length and neighbours, so the rows are sorted once and not grouped. Series are dealt out by number of rows instead of bytes.
Effect: at 1 GB of input CPU 1991 -> 1545 s, shuffle 4.79 -> 4.81 GB, spill 0.92 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 3431 -> 268 MB; at 6 GB of input CPU 10349 -> 8200 s, shuffle 29.56 -> 29.71 GB, spill 1.75 -> 0.00 GB, read 10.69 -> 10.69 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 1934 -> 537 MB; with hot keys, at 1 GB of input CPU 1721 -> 1228 s, shuffle 4.35 -> 4.35 GB, spill 3.10 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 3926 -> 268 MB.

@@ -17,6 +17,7 @@ from panelq.session import cut_lineage, run_folder
 from panelq.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, PanelSpec, Thresholds
 
 SERIES = ["column_name", "phase", "entity"]
+ROWS_PER_TASK = 250_000
 
 
 def long_series(latest: DataFrame, spec: PanelSpec, th: Thresholds) -> DataFrame:
@@ -29,10 +30,13 @@ def long_series(latest: DataFrame, spec: PanelSpec, th: Thresholds) -> DataFrame
     ).filter("value is not null and not isnan(value)")
 
 
-def signatures(series: DataFrame, block: int) -> DataFrame:
-    """What two series have in common if they agree for four blocks: column, phase, place and a hash."""
+def signatures(series: DataFrame, block: int, parts: int | None = None) -> DataFrame:
+    """What two series have in common if they agree for four blocks: column, phase, place and a hash.
+
+    Expects one row per series and bucket. The series are dealt out to `parts` tasks, or as the session's settings say.
+    """
     # Every series is brought together once; all that follows works on it there.
-    series = series.select(*SERIES, "at", "value").repartition(*SERIES)
+    series = series.select(*SERIES, "at", "value").repartition(*([parts] if parts else []), *SERIES)
     in_order = Window.partitionBy(*SERIES).orderBy("block")
     # The hash of a value and its time keeps 56 bits, so a block's sum fits a long.
     blocks = series.groupBy(*SERIES, F.floor(F.col("at") / block).alias("block")).agg(
@@ -45,24 +49,22 @@ def signatures(series: DataFrame, block: int) -> DataFrame:
         (F.greatest(*highs) > F.least(*lows)).alias("varied"), (F.lead("block", 2).over(in_order) == F.col("block") + 2).alias("whole"),
     ).filter("whole and varied").drop("whole", "varied")
 
+    # A run of one value lasts until another value or a gap. Its last row knows the run's first one and what comes next.
     in_time = Window.partitionBy(*SERIES).orderBy("at")
-    before = F.when(F.col("last_at") == F.col("at") - 1, F.col("last_value"))
-    begins = F.when(before.isNull() | (before != F.col("value")), F.struct("at", "value", before.alias("before")))
-    # One row per run of one value, which lasts until the next run or a gap.
-    nothing = F.lit(None).cast("double")
-    goes_on = F.coalesce(F.col("next_at") == F.col("at") + 1, F.lit(False))
-    ends = F.when(~goes_on, F.struct((F.col("at") + 1).alias("at"), nothing.alias("value"), nothing.alias("before")))
-    around = {"last_at": F.lag("at").over(in_time), "last_value": F.lag("value").over(in_time), "next_at": F.lead("at").over(in_time)}
-    marks = series.withColumns(around).select(*SERIES, F.inline(F.array_compact(F.array(begins, ends)))).groupBy(*SERIES, "at").agg(
-        F.max("value").alias("value"), F.max("before").alias("before")
-    )
-    changed = marks.withColumns({"last": F.lag("at").over(in_time), "next": F.lead("at").over(in_time)}).filter("before is not null")
-    long = 3 * block
+    before = F.when(F.lag("at").over(in_time) == F.col("at") - 1, F.lag("value").over(in_time))
+    after = F.when(F.lead("at").over(in_time) == F.col("at") + 1, F.lead("value").over(in_time))
+    begins = F.when(F.col("before").isNull() | (F.col("before") != F.col("value")), F.struct("at", "before", "value"))
+    runs = series.withColumns({"before": before, "after": after}).withColumn(
+        "first", F.last(begins, ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).filter(F.col("after").isNull() | (F.col("after") != F.col("value"))).filter(F.col("at") + 1 - F.col("first.at") >= 3 * block)
     sides = [
-        F.when(condition, F.struct(F.lit(kind).alias("kind"), F.col("at").alias("place"), F.xxhash64("before", "value").alias("hash")))
-        for kind, condition in (("run before", F.col("at") - F.col("last") >= long), ("run after", F.col("next") - F.col("at") >= long))
+        F.when(one.isNotNull() & other.isNotNull(), F.struct(F.lit(kind).alias("kind"), place.alias("place"), F.xxhash64(one, other).alias("hash")))
+        for kind, place, one, other in (
+            ("run before", F.col("at") + 1, F.col("value"), F.col("after")),
+            ("run after", F.col("first.at"), F.col("first.before"), F.col("first.value")),
+        )
     ]
-    return windows.unionByName(changed.select(*SERIES, F.inline(F.array_compact(F.array(*sides)))))
+    return windows.unionByName(runs.select(*SERIES, F.inline(F.array_compact(F.array(*sides)))))
 
 
 def similar_series(
@@ -74,7 +76,8 @@ def similar_series(
     a value there, and the stretch holds at least two different values. Expects one row per key.
     """
     series = cut_lineage(long_series(latest, spec, th))
-    found = signatures(series, least // 4)
+    # Series pack so well that tasks of equal size in bytes would sort ever more rows at once.
+    found = signatures(series, least // 4, 1 + series.count() // ROWS_PER_TASK)
     place = ["column_name", "phase", "kind", "place", "hash"]
     one, other = (found.select(*place, F.col("entity").alias(name)) for name in ("zone_a", "zone_b"))
     met = one.join(other, place).filter("zone_a < zone_b").select("column_name", "phase", "zone_a", "zone_b").distinct()

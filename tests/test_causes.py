@@ -10,7 +10,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from panelq.jobs import causes
-from panelq.operators import supersession
+from panelq.operators import key_discovery, supersession
+from panelq.operators import similar_series as similar_series_module
 from panelq.operators.failure_slices import failure_slices
 from panelq.operators.key_discovery import discover_keys, in_repeated_groups
 from panelq.operators.similar_series import signatures, similar_series
@@ -120,6 +121,25 @@ def test_every_series_is_brought_together_once(spark):
     assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_a_series_is_sorted_once_in_a_task_of_bounded_size(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("'a' as column_name", "0L as phase", "id % 3 as entity", "id div 3 as at", "cast(id div 9 as double) as value")
+    plan = signatures(rows, 24, parts=5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2 and plan.count(", 5), REPARTITION_BY_NUM") == 2  # the series, and its few blocks
+    given = []
+    monkeypatch.setattr(similar_series_module, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(similar_series_module, "signatures", lambda *a: given.append(a[2]) or signatures(*a))
+    series = [(z, T0 + i * dt.timedelta(minutes=15), i // 9, 0, float("nan"), T0, "a") for z in (1, 2, None) for i in range(90)]
+    found = similar_series(spark.createDataFrame(series, SCHEMA), least=16).collect()
+    assert given == [3] and [(r.zone_a, r.zone_b, r.buckets) for r in found] == [(1, 2, 90)]
+
+
+def test_long_runs_are_marked_where_the_value_changes(spark):
+    values = [1] * 7 + [2] * 3 + [3] * 6 + [None] + [4] * 8 + [5]
+    rows = [("a", 0, 1, at, float(v)) for at, v in enumerate(values) if v]
+    found = signatures(spark.createDataFrame(rows, "column_name string, phase long, entity long, at long, value double"), 2).collect()
+    assert sorted((r.kind, r.place) for r in found if r.kind != "window") == [("run after", 10), ("run before", 7), ("run before", 25)]
+
+
 def test_failure_slices_do_not_depend_on_how_rows_are_dealt_out(spark, monkeypatch):
     bad = [(z, T0 + dt.timedelta(hours=h, minutes=15 * q), None if z == 2 and h < 3 else 1, 0, 1.0, T0, "a") for z in (1, 2, 3) for h in range(9) for q in range(4)]
     rows, zones = spark.createDataFrame(bad, SCHEMA), spark.createDataFrame([(1, "A"), (2, "B")], "LocationID long, Borough string")
